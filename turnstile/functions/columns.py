@@ -74,3 +74,13 @@ def blank_sub(a: Column | str, b: Column | str) -> Column:
 def zero_if_null(c: Column | str) -> Column:
     """The value, or 0 when NULL."""
     return F.coalesce(_col(c), F.lit(0))
+
+
+def rows_of(names: list[str], types: list[str], *rows: list[Column]) -> Column:
+    """A generator of literal-shaped rows, for ``select(rows_of(...))``.
+
+    Each row is a list of column expressions, cast to ``types`` and named
+    ``names``; ``inline`` turns the array of structs into rows.
+    """
+    structs = [F.struct(*[v.cast(t).alias(n) for v, n, t in zip(row, names, types)]) for row in rows]
+    return F.inline(F.array(*structs))
