@@ -88,3 +88,16 @@ def write_table(df: DataFrame, path: str) -> None:
 def stamp(df: DataFrame, column: str, when: str) -> DataFrame:
     """Add a fixed TIMESTAMP (without zone) column."""
     return df.withColumn(column, F.lit(when).cast("timestamp_ntz"))
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a scratch folder this run created itself (never a caller's table)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
