@@ -300,3 +300,28 @@ def forecast_job(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF, n
     path = f"{run_dir(spark, 'forecast_job')}/fact_forecast"
     write_table(table, path)
     return spark.read.parquet(path)
+
+
+def append_forecast_rows(spark: SparkSession, table_path: str, new: DataFrame, now: str) -> DataFrame:
+    """Append new forecast rows to the forecast table in one write.
+
+    New rows get ids above every stored id, ``now`` as creation time,
+    values rounded half up to two places and a blank model where missing.
+    Stored rows are never updated.
+    """
+    stored = spark.read.parquet(table_path)
+    max_id = stored.agg(F.coalesce(F.max("forecast_id"), F.lit(0))).scalar()
+    rows = to_stored_rows(new, max_id, now).select(*stored.columns)
+    rows.write.mode("append").parquet(table_path)
+    return spark.read.parquet(table_path)
+
+
+def replace_forecast_table(spark: SparkSession, stored: DataFrame, new_rows: DataFrame, as_of: dt.date, out_path: str) -> DataFrame:
+    """Write the forecast table with future-dated rows replaced, in one write to a new path.
+
+    ``new_rows`` are complete forecast rows (ids and creation time set).
+    The old table stays untouched until the new one is fully written.
+    """
+    table = fc.replace_future_forecasts(stored, new_rows, as_of)
+    write_table(table, out_path)
+    return spark.read.parquet(out_path)

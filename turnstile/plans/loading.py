@@ -314,3 +314,40 @@ UNION ALL SELECT 'fact_renewals',
 UNION ALL SELECT 'fact_attendance', (SELECT count(DISTINCT game_id) FROM attendance WHERE game_id IS NOT NULL),
        (SELECT count(*) FROM (SELECT DISTINCT * FROM attendance) WHERE game_id IS NULL)
 """
+
+
+def load_attendance_batch(spark: SparkSession, target: DataFrame, staged: DataFrame, now: str, path: str) -> DataFrame:
+    """Upsert a staged attendance batch into ``target`` and write the new fact to ``path``."""
+    new = loads.load_fact_attendance(target, distinct_rows(staged), now)
+    return _write_read(spark, new, path)
+
+
+# Columns compared to decide whether a staged ticket changed.
+AUDIT_COLUMNS = (
+    "seat_id",
+    "game_id",
+    "customer_id",
+    "sales_channel_id",
+    "price_paid",
+    "discount",
+    "sale_date",
+    "fees",
+    "is_renewal",
+    "order_id",
+)
+
+
+def audit_ticket_load(spark: SparkSession, target: DataFrame, staged: DataFrame, log_path: str, pipeline: str = "load_fact_ticket_sales") -> DataFrame:
+    """Count inserted, changed and unchanged tickets of one load and append the run-log row.
+
+    The run-log row carries start and end times; the returned frame is the
+    counts row without them.
+    """
+    started = spark.range(1).select(F.current_timestamp().alias("t")).first()["t"]
+    counts = loads.audit_counts(target, staged, ["ticket_id"], AUDIT_COLUMNS)
+    row = loads.audit_row(counts, pipeline, "Succeeded", F.lit(started), F.current_timestamp())
+    row.write.mode("append").parquet(log_path)
+    log = spark.read.parquet(log_path)
+    return log.filter(F.col("pipeline") == pipeline).orderBy(F.col("ended_at").desc()).limit(1).select(
+        "pipeline", "status", "staged", "inserted", "changed", "unchanged"
+    )
