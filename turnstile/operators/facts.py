@@ -66,6 +66,18 @@ def ticket_fact(tickets: DataFrame, columns: Iterable[str] = ("game_id", "price_
     return cur
 
 
+def reuse(df: DataFrame) -> DataFrame:
+    """Materialize a small intermediate that a plan reads more than once.
+
+    Meant for results bounded by the calendar or the schedule (one row per
+    day, month or game date), computed from the whole fact.  A reliable
+    checkpoint in the shared ``spark.checkpoint.dir`` computes it once,
+    survives the loss of an executor and cuts the lineage, where a second
+    reference would recompute the fact.
+    """
+    return df.checkpoint(eager=True)
+
+
 def dedupe_tickets(staged: DataFrame, order_by: list) -> DataFrame:
     """One row per ticket id under a caller-given total order (first row wins)."""
     w = Window.partitionBy("ticket_id").orderBy(*order_by)

@@ -68,3 +68,29 @@ def orphans(fact: DataFrame, fk: str, dim: DataFrame, dim_key: str, relationship
     return counts.join(keys, "_k", "left_anti").select(
         F.lit(relationship).alias("relationship"), F.col("_k").cast("bigint").alias("key_value"), "rows"
     )
+
+
+def orphans_of(fact: DataFrame, relationships: Sequence[tuple[str, str, DataFrame, str, Sequence[int]]]) -> DataFrame:
+    """Orphan keys of several relationships of one fact, in one pass over the fact.
+
+    ``relationships`` lists (relationship name, fact key column, dimension,
+    dimension key column, exempt values).  Each fact row is spread into one
+    (relationship, key) pair per relationship and counted once; the
+    counts meet the union of the dimensions' keys in one anti join, so the
+    fact is read and reduced only once however many relationships it has.
+    """
+    pairs = F.array(
+        *[F.struct(F.lit(name).alias("relationship"), F.col(fk).cast("bigint").alias("key_value")) for name, fk, _, _, _ in relationships]
+    )
+    spread = fact.select(F.explode(pairs).alias("_p")).select("_p.relationship", "_p.key_value").filter(
+        F.col("key_value").isNotNull()
+    )
+    for name, _, _, _, exempt in relationships:
+        if exempt:
+            spread = spread.filter(~((F.col("relationship") == name) & F.col("key_value").isin(list(exempt))))
+    counts = spread.groupBy("relationship", "key_value").agg(F.count(F.lit(1)).alias("rows"))
+    keys = None
+    for name, _, dim, dk, _ in relationships:
+        k = dim.select(F.lit(name).alias("relationship"), F.col(dk).cast("bigint").alias("key_value")).distinct()
+        keys = k if keys is None else keys.unionByName(k)
+    return counts.join(keys, ["relationship", "key_value"], "left_anti").select("relationship", "key_value", "rows")

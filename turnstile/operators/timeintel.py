@@ -85,18 +85,39 @@ def same_day_last_year(d: Column | str) -> Column:
 
 
 def with_prior_year(series: DataFrame, keys: Sequence[str], period: str, values: Sequence[str], suffix: str = "_ly") -> DataFrame:
-    """Join each period to the same period a year earlier.
+    """Add, for each period, ``values`` of the same period a year earlier.
 
-    ``period`` is either a date column (shifted with ``add_months``, so 29
-    February meets 28 February) or ``'year'`` for a (year, month) series.
-    The prior values arrive as ``<value><suffix>``.  A self join on the
-    shifted key rather than ``lag``, so a missing period never pairs with
-    the wrong one.
+    ``period`` is a date column (29 February meets 28 February) or
+    ``'year'`` for a (year, month) series.  The prior values arrive as
+    ``<value><suffix>``, NULL when that period is absent.
+
+    Each row is emitted once under its own period and once under every
+    period whose prior year it is, and the copies are regrouped: one pass
+    over the series, no self join (which would compute the series twice)
+    and no ``lag`` (which would pair the wrong periods across a gap).
     """
-    renamed = [F.col(v).alias(v + suffix) for v in values]
+    key_cols = [*keys, period, *(["month"] if period == "year" else [])]
+    others = [c for c in series.columns if c not in key_cols]
     if period == "year":
-        prev = series.select(*keys, (F.col("year") + 1).alias("year"), "month", *renamed)
-        return series.join(prev, [*keys, "year", "month"], "left")
-    prev = series.select(*keys, F.col(period).alias("_ly_key"), *renamed)
-    cur = series.withColumn("_ly_key", same_day_last_year(period))
-    return cur.join(prev, [*keys, "_ly_key"], "left").drop("_ly_key")
+        tags = F.array(
+            F.struct(F.col("year").alias("_k"), F.lit(True).alias("_cur")),
+            F.struct((F.col("year") + 1).alias("_k"), F.lit(False).alias("_cur")),
+        )
+    else:
+        nxt = F.add_months(F.col(period), 12)
+        targets = F.filter(F.array(nxt, F.date_add(nxt, 1)), lambda d: same_day_last_year(d) == F.col(period))
+        tags = F.concat(
+            F.array(F.struct(F.col(period).alias("_k"), F.lit(True).alias("_cur"))),
+            F.transform(targets, lambda d: F.struct(d.alias("_k"), F.lit(False).alias("_cur"))),
+        )
+    rest = [c for c in key_cols if c != period]
+    spread = series.select(*rest, *others, F.explode(tags).alias("_t")).select(
+        *rest, F.col("_t._k").alias(period), F.col("_t._cur").alias("_cur"), *others
+    )
+    cur, prev = F.col("_cur"), ~F.col("_cur")
+    out = spread.groupBy(*key_cols).agg(
+        F.max("_cur").alias("_is_cur"),
+        *[F.max_by(F.when(cur, F.col(c)), cur).alias(c) for c in others],
+        *[F.max_by(F.when(prev, F.col(v)), prev).alias(v + suffix) for v in values],
+    )
+    return out.filter(F.col("_is_cur")).select(*series.columns, *[v + suffix for v in values])

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from turnstile.functions.columns import is_weekend
 from turnstile.operators import forecast as fc
-from turnstile.operators.facts import distinct_rows, games_dim
+from turnstile.operators.facts import distinct_rows, games_dim, reuse
 from turnstile.operators.ids import assign_ids
 from turnstile.operators.star import attach, history_by_game_date
 from turnstile.plans.common import TICKET_FACT_CTE, fact, tables
@@ -21,7 +21,9 @@ RUN_AT = "2026-01-15 09:30:00"
 
 
 def _history(t) -> DataFrame:
-    return history_by_game_date(t.games, t.attendance, fact(t, "game_id", "price_paid", "discount"))
+    """Scans and revenue per game date, materialized once (one row per game date):
+    the forecasts read it several times."""
+    return reuse(history_by_game_date(t.games, t.attendance, fact(t, "game_id", "price_paid", "discount")))
 
 
 def _anchor(t):
@@ -285,8 +287,9 @@ def run_forecasts(spark: SparkSession, stored: DataFrame, t, as_of: dt.date, now
     rows dated on or after ``as_of`` are removed and the new rows added.
     The caller writes the result in one write.
     """
-    new = fc.forecast_aggregate(fc.history_long(_history(t)), _anchor(t), use_trend=use_trend).unionByName(
-        _per_game(t, as_of)
+    history = _history(t)
+    new = fc.forecast_aggregate(fc.history_long(history), _anchor(t), use_trend=use_trend).unionByName(
+        fc.forecast_per_game(_future_games(t, as_of), fc.per_game_stats(history))
     )
     max_id = stored.agg(F.coalesce(F.max("forecast_id"), F.lit(0))).scalar()
     rows = to_stored_rows(new, max_id, now)

@@ -91,21 +91,25 @@ def orphan_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = tables(spark, tables_dir)
     f = fact(t, "game_id", "seat_id", "sales_channel_id")
     att = t.attendance.select("game_id").distinct()
-    rels = [
-        (f, "game_id", t.games, "game_id", "tickets->games", ()),
-        (f, "seat_id", t.seats, "seat_id", "tickets->seats", ()),
-        (f, "customer_id", t.customers, "customer_id", "tickets->customers", ()),
-        (f, "sales_channel_id", t.channels, "sales_channel_id", "tickets->channels", ()),
-        (t.renewals, "plan_id", t.plans, "plan_id", "renewals->plans", ()),
-        (t.renewals, "customer_id", t.customers, "customer_id", "renewals->customers", ()),
-        (att, "game_id", t.games, "game_id", "attendance->games", ()),
-        (t.forecasts, "game_id", t.games, "game_id", "forecasts->games", (0,)),
-    ]
-    out = None
-    for rel in rels:
-        o = quality.orphans(*rel)
-        out = o if out is None else out.unionByName(o)
-    return out
+    tickets = quality.orphans_of(
+        f,
+        [
+            ("tickets->games", "game_id", t.games, "game_id", ()),
+            ("tickets->seats", "seat_id", t.seats, "seat_id", ()),
+            ("tickets->customers", "customer_id", t.customers, "customer_id", ()),
+            ("tickets->channels", "sales_channel_id", t.channels, "sales_channel_id", ()),
+        ],
+    )
+    renewals = quality.orphans_of(
+        t.renewals,
+        [
+            ("renewals->plans", "plan_id", t.plans, "plan_id", ()),
+            ("renewals->customers", "customer_id", t.customers, "customer_id", ()),
+        ],
+    )
+    attendance = quality.orphans(att, "game_id", t.games, "game_id", "attendance->games")
+    forecasts = quality.orphans(t.forecasts, "game_id", t.games, "game_id", "forecasts->games", exempt=(0,))
+    return tickets.unionByName(renewals).unionByName(attendance).unionByName(forecasts)
 
 
 def _orphan_sql(fact_sql: str, fk: str, dim: str, dk: str, name: str, exempt: str = "") -> str:

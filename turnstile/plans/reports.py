@@ -247,11 +247,14 @@ def underpriced_weeknight_games(spark: SparkSession, tables_dir: str) -> DataFra
     game across the line.
     """
     t = tables(spark, tables_dir)
-    g = games_dim(t.games).filter(F.col("day_type") == "Weeknight").select("game_id", "game_date", "opponent")
+    g = games_dim(t.games).filter(F.col("day_type") == "Weeknight").select("game_id", "game_date", "opponent", "day_type")
     per = game_totals(fact(t, "game_id", "price_paid", "discount")).join(g, "game_id")
-    bench = per.agg(F.struct(F.sum("revenue").alias("r"), F.sum("tickets").alias("n"))).scalar()
+    # The benchmark is the average over all games of the day type; the frame
+    # holds one row per scheduled game.
+    same_type = Window.partitionBy("day_type")
+    per = per.withColumn("_br", F.sum("revenue").over(same_type)).withColumn("_bn", F.sum("tickets").over(same_type))
     under = exact_below(
-        F.col("revenue"), F.col("tickets"), bench["r"], bench["n"], UNDERPRICED_RATIO_NUM, UNDERPRICED_RATIO_DEN
+        F.col("revenue"), F.col("tickets"), F.col("_br"), F.col("_bn"), UNDERPRICED_RATIO_NUM, UNDERPRICED_RATIO_DEN
     )
     return per.filter(under).select(
         "game_id",
@@ -260,7 +263,7 @@ def underpriced_weeknight_games(spark: SparkSession, tables_dir: str) -> DataFra
         "tickets",
         F.col("revenue").cast("decimal(38,2)").alias("revenue"),
         ratio("revenue", "tickets").alias("avg_ticket_price"),
-        ratio(bench["r"], bench["n"]).alias("benchmark_atp"),
+        ratio("_br", "_bn").alias("benchmark_atp"),
     )
 
 
@@ -327,15 +330,21 @@ def arpa_by_season(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     t = tables(spark, tables_dir)
     games = distinct_rows(t.games.select("game_id", "season"))
-    f = fact(t, "game_id", "price_paid", "discount").join(games, "game_id")
-    rev = f.groupBy("season").agg(F.sum("revenue").cast("decimal(38,2)").alias("revenue"))
-    buyers = f.select("season", "customer_id").distinct()
+    per_game_cust = fact(t, "game_id", "price_paid", "discount").groupBy("game_id", "customer_id").agg(
+        F.sum("revenue").alias("revenue")
+    )
+    per_season_cust = per_game_cust.join(games, "game_id").groupBy("season", "customer_id").agg(
+        F.sum("revenue").alias("revenue")
+    )
     cust = distinct_rows(t.customers.select("customer_id", "account_id"))
-    accounts = buyers.join(cust, "customer_id").groupBy("season").agg(F.count_distinct("account_id").alias("buying_accounts"))
+    sales = per_season_cust.join(cust, "customer_id", "left").groupBy("season").agg(
+        F.sum("revenue").cast("decimal(38,2)").alias("revenue"),
+        F.count_distinct("account_id").alias("buying_accounts"),
+    )
     att = games.join(attendance_rows(t.attendance).select("game_id", "scanned_count"), "game_id", "left").groupBy("season").agg(
         F.sum("scanned_count").cast("bigint").alias("attendance")
     )
-    out = att.join(rev, "season", "left").join(accounts, "season", "left")
+    out = att.join(sales, "season", "left")
     return out.select(
         "season",
         "revenue",
@@ -468,22 +477,29 @@ FROM fact f JOIN (SELECT DISTINCT game_id, game_date, opponent FROM games) g USI
 def buyer_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
     """New buyers, multi-game buyers, plan buyers and renewed accounts as ordered stages.
 
-    Each stage is one aggregate; the four counts meet in one row through
-    scalar subqueries and are laid out as rows with the change from the
-    previous stage.
+    Tickets are reduced once to one row per customer (first sale year,
+    ticket count) and then per first year, which yields both ticket
+    stages; the renewal stages are one scalar subquery over the renewals.
+    The counts are laid out as rows with the change from the previous stage.
     """
     t = tables(spark, tables_dir)
-    f = fact(t, "sale_date")
-    first_year = f.agg(F.min(F.year("sale_date"))).scalar()
-    new = f.filter(F.year("sale_date") == first_year).agg(F.count_distinct("customer_id")).scalar()
-    multi = (
-        f.groupBy("customer_id").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > 2).agg(F.count(F.lit(1))).scalar()
+    per_customer = fact(t, "sale_date").groupBy("customer_id").agg(
+        F.min(F.year("sale_date")).alias("first_year"), F.count(F.lit(1)).alias("tickets")
+    )
+    per_year = per_customer.groupBy("first_year").agg(
+        F.count(F.lit(1)).alias("buyers"), F.count_if(F.col("tickets") > 2).alias("multi")
     )
     r = t.renewals
-    plan = r.filter(F.col("plan_id").isNotNull()).agg(F.count_distinct("account_id")).scalar()
-    renewed = r.filter(F.col("renewed_flag")).agg(F.count_distinct("account_id")).scalar()
-    one = spark.range(1).select(new.alias("c1"), multi.alias("c2"), plan.alias("c3"), renewed.alias("c4"))
-    c1, c2, c3, c4 = F.col("c1"), F.col("c2"), F.col("c3"), F.col("c4")
+    plans = r.agg(
+        F.struct(
+            F.count_distinct(F.when(F.col("plan_id").isNotNull(), F.col("account_id"))).alias("plan"),
+            F.count_distinct(F.when(F.col("renewed_flag"), F.col("account_id"))).alias("renewed"),
+        )
+    ).scalar()
+    one = per_year.agg(
+        F.min_by("buyers", "first_year").alias("c1"), F.coalesce(F.sum("multi"), F.lit(0)).alias("c2")
+    ).select("c1", "c2", plans.alias("_r")).select("c1", "c2", F.col("_r.plan").alias("c3"), F.col("_r.renewed").alias("c4"))
+    c1, c2, c3, c4 = F.coalesce(F.col("c1"), F.lit(0)), F.col("c2"), F.col("c3"), F.col("c4")
     stages = rows_of(
         ["stage_order", "stage", "count", "change"],
         ["int", "string", "bigint", "bigint"],

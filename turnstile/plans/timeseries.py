@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from turnstile.functions.columns import blank_add, blank_sub, ratio
-from turnstile.operators.facts import attendance_rows, distinct_rows
+from turnstile.operators.facts import attendance_rows, distinct_rows, reuse
 from turnstile.operators.timeintel import calendar, date_span, month_span, month_to_date, with_prior_year
 from turnstile.plans.common import TICKET_FACT_CTE, fact, tables
 
@@ -34,8 +34,9 @@ FROM days
 
 
 def _daily_revenue(t) -> DataFrame:
+    """Revenue per sale day, materialized once: the gap-filled series reads it twice."""
     f = fact(t, "sale_date", "price_paid", "discount")
-    return f.groupBy(F.to_date("sale_date").alias("day")).agg(F.sum("revenue").cast("decimal(38,2)").alias("revenue"))
+    return reuse(f.groupBy(F.to_date("sale_date").alias("day")).agg(F.sum("revenue").cast("decimal(38,2)").alias("revenue")))
 
 
 def _revenue_mtd_series(t) -> DataFrame:
@@ -92,10 +93,12 @@ def revenue_ly_yoy_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Revenue per sale month, the same month a year earlier and the change, gaps included."""
     t = tables(spark, tables_dir)
     f = fact(t, "sale_date", "price_paid", "discount")
-    monthly = f.groupBy(F.year("sale_date").alias("year"), F.month("sale_date").alias("month")).agg(
-        F.sum("revenue").cast("decimal(38,2)").alias("revenue")
+    monthly = reuse(
+        f.groupBy(F.year("sale_date").alias("year"), F.month("sale_date").alias("month")).agg(
+            F.sum("revenue").cast("decimal(38,2)").alias("revenue")
+        )
     )
-    months = month_span(f, "sale_date")
+    months = month_span(monthly.select(F.make_date("year", "month", F.lit(1)).alias("m")), "m")
     series = months.join(monthly, ["year", "month"], "left")
     j = with_prior_year(series, [], "year", ["revenue"])
     return j.select(
@@ -158,8 +161,7 @@ def exec_scorecard_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sum("discount").alias("discounts"),
         F.sum("price_paid").alias("gross"),
     )
-    j = with_prior_year(m.select("year", "month", "revenue"), [], "year", ["revenue"])
-    m = m.join(j.select("year", "month", "revenue_ly"), ["year", "month"])
+    m = with_prior_year(m, [], "year", ["revenue"])
     return m.select(
         "year",
         "month",
