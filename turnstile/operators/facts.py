@@ -13,6 +13,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from turnstile.functions.columns import day_type, is_weekend, revenue
 
@@ -36,21 +37,27 @@ TICKET_COLUMNS = (
 def latest_versions(tickets: DataFrame, columns: Iterable[str] | None = None) -> DataFrame:
     """One row per ticket_id: the values of its latest extract.
 
-    Planned as a hash aggregate: every column is ``max_by(column,
-    extracted_at)``, so rows of one ticket combine map-side before the
-    shuffle on ticket_id (replays collapse early) and no sort is needed.
     Rows sharing ticket_id and extracted_at are identical, so the pick is
     unique.  Ask only for the columns you need: each one is shuffled.
-    String columns (``source_file``) fall back to a sort-based aggregate.
+
+    With fixed-width columns only (ids, money, times, flags) this is a hash
+    aggregate of ``max_by(column, extracted_at)``: versions of a ticket
+    combine map-side before the shuffle on ticket_id and nothing is sorted.
+    A variable-width column (``source_file``) cannot live in a hash
+    aggregation buffer, so full rows use a ``row_number`` window per ticket
+    instead of Spark's slower sort-based aggregate fallback.
     """
-    wanted = [c for c in (columns or TICKET_COLUMNS) if c not in ("ticket_id", "extracted_at")]
+    order = list(dict.fromkeys(["ticket_id", *(columns or TICKET_COLUMNS)]))
+    wanted = [c for c in order if c not in ("ticket_id", "extracted_at")]
+    fixed = all(not isinstance(tickets.schema[c].dataType, (T.StringType, T.BinaryType)) for c in wanted)
+    if not fixed:
+        w = Window.partitionBy("ticket_id").orderBy(F.col("extracted_at").desc())
+        keep = list(dict.fromkeys([*order, "extracted_at"]))
+        latest = tickets.select(*keep).withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1)
+        return latest.select(*order)
     aggs = [F.max_by(c, "extracted_at").alias(c) for c in wanted]
     aggs.append(F.max("extracted_at").alias("extracted_at"))
-    out = tickets.groupBy("ticket_id").agg(*aggs)
-    order = [c for c in (columns or TICKET_COLUMNS) if c in out.columns]
-    if "ticket_id" not in order:
-        order = ["ticket_id", *order]
-    return out.select(*order)
+    return tickets.groupBy("ticket_id").agg(*aggs).select(*order)
 
 
 def ticket_fact(tickets: DataFrame, columns: Iterable[str] = ("game_id", "price_paid", "discount")) -> DataFrame:

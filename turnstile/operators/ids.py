@@ -1,13 +1,19 @@
 """Surrogate ids for new fact rows, without a global ordering pass.
 
 ``row_number()`` over a window with no partition would pull every row into
-one task.  Instead rows are hashed on their content into buckets; each
-bucket counts its rows (a tiny aggregate), the counts become offsets
-through a window over the bucket counts only, and each row's id is
-``start + offset of its bucket + its number inside the bucket``.  Ids are
-unique and consecutive, and they depend only on the row values, never on
-how the input happened to be partitioned, so a recomputed task after a
-lost executor hands out the same ids.
+one task.  Instead:
+
+1. identical rows are counted together (a hash aggregate on all columns,
+   so repeated copies collapse map-side and never pile into one task);
+2. the distinct rows are hashed on their content into buckets, and each
+   bucket's total count becomes an offset through a window over the
+   bucket totals only;
+3. inside a bucket, a running sum of copies gives each distinct row the
+   first id of its block, and the block is expanded to one id per copy.
+
+Ids are unique and consecutive, and they depend only on the row values,
+never on how the input happened to be partitioned, so a task recomputed
+after a lost executor hands out the same ids.
 """
 
 from __future__ import annotations
@@ -21,23 +27,29 @@ from pyspark.sql import functions as F
 def assign_ids(df: DataFrame, id_col: str, start_after: int | Column, order_by: Sequence[str] | None = None, buckets: int | None = None) -> DataFrame:
     """Give every row a unique id above ``start_after`` (an int or a scalar column).
 
-    ``order_by`` fixes the numbering inside a bucket (all columns by
-    default).  Identical rows share a bucket and get different ids.  The
-    id column comes first.
+    ``order_by`` fixes the numbering inside a bucket (then all columns).
+    Identical rows get consecutive ids.  The id column comes first.
     """
     spark = df.sparkSession
-    cols = list(order_by or df.columns)
+    cols = list(df.columns)
+    order = list(dict.fromkeys([*(order_by or []), *cols]))
     n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    keyed = df.withColumn("_bucket", F.pmod(F.xxhash64(*cols), F.lit(n)))
-    counts = keyed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_cnt"))
-    offsets = counts.select(
+    counted = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
+    keyed = counted.withColumn("_bucket", F.pmod(F.xxhash64(*cols), F.lit(n)))
+    totals = keyed.groupBy("_bucket").agg(F.sum("_copies").alias("_total"))
+    offsets = totals.select(
         "_bucket",
         F.coalesce(
-            F.sum("_cnt").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+            F.sum("_total").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
         ).alias("_offset"),
     )
-    within = F.row_number().over(Window.partitionBy("_bucket").orderBy(*[F.col(c).asc_nulls_first() for c in cols]))
+    inside = Window.partitionBy("_bucket").orderBy(*[F.col(c).asc_nulls_first() for c in order]).rowsBetween(
+        Window.unboundedPreceding, -1
+    )
     start = F.lit(start_after) if isinstance(start_after, int) else start_after
-    numbered = keyed.withColumn("_rn", within).join(F.broadcast(offsets), "_bucket")
-    out = numbered.withColumn(id_col, (start + F.col("_offset") + F.col("_rn")).cast("bigint"))
-    return out.select(id_col, *df.columns)
+    blocks = keyed.withColumn("_before", F.coalesce(F.sum("_copies").over(inside), F.lit(0))).join(
+        F.broadcast(offsets), "_bucket"
+    )
+    first = start + F.col("_offset") + F.col("_before") + F.lit(1)
+    out = blocks.select(*cols, first.alias("_first"), F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("_copies") - 1)).alias("_k"))
+    return out.select((F.col("_first") + F.col("_k")).cast("bigint").alias(id_col), *cols)

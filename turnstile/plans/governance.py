@@ -153,7 +153,7 @@ def refresh_partitioned_copy(spark: SparkSession, stored_path: str, source: Data
     expired = [r[0] for r in stored.select(period).distinct().filter(F.col(period) < F.lit(keep_from)).collect()]
     emptied = [d for d in changed_days if d not in source_days] + expired
     if changed_days and source_days:
-        overwrite_partitions(reload, stored_path, period, [])
+        overwrite_partitions(reload, stored_path, period, [], sort_by=("ticket_id",) if "ticket_id" in reload.columns else ())
     _empty_partitions(spark, stored, stored_path, period, emptied)
     return spark.read.parquet(stored_path)
 

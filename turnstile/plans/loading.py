@@ -207,7 +207,7 @@ def load_ticket_batch(spark: SparkSession, fact_path: str, staged: DataFrame, no
     staged_new = spark.read.parquet(scratch)
     present = {r[0] for r in staged_new.select("sale_month").distinct().collect()}
     emptied = sorted(set(month_list) - present)
-    overwrite_partitions(staged_new, fact_path, "sale_month", emptied)
+    overwrite_partitions(staged_new, fact_path, "sale_month", emptied, sort_by=("game_id", "sale_date"))
     remove_own_folder(spark, scratch)
     return spark.read.parquet(fact_path)
 

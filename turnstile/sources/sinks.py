@@ -57,14 +57,26 @@ def write_ticket_fact(df: DataFrame, path: str, files_per_month: int | None = No
     )
 
 
-def overwrite_partitions(df: DataFrame, path: str, partition_col: str, emptied: list[str] | None = None) -> None:
+def overwrite_partitions(
+    df: DataFrame,
+    path: str,
+    partition_col: str,
+    emptied: list[str] | None = None,
+    sort_by: tuple[str, ...] = (),
+) -> None:
     """Rewrite only the partitions present in ``df``; leave the others alone.
 
-    Partitions listed in ``emptied`` lost all their rows: each is replaced
-    by an empty partition so that readers see no rows for it.
+    Rows are range-partitioned on the partition column and ``sort_by``, so a
+    hot partition is written by several tasks rather than one, and each
+    file covers a narrow range of ``sort_by``.  Partitions listed in
+    ``emptied`` lost all their rows: each is replaced by an empty partition
+    so that readers see no rows for it.
     """
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keys = [partition_col, *sort_by]
     (
-        df.repartition(partition_col)
+        df.repartitionByRange(n, *keys)
+        .sortWithinPartitions(*keys)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_col)

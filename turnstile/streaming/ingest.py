@@ -45,7 +45,7 @@ def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, fact_path:
     good = rows.filter(F.col("customer_id").isNotNull())
     latest = _fact_rows(latest_versions(good, ["ticket_id", *TICKET_VALUE_COLUMNS, "extracted_at"]))
     if not path_exists(spark, fact_path):
-        latest.repartition("sale_month").write.partitionBy("sale_month").parquet(fact_path)
+        overwrite_partitions(latest, fact_path, "sale_month", sort_by=("game_id", "sale_date"))
         return
     stored = spark.read.parquet(fact_path)
     moved = stored.join(latest.select("ticket_id"), "ticket_id", "left_semi").select("sale_month")
@@ -62,7 +62,7 @@ def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, fact_path:
     merged.write.mode("overwrite").parquet(scratch)
     staged = spark.read.parquet(scratch)
     present = {r[0] for r in staged.select("sale_month").distinct().collect()}
-    overwrite_partitions(staged, fact_path, "sale_month", sorted(set(months) - present))
+    overwrite_partitions(staged, fact_path, "sale_month", sorted(set(months) - present), sort_by=("game_id", "sale_date"))
     remove_own_folder(spark, scratch)
 
 
