@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from turnstile.functions.columns import blank_add, day_type, is_weekend, ratio, revenue
 from turnstile.operators import forecast as fc
-from turnstile.operators import loads, quality, refresh, security
+from turnstile.operators import loads, measures, quality, refresh, security
 from turnstile.operators.facts import latest_versions, ticket_fact
 from turnstile.operators.ids import assign_ids
 from turnstile.operators.measures import ticket_measures
@@ -283,3 +283,19 @@ def test_orphans_skip_null_and_exempt_keys(spark):
     dim = spark.createDataFrame([(1,)], "game_id int")
     got = [tuple(r) for r in quality.orphans(fact, "game_id", dim, "game_id", "x", exempt=(0,)).collect()]
     assert got == [("x", 5, 2)]
+
+
+def test_own_filter_replaces_grouping_on_request(spark):
+    rows = [
+        (1, 10, 1, "2024-25", None, True, None, None),
+        (2, 20, 1, "2024-25", None, False, None, None),
+        (3, 30, None, "2024-25", None, False, None, None),
+    ]
+    r = spark.createDataFrame(rows, FEEDS["renewals"])
+    plain = {x.renewed_flag: x.renewed_accounts for x in measures.renewal_measures(r, ["renewed_flag"]).collect()}
+    assert plain == {True: 1, False: 0}
+    model = {x.renewed_flag: x.renewed_accounts for x in measures.renewal_measures(r, ["renewed_flag"], True).collect()}
+    assert model == {True: 1, False: 1}
+    per_plan = {x.plan_id: x.plan_buyers for x in measures.renewal_measures(r, ["season", "plan_id"], True).collect()}
+    assert per_plan == {1: 2, None: 2}
+

@@ -127,3 +127,19 @@ def game_ticket_totals(fact: DataFrame, keys: Iterable[str] = ("game_id",)) -> D
     game; partial aggregation shrinks hot games map-side.
     """
     return fact.groupBy(*keys).agg(F.count(F.lit(1)).alias("tickets"), F.sum("revenue").alias("revenue"))
+
+
+def filter_date_range(df: DataFrame, col: str, start, end) -> DataFrame:
+    """Rows whose ``col`` lies in the half-open range [start, end).
+
+    A plain comparison on the bare column, so Parquet row-group statistics
+    and partition filters can skip what lies outside.
+    """
+    c = F.col(col)
+    typ = df.schema[col].dataType.simpleString()
+    return df.filter((c >= F.lit(start).cast(typ)) & (c < F.lit(end).cast(typ)))
+
+
+def future_games(games: DataFrame, as_of) -> DataFrame:
+    """Games on or after ``as_of``; games without a date drop out."""
+    return games_dim(games).filter(F.col("game_date") >= F.lit(as_of))

@@ -64,27 +64,40 @@ def attendance_measures(att: DataFrame, by: Sequence[str | Column] = ()) -> Data
     return agg.withColumn("attendance_rate", ratio("attendance", blank_add("attendance", "no_shows")))
 
 
-def renewal_measures(renewals: DataFrame, by: Sequence[str | Column] = ()) -> DataFrame:
+def renewal_measures(renewals: DataFrame, by: Sequence[str] = (), own_filter_replaces_group: bool = False) -> DataFrame:
     """Renewal accounts, renewed accounts, renewal and churn rates, renewal
     amount, plan buyers and upsell.
 
     Renewed accounts and plan buyers carry their own filter (renewed flag,
-    plan present) inside the aggregate, as conditional distinct counts, so
-    they ignore a grouping on that same column the way the measures do.
-    Upsell is (Σ renewal amount − Σ prior spend) / Σ prior spend over renewed
-    rows with both amounts.
+    plan present) as conditional distinct counts within each group.  With
+    ``own_filter_replaces_group`` they follow the reporting model's rule
+    instead: a measure's own filter replaces a grouping on that same
+    column, so when ``by`` holds ``renewed_flag`` (or ``plan_id``) the
+    measure is counted without that column and repeats on each of its rows.  Upsell is
+    (Σ renewal amount − Σ prior spend) / Σ prior spend over renewed rows
+    with both amounts.
     """
+    by = list(by)
     both = F.col("renewed_flag") & F.col("renewal_amount").isNotNull() & F.col("prior_spend").isNotNull()
+    renewed = F.count_distinct(F.when(F.col("renewed_flag"), F.col("account_id"))).alias("renewed_accounts")
+    plan = F.count_distinct(F.when(F.col("plan_id").isNotNull(), F.col("account_id"))).alias("plan_buyers")
+    own = {"renewed_accounts": ("renewed_flag", renewed), "plan_buyers": ("plan_id", plan)}
+    replaced = {name for name, (col, _) in own.items() if own_filter_replaces_group and col in by}
+    inline = [expr for name, (_, expr) in own.items() if name not in replaced]
     agg = renewals.groupBy(*by).agg(
         F.count_distinct("account_id").alias("renewal_accounts"),
-        F.count_distinct(F.when(F.col("renewed_flag"), F.col("account_id"))).alias("renewed_accounts"),
+        *inline,
         _money_sum("renewal_amount").alias("renewal_amount"),
-        F.count_distinct(F.when(F.col("plan_id").isNotNull(), F.col("account_id"))).alias("plan_buyers"),
         F.sum(F.when(both, F.col("renewal_amount"))).alias("_amount"),
         F.sum(F.when(both, F.col("prior_spend"))).alias("_prior"),
     )
+    for name, (col, expr) in own.items():
+        if name in replaced:
+            rest = [c for c in by if c != col]
+            other = renewals.groupBy(*rest).agg(expr)
+            agg = _attach_total(agg, other, rest)
     return agg.select(
-        *agg.columns[: len(by)],
+        *by,
         "renewal_accounts",
         "renewed_accounts",
         ratio("renewed_accounts", "renewal_accounts").alias("renewal_rate"),
@@ -95,6 +108,18 @@ def renewal_measures(renewals: DataFrame, by: Sequence[str | Column] = ()) -> Da
     )
 
 
+def _attach_total(agg: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Join a measure computed over fewer grouping columns back onto ``agg``."""
+    if keys:
+        cond = None
+        for k in keys:
+            c = agg[k].eqNullSafe(other[k])
+            cond = c if cond is None else cond & c
+        return agg.join(other, cond, "left").select(agg["*"], *[other[c] for c in other.columns if c not in keys])
+    value = other.columns[0]
+    return agg.withColumn(value, other.select(value).scalar())
+
+
 def forecast_measures(forecasts: DataFrame, by: Sequence[str | Column] = ()) -> DataFrame:
     """Stored forecast totals as the 8-week measures add them.
 

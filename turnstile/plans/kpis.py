@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from turnstile.functions.columns import day_type, is_weekend, month_key, ratio, revenue
-from turnstile.operators.facts import attendance_rows, distinct_rows, games_dim, latest_versions
+from turnstile.operators.facts import attendance_rows, distinct_rows, filter_date_range, games_dim, latest_versions
+from turnstile.operators.facts import future_games as scheduled_after
 from turnstile.operators.measures import (
     UNDERPRICED_RATIO_DEN,
     UNDERPRICED_RATIO_NUM,
@@ -338,8 +339,7 @@ def sale_date_range_filter(spark: SparkSession, tables_dir: str, start: str = RA
     """Current tickets sold in [start, end)."""
     t = tables(spark, tables_dir)
     f = fact(t, "game_id", "sale_date")
-    lo, hi = F.lit(start).cast("timestamp_ntz"), F.lit(end).cast("timestamp_ntz")
-    return f.filter((F.col("sale_date") >= lo) & (F.col("sale_date") < hi)).select("ticket_id", "game_id", "sale_date")
+    return filter_date_range(f, "sale_date", start, end).select("ticket_id", "game_id", "sale_date")
 
 
 SALE_DATE_RANGE_FILTER_SQL = TICKET_FACT_CTE + """
@@ -354,8 +354,7 @@ AS_OF = dt.date(2026, 1, 15)
 def future_games(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Games on or after the run date; games without a date drop out."""
     t = tables(spark, tables_dir)
-    g = games_dim(t.games)
-    return g.filter(F.col("game_date") >= F.lit(as_of)).select(
+    return scheduled_after(t.games, as_of).select(
         "game_id", "game_date", "is_weekend", F.col("promo_flag").alias("promo")
     )
 

@@ -109,7 +109,7 @@ def _typed(raw: Column, dt: T.DataType) -> Column:
         )
     if isinstance(dt, T.StringType):
         return raw
-    return F.try_cast(raw, dt.simpleString())
+    return raw.try_cast(dt)
 
 
 def read_feed(spark: SparkSession, path: str, feed: str, with_file_name: bool = False) -> FeedRead:
@@ -119,11 +119,22 @@ def read_feed(spark: SparkSession, path: str, feed: str, with_file_name: bool =
     the file does not matter and extra columns are ignored.  Values that do
     not cast to the declared type (or flags other than 0/1/true/false) send
     the row to ``rejected`` with a reason, as do NULLs in required columns.
-    ``path`` may be a folder or a glob of many files; with
-    ``with_file_name`` each row keeps the file it came from as ``source_file``.
+    ``path`` may be a folder or a glob of many files that share one header
+    layout; a file whose header differs fails the read rather than being
+    read by position.  Each row keeps the file it came from as
+    ``source_file`` when the feed declares that column and the files lack
+    it, or always with ``with_file_name``.
     """
     declared = FEEDS[feed]
-    raw = spark.read.option("header", True).option("mode", "PERMISSIVE").csv(path)
+    names = spark.read.option("header", True).csv(path).columns
+    text_schema = T.StructType([T.StructField(c, T.StringType(), True) for c in names])
+    raw = (
+        spark.read.option("header", True)
+        .option("enforceSchema", False)
+        .option("mode", "PERMISSIVE")
+        .schema(text_schema)
+        .csv(path)
+    )
     header = {c.lower(): c for c in raw.columns}
     missing = [f.name for f in declared.fields if f.name not in header and f.name != "source_file"]
     if missing:
