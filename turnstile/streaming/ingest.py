@@ -77,11 +77,12 @@ def ingest_ticket_files(
 ) -> StreamingQuery:
     """Start a stream that loads every ticket file landed under ``landing_dir``.
 
-    Runs until the files present at start are processed
-    (``availableNow``), then stops; run it again to pick up new files.
+    Files may land in any sub-folder of ``landing_dir``.  Runs until the
+    files present at start are processed (``availableNow``), then stops;
+    run it again to pick up new files.
     """
     schema = FEEDS["tickets"]
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.parquet(landing_dir)
