@@ -32,7 +32,7 @@ def ticket_measures(fact: DataFrame, by: Sequence[str | Column] = ()) -> DataFra
     gross box office and discount rate.
 
     ``net_revenue`` is revenue − discounts + fees with blanks as 0, the
-    reference definition: revenue is already net of discount, so discounts
+    reporting model's definition: revenue is already net of discount, so discounts
     are taken off twice.  ``discount_rate`` is discounts / gross box office.
     """
     agg = fact.groupBy(*by).agg(

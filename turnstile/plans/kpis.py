@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from turnstile.functions.columns import day_type, is_weekend, month_key, ratio, revenue
+from turnstile.functions.columns import month_key, ratio, revenue
 from turnstile.operators.facts import attendance_rows, distinct_rows, filter_date_range, games_dim, latest_versions
 from turnstile.operators.facts import future_games as scheduled_after
 from turnstile.operators.measures import (
@@ -229,7 +229,7 @@ FROM act LEFT JOIN fc ON act.season IS NOT DISTINCT FROM fc.season
 
 
 def revenue_by_territory(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Total revenue repeated on every territory, as the reference measure does.
+    """Total revenue repeated on every territory, as the reporting model's measure computes it.
 
     No fact carries a territory, so the measure is the same total on each
     territory row.  The total is a scalar subquery, not a join.

@@ -7,8 +7,6 @@ storage holds.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -18,7 +16,6 @@ from turnstile.operators import loads
 from turnstile.operators.facts import distinct_rows, latest_versions, ticket_fact
 from turnstile.operators.ids import assign_ids
 from turnstile.plans.common import tables
-from turnstile.sources.schemas import FEEDS, KEYS, REQUIRED
 from turnstile.sources.sinks import (
     overwrite_partitions,
     remove_own_folder,

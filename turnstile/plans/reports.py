@@ -129,7 +129,7 @@ FROM tk FULL JOIN datt a ON tk.game_id = a.game_id
 
 
 def gross_to_net_waterfall(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Gross, less discounts, plus fees with a running total, beside the reference net revenue.
+    """Gross, less discounts, plus fees with a running total, beside the reporting model's net revenue measure.
 
     One aggregate row over the fact is turned into the ordered steps; the
     running total is arithmetic on that row, not a window.
