@@ -421,3 +421,29 @@ def approx_buyers_by_game(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("tickets"),
         F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", HLL_LG_K)).alias("buyers_estimate"),
     )
+
+
+def renewal_rate_by_segment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Renewal accounts, renewed accounts and renewal rate per season and customer segment.
+
+    Segment comes from the customer dimension (one row per customer; NULL
+    for a customer the CRM does not know).  Renewal rows count as loaded.
+    """
+    t = tables(spark, tables_dir)
+    cust = distinct_rows(t.customers.select("customer_id", "segment"))
+    r = t.renewals.join(cust, "customer_id", "left")
+    m = renewal_measures(r, ["season", "segment"])
+    return m.select("season", "segment", "renewal_accounts", "renewed_accounts", "renewal_rate", "churn_rate")
+
+
+RENEWAL_RATE_BY_SEGMENT_SQL = """
+SELECT season, segment, ra AS renewal_accounts, rd AS renewed_accounts,
+       CASE WHEN ra = 0 THEN NULL ELSE rd::DOUBLE / ra END AS renewal_rate,
+       CASE WHEN ra = 0 THEN NULL ELSE (ra - rd)::DOUBLE / ra END AS churn_rate
+FROM (
+  SELECT r.season, c.segment, count(DISTINCT r.account_id) AS ra,
+         count(DISTINCT CASE WHEN r.renewed_flag THEN r.account_id END) AS rd
+  FROM renewals r LEFT JOIN (SELECT DISTINCT customer_id, segment FROM customers) c USING (customer_id)
+  GROUP BY 1, 2
+)
+"""

@@ -712,3 +712,39 @@ SELECT z.game_id, z.zone, g.opponent, g.game_date, coalesce(g.promo_flag, false)
        CASE WHEN z.g IS NULL OR z.g = 0 THEN NULL ELSE z.d::DOUBLE / z.g::DOUBLE END AS zone_discount_rate
 FROM z JOIN gr USING (game_id) JOIN dgames g USING (game_id) LEFT JOIN datt a USING (game_id)
 """
+
+
+def zone_sell_through_by_game(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tickets sold against seats available per game and seat zone.
+
+    Capacity is the number of seats of the zone in the seat map; tickets
+    are the current tickets of scheduled games on known seats.  A low
+    sell-through next to a high average price points at overpriced
+    inventory, a full zone at a low price at underpriced inventory.
+    """
+    t = tables(spark, tables_dir)
+    seats = distinct_rows(t.seats.select("seat_id", "zone"))
+    capacity = seats.groupBy("zone").agg(F.count_distinct("seat_id").alias("capacity"))
+    games = distinct_rows(t.games.select("game_id", "game_date"))
+    sold = (
+        fact(t, "game_id", "seat_id", "price_paid", "discount")
+        .join(seats, "seat_id")
+        .groupBy("game_id", "zone")
+        .agg(F.count(F.lit(1)).alias("tickets"), F.sum("revenue").cast("decimal(38,2)").alias("revenue"))
+    )
+    out = sold.join(games, "game_id").join(capacity, sold["zone"].eqNullSafe(capacity["zone"])).select(
+        "game_id", "game_date", sold["zone"], "tickets", "capacity", "revenue"
+    )
+    return out.withColumn("sell_through", ratio("tickets", "capacity"))
+
+
+ZONE_SELL_THROUGH_BY_GAME_SQL = TICKET_FACT_CTE + """,
+s AS (SELECT DISTINCT seat_id, zone FROM seats),
+cap AS (SELECT zone, count(DISTINCT seat_id) AS capacity FROM s GROUP BY zone),
+sold AS (SELECT f.game_id, s.zone, count(*) AS tickets, CAST(sum(f.revenue) AS DECIMAL(38,2)) AS revenue
+         FROM fact f JOIN s USING (seat_id) GROUP BY 1, 2)
+SELECT sold.game_id, g.game_date, sold.zone, sold.tickets, cap.capacity, sold.revenue,
+       sold.tickets::DOUBLE / cap.capacity AS sell_through
+FROM sold JOIN (SELECT DISTINCT game_id, game_date FROM games) g USING (game_id)
+JOIN cap ON sold.zone IS NOT DISTINCT FROM cap.zone
+"""
