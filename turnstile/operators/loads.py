@@ -24,10 +24,13 @@ from turnstile.operators.ids import assign_ids
 from turnstile.sources.schemas import FEEDS, KEYS, TICKET_VALUE_COLUMNS
 
 
-def unique_on(staged: DataFrame, key: Sequence[str], table: str = "batch") -> DataFrame:
-    """Drop exact repeats, then fail the job if a key still has two rows."""
+def unique_on(staged: DataFrame, key: Sequence[str], table: str = "batch", drop_repeats: bool = True) -> DataFrame:
+    """Drop exact repeats, then fail the job if a key still has two rows.
+
+    Pass ``drop_repeats=False`` when the rows are already distinct.
+    """
     key = list(key)
-    d = distinct_rows(staged)
+    d = distinct_rows(staged) if drop_repeats else staged
     n = F.count(F.lit(1)).over(Window.partitionBy(*key))
     message = F.concat(
         F.lit(f"two different staged rows for one key of {table}: "),

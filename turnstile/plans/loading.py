@@ -253,7 +253,10 @@ def star_load(spark: SparkSession, t, warehouse: str, now: str) -> DataFrame:
 
     feed = distinct_rows(check_schema(t.tickets, "tickets"))
     split = split_rejects(feed, "tickets")
-    per_extract = loads.unique_on(split.accepted, ["ticket_id", "extracted_at"], "ticket extract")
+    # Replays collapsed map-side above; one shuffle on ticket_id then serves
+    # the per-extract key check and the latest-version aggregate.
+    by_ticket = split.accepted.repartition("ticket_id")
+    per_extract = loads.unique_on(by_ticket, ["ticket_id", "extracted_at"], "ticket extract", drop_repeats=False)
     latest = latest_versions(per_extract)
     new = loads.stage_tickets(latest, now)
     finish("fact_ticket_sales", new, split.rejected)
