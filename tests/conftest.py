@@ -26,6 +26,7 @@ def spark() -> SparkSession:
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.adaptive.enabled", "true")
+        .config("spark.sql.sources.parallelPartitionDiscovery.parallelism", "16")
     )
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
