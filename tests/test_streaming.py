@@ -44,5 +44,18 @@ def test_stream_resumes_replays_nothing_and_quarantines(spark):
     quarantined = spark.read.parquet(f"{base}/quarantine").collect()
     assert [r.ticket_id for r in quarantined] == [3]
     # The ticket moved to February: January holds only ticket 1 now.
-    jan = spark.read.parquet(f"{base}/fact").filter("sale_month = '2025-01'").collect()
+    jan = spark.read.parquet(f"{base}/fact").filter("sale_month = '2025-01' AND customer_id IS NOT NULL").collect()
     assert [r.ticket_id for r in jan] == [1]
+
+
+def test_a_newer_version_without_customer_retires_the_ticket(spark):
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    _land(spark, f"{base}/landing/a", [_row(5, "2025-01-03 09:00:00", "30.00")])
+    _run(spark, base)
+    _land(spark, f"{base}/landing/b", [_row(5, "2025-01-06 09:00:00", "30.00", customer=None)])
+    _run(spark, base)
+    assert current_fact(spark, f"{base}/fact").count() == 0
+    # Replaying the older version later does not bring the ticket back.
+    _land(spark, f"{base}/landing/c", [_row(5, "2025-01-03 09:00:00", "30.00", name="late_copy.csv")])
+    _run(spark, base)
+    assert current_fact(spark, f"{base}/fact").count() == 0

@@ -7,6 +7,9 @@ micro-batch is merged into the fact with ``foreachBatch``:
 * exact repeated rows are dropped and rows without a customer are
   quarantined (one folder per batch id, overwritten if the batch is
   replayed after a failure);
+* a latest version without a customer retires its ticket: it is kept in
+  storage as a marker, so that an older replay cannot bring the ticket
+  back, and ``current_fact`` leaves it out;
 * per ticket, the latest extracted version of the batch is kept;
 * a stored ticket is replaced only by a version extracted at the same time
   or later, so a replayed or late old file never rolls a ticket back;
@@ -42,8 +45,7 @@ def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, fact_path:
     rows.filter(F.col("customer_id").isNull()).withColumn("reason", F.lit("customer_id is null")).write.mode(
         "overwrite"
     ).parquet(f"{quarantine_path}/batch={batch_id}")
-    good = rows.filter(F.col("customer_id").isNotNull())
-    latest = _fact_rows(latest_versions(good, ["ticket_id", *TICKET_VALUE_COLUMNS, "extracted_at"]))
+    latest = _fact_rows(latest_versions(rows, ["ticket_id", *TICKET_VALUE_COLUMNS, "extracted_at"]))
     if not path_exists(spark, fact_path):
         overwrite_partitions(latest, fact_path, "sale_month", sort_by=("game_id", "sale_date"))
         return
@@ -97,5 +99,6 @@ def ingest_ticket_files(
 
 
 def current_fact(spark: SparkSession, fact_path: str) -> DataFrame:
-    """The streamed ticket fact without its lineage columns."""
-    return spark.read.parquet(fact_path).select("ticket_id", *TICKET_VALUE_COLUMNS, "revenue")
+    """The streamed ticket fact: current tickets with a customer, without lineage columns."""
+    stored = spark.read.parquet(fact_path)
+    return stored.filter(F.col("customer_id").isNotNull()).select("ticket_id", *TICKET_VALUE_COLUMNS, "revenue")
