@@ -64,7 +64,7 @@ def orphans(fact: DataFrame, fk: str, dim: DataFrame, dim_key: str, relationship
     if exempt:
         counts = counts.filter(~F.col(fk).isin(list(exempt)))
     counts = counts.groupBy(F.col(fk).alias("_k")).agg(F.count(F.lit(1)).alias("rows"))
-    keys = dim.select(F.col(dim_key).alias("_k")).distinct()
+    keys = dim.select(F.col(dim_key).alias("_k"))
     return counts.join(keys, "_k", "left_anti").select(
         F.lit(relationship).alias("relationship"), F.col("_k").cast("bigint").alias("key_value"), "rows"
     )
@@ -76,8 +76,9 @@ def orphans_of(fact: DataFrame, relationships: Sequence[tuple[str, str, DataFram
     ``relationships`` lists (relationship name, fact key column, dimension,
     dimension key column, exempt values).  Each fact row is spread into one
     (relationship, key) pair per relationship and counted once; the
-    counts meet the union of the dimensions' keys in one anti join, so the
-    fact is read and reduced only once however many relationships it has.
+    counts meet the union of the dimensions' keys in one anti join (repeated
+    dimension keys need no deduplication there), so the fact is read and
+    reduced only once however many relationships it has.
     """
     pairs = F.array(
         *[F.struct(F.lit(name).alias("relationship"), F.col(fk).cast("bigint").alias("key_value")) for name, fk, _, _, _ in relationships]
@@ -91,6 +92,6 @@ def orphans_of(fact: DataFrame, relationships: Sequence[tuple[str, str, DataFram
     counts = spread.groupBy("relationship", "key_value").agg(F.count(F.lit(1)).alias("rows"))
     keys = None
     for name, _, dim, dk, _ in relationships:
-        k = dim.select(F.lit(name).alias("relationship"), F.col(dk).cast("bigint").alias("key_value")).distinct()
+        k = dim.select(F.lit(name).alias("relationship"), F.col(dk).cast("bigint").alias("key_value"))
         keys = k if keys is None else keys.unionByName(k)
     return counts.join(keys, ["relationship", "key_value"], "left_anti").select("relationship", "key_value", "rows")

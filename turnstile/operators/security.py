@@ -32,7 +32,7 @@ def visible_territories(grants: DataFrame, territories: DataFrame) -> DataFrame:
 def granted_territories(grants: DataFrame, territories: DataFrame, user: str) -> DataFrame:
     """Existing territories granted to ``user``; none for an unknown user."""
     mine = grants.filter(normalized_user("upn") == normalized_user(F.lit(user)))
-    return visible_territories(mine, territories).select("territory_id").distinct()
+    return visible_territories(mine, territories).select("territory_id")
 
 
 def secure_facts(fact: DataFrame, bridge: DataFrame, grants: DataFrame, territories: DataFrame, user: str) -> DataFrame:
@@ -43,5 +43,5 @@ def secure_facts(fact: DataFrame, bridge: DataFrame, grants: DataFrame, territor
     customer's partition of the fact (skew join) for the semi join.
     """
     allowed = granted_territories(grants, territories, user)
-    customers = bridge.join(allowed, "territory_id", "left_semi").select("customer_id").distinct()
+    customers = bridge.join(allowed, "territory_id", "left_semi").select("customer_id")
     return fact.join(customers, "customer_id", "left_semi")

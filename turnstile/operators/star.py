@@ -69,7 +69,7 @@ def fact_for_games(tickets: DataFrame, game_ids: Sequence[int], columns: Sequenc
     another game.
     """
     ids = list(game_ids)
-    touched = tickets.filter(F.col("game_id").isin(ids)).select("ticket_id").distinct()
+    touched = tickets.filter(F.col("game_id").isin(ids)).select("ticket_id")
     versions = tickets.join(touched, "ticket_id", "left_semi")
     cols = list(dict.fromkeys(["game_id", *columns]))
     return ticket_fact(versions, cols).filter(F.col("game_id").isin(ids))
