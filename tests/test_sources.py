@@ -107,3 +107,25 @@ def test_fact_layout_partitions_by_month_and_rewrites_whole(spark, folder):
 
 def test_feed_schemas_cover_the_ten_feeds():
     assert {"games", "seats", "customers", "channels", "plans", "territories", "security_user_map", "tickets", "renewals", "attendance"} <= set(FEEDS)
+
+
+def test_forecast_rows_append_over_jdbc(spark):
+    # An in-memory embedded database that only this process sees.
+    from turnstile.plans.forecasting import append_forecast_rows_jdbc
+
+    url = "jdbc:derby:memory:turnstile_forecasts;create=true"
+    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    stored = spark.createDataFrame(
+        [(41, 0, dt.date(2026, 1, 20), "Attendance", Decimal("100.00"), "RuleBased-MA28", dt.datetime(2026, 1, 1))],
+        FEEDS["forecasts"],
+    )
+    stored.write.format("jdbc").option("url", url).option("dbtable", "fact_forecast").options(**props).mode("overwrite").save()
+    new = spark.createDataFrame(
+        [(0, dt.date(2026, 1, 21), "Attendance", 10.005, None), (24001, dt.date(2026, 1, 22), "Revenue", 2.5, "RuleBased")],
+        "game_id int, forecast_date date, metric string, forecast_value double, model string",
+    )
+    out = append_forecast_rows_jdbc(spark, url, "fact_forecast", new, "2026-01-15 09:30:00", props)
+    rows = {r.forecast_date.day: r for r in out.collect()}
+    assert len(rows) == 3
+    assert rows[21].forecast_id > 41 and rows[22].forecast_id > 41 and rows[21].forecast_id != rows[22].forecast_id
+    assert rows[21].model == "" and rows[21].forecast_value == Decimal("10.01")

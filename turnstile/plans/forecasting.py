@@ -15,6 +15,7 @@ from turnstile.operators.ids import assign_ids
 from turnstile.operators.star import attach, history_by_game_date
 from turnstile.plans.common import TICKET_FACT_CTE, fact, tables
 from turnstile.sources.sinks import run_dir, write_table
+from turnstile.sources.tables import read_sql_table
 
 AS_OF = dt.date(2026, 1, 15)
 RUN_AT = "2026-01-15 09:30:00"
@@ -328,3 +329,21 @@ def replace_forecast_table(spark: SparkSession, stored: DataFrame, new_rows: Dat
     table = fc.replace_future_forecasts(stored, new_rows, as_of)
     write_table(table, out_path)
     return spark.read.parquet(out_path)
+
+
+def append_forecast_rows_jdbc(spark: SparkSession, url: str, table: str, new: DataFrame, now: str, properties: dict[str, str] | None = None) -> DataFrame:
+    """Append new forecast rows to a forecast table in a warehouse reached over JDBC.
+
+    Same shaping as ``append_forecast_rows``: ids above the stored maximum,
+    creation time, values rounded half up to two places, blank model for a
+    missing one.  The rows go in with one batched append.
+    """
+    props = dict(properties or {})
+    stored = read_sql_table(spark, url, table, properties=props)
+    max_id = stored.agg(F.coalesce(F.max("forecast_id"), F.lit(0))).scalar()
+    rows = to_stored_rows(new, max_id, now)
+    writer = rows.write.format("jdbc").option("url", url).option("dbtable", table).mode("append")
+    for k, v in props.items():
+        writer = writer.option(k, v)
+    writer.save()
+    return read_sql_table(spark, url, table, properties=props)
