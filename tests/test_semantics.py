@@ -231,6 +231,7 @@ def test_month_to_date_and_leap_day_prior_year(spark):
 
 
 def test_security_ignores_case_and_blanks_and_unknown_user_sees_nothing(spark):
+    # User names and grants are made up for the test.
     grants = spark.createDataFrame(
         [(" Jordan.Paz@Example.org", 1), ("jordan.paz@example.org", 9), ("x@example.org", None)], FEEDS["security_user_map"]
     )
