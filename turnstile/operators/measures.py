@@ -153,14 +153,19 @@ def distinct_buyers(fact: DataFrame, by: Sequence[str | Column] = (), name: str
 
 
 def drill_across(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Put per-key measures of two facts side by side (null-safe full join)."""
+    """Put per-key measures of two facts side by side (null-safe full join).
+
+    Each side is aggregated to one row per key beforehand, so the join never
+    multiplies fact rows.
+    """
+    r = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys], *[c for c in right.columns if c not in keys])
     cond = None
     for k in keys:
-        c = left[k].eqNullSafe(right[k])
+        c = F.col(k).eqNullSafe(F.col(f"_r_{k}"))
         cond = c if cond is None else cond & c
-    joined = left.join(right, cond, "full")
-    key_cols = [F.coalesce(left[k], right[k]).alias(k) for k in keys]
-    rest = [left[c] for c in left.columns if c not in keys] + [right[c] for c in right.columns if c not in keys]
+    joined = left.join(r, cond, "full")
+    key_cols = [F.coalesce(F.col(k), F.col(f"_r_{k}")).alias(k) for k in keys]
+    rest = [c for c in left.columns if c not in keys] + [c for c in right.columns if c not in keys]
     return joined.select(*key_cols, *rest)
 
 
