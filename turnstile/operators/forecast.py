@@ -7,7 +7,9 @@ parallel and nothing is gathered on the driver.  Windows are partitioned
 by series and metric and run over one row per series and date.
 
 A history frame is long: ``keys..., metric, date, value`` with one row per
-series, metric and date holding a non-NULL value.
+series, metric and date holding a non-NULL value.  Values stay exact
+decimals, and every mean is an exact sum divided once as a double, so a
+mean does not depend on the order in which partitions are added up.
 """
 
 from __future__ import annotations
@@ -50,7 +52,7 @@ def history_long(history: DataFrame, keys: Sequence[str] = (), date: str = "game
     """
     rows = rows_of(
         ["metric", "value"],
-        ["string", "double"],
+        ["string", "decimal(38,2)"],
         *[[F.lit(m), F.col(c)] for m, c in metrics.items()],
     )
     return (
@@ -60,6 +62,11 @@ def history_long(history: DataFrame, keys: Sequence[str] = (), date: str = "game
     )
 
 
+def exact_mean(c: Column) -> Column:
+    """Mean of the non-NULL values: exact decimal sum divided once as a double."""
+    return F.try_divide(F.sum(c).cast("double"), F.count(c).cast("double"))
+
+
 def trailing_mean(series: DataFrame, keys: Sequence[str] = (), n: int = TRAILING_ROWS) -> DataFrame:
     """Mean of each value and the previous ``n - 1`` values of its series, by date.
 
@@ -67,9 +74,8 @@ def trailing_mean(series: DataFrame, keys: Sequence[str] = (), n: int = TRAILING
     far apart.  ``rows_used`` tells how many rows the mean covers.
     """
     w = Window.partitionBy(*keys, "metric").orderBy("date").rowsBetween(-(n - 1), Window.currentRow)
-    return series.withColumn("trailing_mean", F.avg("value").over(w)).withColumn(
-        "rows_used", F.count("value").over(w).cast("int")
-    )
+    mean = F.try_divide(F.sum("value").over(w).cast("double"), F.count("value").over(w).cast("double"))
+    return series.withColumn("trailing_mean", mean).withColumn("rows_used", F.count("value").over(w).cast("int"))
 
 
 def _multiplier(class_mean: Column, base: Column, default: float) -> Column:
@@ -83,9 +89,9 @@ def series_stats(series: DataFrame, keys: Sequence[str] = (), n: int = TRAILING_
     rn = F.row_number().over(Window.partitionBy(*keys, "metric").orderBy(F.col("date").desc()))
     wk = is_weekend("date")
     s = series.withColumn("_rn", rn).groupBy(*keys, "metric").agg(
-        F.avg(F.when(F.col("_rn") <= n, F.col("value"))).alias("avg28"),
-        F.avg(F.when(wk, F.col("value"))).alias("weekend_mean"),
-        F.avg(F.when(~wk, F.col("value"))).alias("weekday_mean"),
+        exact_mean(F.when(F.col("_rn") <= n, F.col("value"))).alias("avg28"),
+        exact_mean(F.when(wk, F.col("value"))).alias("weekend_mean"),
+        exact_mean(F.when(~wk, F.col("value"))).alias("weekday_mean"),
         F.count(F.lit(1)).alias("points"),
         F.max("date").alias("last_date"),
     )
@@ -128,8 +134,10 @@ def forecast_trend_weekly(series: DataFrame, keys: Sequence[str] = (), days: int
     are not clipped at 0.
     """
     first = Window.partitionBy(*keys, "metric")
-    pts = series.withColumn("_x", F.datediff("date", F.min("date").over(first)).cast("double")).withColumn(
-        "_wd", F.weekday("date")
+    pts = (
+        series.withColumn("_x", F.datediff("date", F.min("date").over(first)).cast("double"))
+        .withColumn("_wd", F.weekday("date"))
+        .withColumn("value", F.col("value").cast("double"))
     )
     per_wd = pts.groupBy(*keys, "metric", "_wd").agg(
         F.count(F.lit(1)).alias("_n"),
@@ -182,11 +190,11 @@ def per_game_stats(history: DataFrame, keys: Sequence[str] = (), date: str = "ga
     rn = F.row_number().over(Window.partitionBy(*keys, "metric").orderBy(F.col("date").desc()))
     wk = is_weekend("date")
     s = long.withColumn("_rn", rn).groupBy(*keys, "metric").agg(
-        F.avg("value").alias("mean"),
-        F.avg(F.when(F.col("_rn") <= TRAILING_ROWS, F.col("value"))).alias("trail"),
+        exact_mean(F.col("value")).alias("mean"),
+        exact_mean(F.when(F.col("_rn") <= TRAILING_ROWS, F.col("value"))).alias("trail"),
         F.count(F.lit(1)).alias("points"),
-        F.avg(F.when(wk, F.col("value"))).alias("weekend_mean"),
-        F.avg(F.when(~wk, F.col("value"))).alias("weekday_mean"),
+        exact_mean(F.when(wk, F.col("value"))).alias("weekend_mean"),
+        exact_mean(F.when(~wk, F.col("value"))).alias("weekday_mean"),
     )
     default = F.lit(None).cast("double")
     for m, v in DEFAULT_BASE.items():

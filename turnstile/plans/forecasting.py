@@ -54,7 +54,7 @@ g AS (SELECT DISTINCT game_id, game_date FROM games),
 ga AS (SELECT game_id, scanned_count FROM datt),
 gr AS (SELECT game_id, sum(revenue) AS revenue FROM fact GROUP BY 1),
 hist AS (
-  SELECT g.game_date AS date, sum(ga.scanned_count)::DOUBLE AS attendance, sum(gr.revenue)::DOUBLE AS revenue
+  SELECT g.game_date AS date, sum(ga.scanned_count)::DECIMAL(38,2) AS attendance, sum(gr.revenue)::DECIMAL(38,2) AS revenue
   FROM g LEFT JOIN ga USING (game_id) LEFT JOIN gr USING (game_id)
   WHERE g.game_date IS NOT NULL GROUP BY 1
 ),
@@ -64,9 +64,9 @@ long AS (
 ),
 stats AS (
   SELECT metric,
-         avg(CASE WHEN rn <= 28 THEN value END) AS avg28,
-         avg(CASE WHEN isodow(date) >= 6 THEN value END) AS wk,
-         avg(CASE WHEN isodow(date) < 6 THEN value END) AS wd,
+         sum(CASE WHEN rn <= 28 THEN value END)::DOUBLE / count(CASE WHEN rn <= 28 THEN value END) AS avg28,
+         sum(CASE WHEN isodow(date) >= 6 THEN value END)::DOUBLE / nullif(count(CASE WHEN isodow(date) >= 6 THEN value END), 0) AS wk,
+         sum(CASE WHEN isodow(date) < 6 THEN value END)::DOUBLE / nullif(count(CASE WHEN isodow(date) < 6 THEN value END), 0) AS wd,
          count(*) AS points, max(date) AS last_date
   FROM (SELECT *, row_number() OVER (PARTITION BY metric ORDER BY date DESC) AS rn FROM long) GROUP BY metric
 ),
@@ -83,7 +83,7 @@ ma AS (
   FROM mult, (SELECT max(game_date) AS m FROM games) a, range(1, 57) r(h)
 ),
 pts AS (
-  SELECT date, value, datediff('day', min(date) OVER (), date)::DOUBLE AS x, isodow(date) AS wd
+  SELECT date, value::DOUBLE AS value, datediff('day', min(date) OVER (), date)::DOUBLE AS x, isodow(date) AS wd
   FROM long WHERE metric = 'Attendance'
 ),
 per_wd AS (SELECT wd, count(*) AS n, covar_pop(x, value) AS cxy, var_pop(x) AS vx, avg(value) AS my, avg(x) AS mx FROM pts GROUP BY wd),
@@ -100,8 +100,9 @@ trend AS (
 """
 
 TRAILING_MEAN_28_SQL = _HISTORY_SQL + """
-SELECT metric, date AS game_date, value,
-       avg(value) OVER (PARTITION BY metric ORDER BY date ROWS BETWEEN 27 PRECEDING AND CURRENT ROW) AS trailing_mean_28,
+SELECT metric, date AS game_date, value::DOUBLE AS value,
+       (sum(value) OVER (PARTITION BY metric ORDER BY date ROWS BETWEEN 27 PRECEDING AND CURRENT ROW))::DOUBLE
+         / count(value) OVER (PARTITION BY metric ORDER BY date ROWS BETWEEN 27 PRECEDING AND CURRENT ROW) AS trailing_mean_28,
        count(value) OVER (PARTITION BY metric ORDER BY date ROWS BETWEEN 27 PRECEDING AND CURRENT ROW)::INTEGER AS rows_used
 FROM long
 """
@@ -113,7 +114,11 @@ def trailing_mean_28(spark: SparkSession, tables_dir: str) -> DataFrame:
     series = fc.history_long(_history(t))
     out = fc.trailing_mean(series)
     return out.select(
-        "metric", F.col("date").alias("game_date"), "value", F.col("trailing_mean").alias("trailing_mean_28"), "rows_used"
+        "metric",
+        F.col("date").alias("game_date"),
+        F.col("value").cast("double").alias("value"),
+        F.col("trailing_mean").alias("trailing_mean_28"),
+        "rows_used",
     )
 
 
@@ -190,8 +195,10 @@ FORECAST_PER_GAME_SQL = _HISTORY_SQL + """,
 h AS (SELECT * FROM hist WHERE attendance IS NOT NULL AND revenue IS NOT NULL),
 hl AS (SELECT 'Attendance' AS metric, date, attendance AS value FROM h UNION ALL SELECT 'Revenue', date, revenue FROM h),
 ps AS (
-  SELECT metric, avg(value) AS mean, avg(CASE WHEN rn <= 28 THEN value END) AS trail, count(*) AS points,
-         avg(CASE WHEN isodow(date) >= 6 THEN value END) AS wk, avg(CASE WHEN isodow(date) < 6 THEN value END) AS wd
+  SELECT metric, sum(value)::DOUBLE / count(value) AS mean,
+         sum(CASE WHEN rn <= 28 THEN value END)::DOUBLE / count(CASE WHEN rn <= 28 THEN value END) AS trail, count(*) AS points,
+         sum(CASE WHEN isodow(date) >= 6 THEN value END)::DOUBLE / nullif(count(CASE WHEN isodow(date) >= 6 THEN value END), 0) AS wk,
+         sum(CASE WHEN isodow(date) < 6 THEN value END)::DOUBLE / nullif(count(CASE WHEN isodow(date) < 6 THEN value END), 0) AS wd
   FROM (SELECT *, row_number() OVER (PARTITION BY metric ORDER BY date DESC) AS rn FROM hl) GROUP BY metric
 ),
 pm AS (
@@ -243,15 +250,15 @@ f AS (
   LEFT JOIN (SELECT DISTINCT sales_channel_id FROM channels) c ON c.sales_channel_id = fact.sales_channel_id
 ),
 d AS (
-  SELECT f.zone, f.sales_channel_id, g.game_date AS date, sum(f.revenue)::DOUBLE AS value
+  SELECT f.zone, f.sales_channel_id, g.game_date AS date, sum(f.revenue) AS value
   FROM f JOIN (SELECT DISTINCT game_id, game_date FROM games WHERE game_date IS NOT NULL) g USING (game_id)
   GROUP BY 1, 2, 3
 ),
 s AS (
   SELECT zone, sales_channel_id,
-         avg(CASE WHEN rn <= 28 THEN value END) AS avg28,
-         avg(CASE WHEN isodow(date) >= 6 THEN value END) AS wk,
-         avg(CASE WHEN isodow(date) < 6 THEN value END) AS wd
+         sum(CASE WHEN rn <= 28 THEN value END)::DOUBLE / count(CASE WHEN rn <= 28 THEN value END) AS avg28,
+         sum(CASE WHEN isodow(date) >= 6 THEN value END)::DOUBLE / nullif(count(CASE WHEN isodow(date) >= 6 THEN value END), 0) AS wk,
+         sum(CASE WHEN isodow(date) < 6 THEN value END)::DOUBLE / nullif(count(CASE WHEN isodow(date) < 6 THEN value END), 0) AS wd
   FROM (SELECT *, row_number() OVER (PARTITION BY zone, sales_channel_id ORDER BY date DESC) AS rn FROM d)
   GROUP BY 1, 2
 )
