@@ -31,14 +31,14 @@ def constraint_report(df: DataFrame, table: str, key: str | None, required: Sequ
         F.count_if(long_any).alias("too_long"),
     )
     if key is None:
-        dup = base.sparkSession.range(1).select(F.lit(0).cast("bigint").alias("duplicate_key"))
+        dup = F.lit(0).cast("bigint")
         dup_keys = None
     else:
         per_key = distinct_rows(df).filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
         dup_keys = per_key.filter(F.col("_n") > 1).select(key)
-        dup = dup_keys.agg(F.count(F.lit(1)).alias("duplicate_key"))
-    summary = base.crossJoin(dup).select(
-        F.lit(table).alias("table_name"), "rows", "duplicate_key", "null_required", "too_long"
+        dup = dup_keys.agg(F.count(F.lit(1))).scalar()
+    summary = base.select(
+        F.lit(table).alias("table_name"), "rows", dup.alias("duplicate_key"), "null_required", "too_long"
     )
     payload = F.to_json(F.struct(*[F.col(c) for c in df.columns]))
     bad = df.filter(null_any).select(F.lit(table).alias("table_name"), F.lit("null_required").alias("rule"), payload.alias("row"))

@@ -228,9 +228,9 @@ def star_load(spark: SparkSession, t, warehouse: str, now: str) -> DataFrame:
     def finish(table: str, new: DataFrame, rejected: DataFrame) -> None:
         write_table(rejected, f"{warehouse}/quarantine/{table}")
         write_table(new, f"{warehouse}/{table}")
+        rejected_rows = spark.read.parquet(f"{warehouse}/quarantine/{table}").agg(F.count(F.lit(1))).scalar()
         stored = spark.read.parquet(f"{warehouse}/{table}").agg(F.count(F.lit(1)).alias("row_count"))
-        rej = spark.read.parquet(f"{warehouse}/quarantine/{table}").agg(F.count(F.lit(1)).alias("rejected"))
-        summary.append(stored.crossJoin(rej).select(F.lit(table).alias("target"), "row_count", "rejected"))
+        summary.append(stored.select(F.lit(table).alias("target"), "row_count", rejected_rows.alias("rejected")))
 
     dims = [
         ("games", "dim_game"),
