@@ -77,3 +77,24 @@ def test_forecast_job_replaces_future_rows(spark, sf01):
     assert fresh.count() == new
     assert fresh.agg(F.min("forecast_id")).first()[0] > max_stored
     assert out.select("forecast_id").distinct().count() == out.count()
+
+
+def test_forecast_job_rows_are_the_new_forecasts_rounded(spark, sf01):
+    from decimal import ROUND_HALF_UP, Decimal
+
+    from turnstile.sources.tables import Tables
+
+    out = forecasting.forecast_job(spark, sf01)
+    stored = Tables(spark, sf01).forecasts
+    kept = {tuple(r) for r in stored.filter(F.col("forecast_date") < F.lit("2026-01-15").cast("date")).collect()}
+    got_kept = {tuple(r) for r in out.filter(F.col("forecast_date") < F.lit("2026-01-15").cast("date")).filter(
+        F.col("created_at") != F.lit("2026-01-15 09:30:00").cast("timestamp_ntz")).collect()}
+    assert got_kept == kept
+    new = forecasting.forecast_aggregate(spark, sf01).unionByName(forecasting.forecast_per_game(spark, sf01)).collect()
+    want = sorted(
+        (r.game_id, r.forecast_date, r.metric, Decimal(repr(r.forecast_value)).quantize(Decimal("0.01"), ROUND_HALF_UP), r.model)
+        for r in new
+    )
+    fresh = out.filter(F.col("created_at") == F.lit("2026-01-15 09:30:00").cast("timestamp_ntz"))
+    got = sorted((r.game_id, r.forecast_date, r.metric, r.forecast_value, r.model) for r in fresh.collect())
+    assert got == want
