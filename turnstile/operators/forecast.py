@@ -127,39 +127,57 @@ def forecast_trend_weekly(series: DataFrame, keys: Sequence[str] = (), days: int
 
     ``y = a[weekday] + b·x`` with ``x`` the days since the series' first
     point.  With the weekday intercepts the slope is the pooled
-    within-weekday slope ``b = Σ n·covar_pop(x, y) / Σ n·var_pop(x)`` and
+    within-weekday slope ``b = Σ_w n·covar_w(x, y) / Σ_w n·var_w(x)`` and
     ``a[w] = avg_w(y) − b·avg_w(x)``; a weekday never seen takes
     ``avg(y) − b·avg(x)``.  Only series with at least ``min_points`` points
     are fitted; forecasts cover the ``days`` days after the last point and
     are not clipped at 0.
+
+    The per-weekday moments come from exact sums (``n·Σxy − Σx·Σy`` and
+    ``n·Σx² − (Σx)²``), and the seven weekday terms are added in weekday
+    order, so the fit does not depend on how rows are partitioned.
     """
     first = Window.partitionBy(*keys, "metric")
-    pts = (
-        series.withColumn("_x", F.datediff("date", F.min("date").over(first)).cast("double"))
-        .withColumn("_wd", F.weekday("date"))
-        .withColumn("value", F.col("value").cast("double"))
+    pts = series.withColumn("_x", F.datediff("date", F.min("date").over(first)).cast("bigint")).withColumn(
+        "_wd", F.weekday("date")
     )
     per_wd = pts.groupBy(*keys, "metric", "_wd").agg(
         F.count(F.lit(1)).alias("_n"),
-        F.covar_pop("_x", "value").alias("_cxy"),
-        F.var_pop("_x").alias("_vx"),
-        F.avg("value").alias("_my"),
-        F.avg("_x").alias("_mx"),
+        F.sum("_x").alias("_sx"),
+        F.sum("value").alias("_sy"),
+        F.sum(F.col("_x") * F.col("_x")).alias("_sxx"),
+        F.sum(F.col("_x") * F.col("value")).alias("_sxy"),
+    )
+    n = F.col("_n")
+    terms = per_wd.select(
+        *keys,
+        "metric",
+        "_wd",
+        ((n * F.col("_sxy") - F.col("_sx") * F.col("_sy")).cast("double") / n).alias("_t"),
+        ((n * F.col("_sxx") - F.col("_sx") * F.col("_sx")).cast("double") / n).alias("_d"),
+        (F.col("_sy").cast("double") / n).alias("_my"),
+        (F.col("_sx").cast("double") / n).alias("_mx"),
     )
-    fit = per_wd.groupBy(*keys, "metric").agg(
-        (F.sum(F.col("_n") * F.col("_cxy")) / F.sum(F.col("_n") * F.col("_vx"))).alias("b")
+    ordered = F.array_sort(F.collect_list(F.struct("_wd", "_t", "_d")))
+    fit = terms.groupBy(*keys, "metric").agg(ordered.alias("_terms")).select(
+        *keys,
+        "metric",
+        (
+            F.aggregate("_terms", F.lit(0.0), lambda acc, s: acc + s["_t"])
+            / F.aggregate("_terms", F.lit(0.0), lambda acc, s: acc + s["_d"])
+        ).alias("b"),
     )
     overall = pts.groupBy(*keys, "metric").agg(
         F.count(F.lit(1)).alias("points"),
         F.min("date").alias("first_date"),
         F.max("date").alias("last_date"),
-        F.avg("value").alias("mean_y"),
-        F.avg("_x").alias("mean_x"),
+        (F.sum("value").cast("double") / F.count(F.lit(1))).alias("mean_y"),
+        (F.sum("_x").cast("double") / F.count(F.lit(1))).alias("mean_x"),
     )
     model = overall.filter(F.col("points") >= min_points).join(fit, [*keys, "metric"])
     days_out = model.select(*keys, "metric", "first_date", "b", "mean_y", "mean_x", horizon(F.col("last_date"), days).alias("forecast_date"))
     days_out = days_out.withColumn("_wd", F.weekday("forecast_date"))
-    intercepts = per_wd.join(fit, [*keys, "metric"]).select(
+    intercepts = terms.join(fit, [*keys, "metric"]).select(
         *keys, "metric", "_wd", (F.col("_my") - F.col("b") * F.col("_mx")).alias("_a")
     )
     j = days_out.join(intercepts, [*keys, "metric", "_wd"], "left")

@@ -83,18 +83,26 @@ ma AS (
   FROM mult, (SELECT max(game_date) AS m FROM games) a, range(1, 57) r(h)
 ),
 pts AS (
-  SELECT date, value::DOUBLE AS value, datediff('day', min(date) OVER (), date)::DOUBLE AS x, isodow(date) AS wd
+  SELECT date, value, datediff('day', min(date) OVER (), date)::BIGINT AS x, isodow(date) AS wd
   FROM long WHERE metric = 'Attendance'
 ),
-per_wd AS (SELECT wd, count(*) AS n, covar_pop(x, value) AS cxy, var_pop(x) AS vx, avg(value) AS my, avg(x) AS mx FROM pts GROUP BY wd),
-fit AS (SELECT sum(n * cxy) / sum(n * vx) AS b FROM per_wd),
-ov AS (SELECT count(*) AS points, min(date) AS first_date, max(date) AS last_date, avg(value) AS mean_y, avg(x) AS mean_x FROM pts),
+per_wd AS (
+  SELECT wd, count(*) AS n, sum(x) AS sx, sum(value) AS sy, sum(x * x) AS sxx, sum(x * value) AS sxy FROM pts GROUP BY wd
+),
+terms AS (
+  SELECT wd, (n * sxy - sx * sy)::DOUBLE / n AS t, (n * sxx - sx * sx)::DOUBLE / n AS dx,
+         sy::DOUBLE / n AS my, sx::DOUBLE / n AS mx
+  FROM per_wd
+),
+fit AS (SELECT sum(t ORDER BY wd) / sum(dx ORDER BY wd) AS b FROM terms),
+ov AS (SELECT count(*) AS points, min(date) AS first_date, max(date) AS last_date,
+              sum(value)::DOUBLE / count(*) AS mean_y, sum(x)::DOUBLE / count(*) AS mean_x FROM pts),
 trend AS (
   SELECT 0 AS game_id, d AS forecast_date, 'Attendance' AS metric,
          coalesce(per_wd.my - fit.b * per_wd.mx, ov.mean_y - fit.b * ov.mean_x) + fit.b * datediff('day', ov.first_date, d)::DOUBLE AS forecast_value,
          'TrendWeekly' AS model
   FROM ov, fit, (SELECT CAST(o.last_date + h * INTERVAL 1 DAY AS DATE) AS d FROM (SELECT max(date) AS last_date FROM pts) o, range(1, 57) r(h)) dd
-  LEFT JOIN per_wd ON per_wd.wd = isodow(dd.d)
+  LEFT JOIN terms per_wd ON per_wd.wd = isodow(dd.d)
   WHERE ov.points >= 10
 )
 """
