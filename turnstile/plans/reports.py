@@ -636,7 +636,11 @@ def forecast_variance(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("forecast").cast("decimal(38,2)").alias("forecast"),
         (F.col("forecast") - F.col("actual")).cast("decimal(38,2)").alias("variance"),
     ).withColumn("ape", ratio(F.abs("variance"), "actual"))
-    summary = rows.groupBy("series").agg(F.avg("ape").alias("ape")).select(
+    # The mean adds the per-date errors in date order (one row per game date
+    # of the series), so it does not depend on partitioning.
+    in_order = F.array_sort(F.collect_list(F.struct("game_date", "ape")))
+    mean_ape = F.aggregate(in_order, F.lit(0.0), lambda acc, r: acc + r["ape"]) / F.size(in_order)
+    summary = rows.groupBy("series").agg(mean_ape.alias("ape")).select(
         "series",
         F.lit(None).cast("date").alias("game_date"),
         F.lit(None).cast("bigint").alias("actual"),
@@ -662,7 +666,7 @@ r AS (SELECT fc.series, fc.game_date, act.actual, CAST(fc.forecast AS DECIMAL(38
              abs(fc.forecast - act.actual)::DOUBLE / act.actual AS ape
       FROM fc JOIN act USING (game_date))
 SELECT * FROM r
-UNION ALL SELECT series, NULL, NULL, NULL, NULL, avg(ape) FROM r GROUP BY series
+UNION ALL SELECT series, NULL, NULL, NULL, NULL, sum(ape ORDER BY game_date) / count(*) FROM r GROUP BY series
 """
 
 # Games of the drill-through page.
