@@ -290,15 +290,19 @@ LEAD_TIME_BINS = (
 )
 
 
-def lead_time_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Tickets and revenue by days between sale and game."""
+def lead_time_distribution(spark: SparkSession, tables_dir: str, bins=LEAD_TIME_BINS) -> DataFrame:
+    """Tickets and revenue by days between sale and game.
+
+    ``bins`` lists (label, first day, last day) in order, an open end as
+    None; days are game date minus the date of sale.
+    """
     t = tables(spark, tables_dir)
     g = distinct_rows(t.games.select("game_id", "game_date")).filter(F.col("game_date").isNotNull())
     f = fact(t, "game_id", "sale_date", "price_paid", "discount").join(g, "game_id")
     lead = F.datediff("game_date", F.to_date("sale_date"))
     order = None
     label = None
-    for i, (name, lo, hi) in enumerate(LEAD_TIME_BINS, start=1):
+    for i, (name, lo, hi) in enumerate(bins, start=1):
         cond = F.lit(True)
         if lo is not None:
             cond = cond & (lead >= lo)
