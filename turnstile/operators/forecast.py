@@ -110,7 +110,10 @@ def forecast_ma28(stats: DataFrame, anchor: Column, keys: Sequence[str] = (), da
 
     ``anchor`` is a column (a scalar subquery or a per-series column).
     """
-    out = stats.select(*keys, "metric", "avg28", "weekend_mult", "weekday_mult", horizon(anchor, days).alias("forecast_date"))
+    anchored = stats.withColumn("_anchor", anchor)
+    out = anchored.select(
+        *keys, "metric", "avg28", "weekend_mult", "weekday_mult", horizon(F.col("_anchor"), days).alias("forecast_date")
+    )
     mult = F.when(is_weekend("forecast_date"), F.col("weekend_mult")).otherwise(F.col("weekday_mult"))
     return out.select(
         *keys,
