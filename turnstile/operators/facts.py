@@ -77,12 +77,18 @@ def reuse(df: DataFrame) -> DataFrame:
     """Materialize a small intermediate that a plan reads more than once.
 
     Meant for results bounded by the calendar or the schedule (one row per
-    day, month or game date), computed from the whole fact.  A reliable
-    checkpoint in the shared ``spark.checkpoint.dir`` computes it once,
-    survives the loss of an executor and cuts the lineage, where a second
-    reference would recompute the fact.
+    day, month or game date) computed from the whole fact.  The result is
+    computed once and written as a table under the shared folder named by
+    ``spark.checkpoint.dir``; the returned frame reads that table, so the
+    lineage is cut, the fact is not reduced again by a second reader, and
+    the table survives the loss of an executor.  (An eager ``checkpoint()``
+    would compute the fact twice: once to count, once to save.)
     """
-    return df.checkpoint(eager=True)
+    from turnstile.sources.sinks import run_dir
+
+    path = f"{run_dir(df.sparkSession, 'intermediate')}/table"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def dedupe_tickets(staged: DataFrame, order_by: list) -> DataFrame:
