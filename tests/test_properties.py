@@ -61,3 +61,31 @@ def test_tickets_by_game_add_up_to_game_date_revenue(spark, sf01):
     per_game = reports.tickets_vs_revenue_per_game(spark, sf01).agg(F.sum("revenue")).first()[0]
     per_date = reports.revenue_by_game_date(spark, sf01).agg(F.sum("revenue")).first()[0]
     assert per_game == per_date
+
+
+def test_prior_year_matches_brute_force(spark):
+    import calendar
+    import datetime as dt
+    import random
+
+    from turnstile.operators.ids import assign_ids
+    from turnstile.operators.timeintel import with_prior_year
+
+    rng = random.Random(11)
+    start = dt.date(2019, 1, 1)
+    days = sorted({start + dt.timedelta(days=rng.randrange(0, 2600)) for _ in range(900)})
+    days += [dt.date(2020, 2, 29), dt.date(2019, 2, 28), dt.date(2021, 2, 28), dt.date(2024, 2, 29), dt.date(2023, 2, 28)]
+    days = sorted(set(days))
+    values = {d: Decimal(rng.randrange(0, 10_000)) / 100 for d in days}
+    df = spark.createDataFrame([(d, v) for d, v in values.items()], "day date, v decimal(38,2)")
+    got = {r.day: r.v_ly for r in with_prior_year(df, [], "day", ["v"]).collect()}
+
+    def last_year(d):
+        y = d.year - 1
+        return dt.date(y, d.month, min(d.day, calendar.monthrange(y, d.month)[1]))
+
+    want = {d: values.get(last_year(d)) for d in days}
+    assert got == want
+
+    ids = assign_ids(df.unionByName(df), "id", 0).collect()
+    assert sorted(r.id for r in ids) == list(range(1, 2 * len(days) + 1))
