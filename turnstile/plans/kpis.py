@@ -22,6 +22,7 @@ from turnstile.operators.measures import (
     renewal_measures,
     ticket_measures,
 )
+from turnstile.operators.model import ticket_kpis
 from turnstile.plans.common import TICKET_FACT_CTE, fact, tables
 
 
@@ -447,3 +448,27 @@ FROM (
   GROUP BY 1, 2
 )
 """
+
+
+def zone_kpis_by_sale_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ticket KPIs per seat zone and sale month, through the star model.
+
+    Zone comes from the seat map (NULL for an unknown seat); the month is
+    'yyyy-MM' of the sale date.
+    """
+    t = tables(spark, tables_dir)
+    out = ticket_kpis(t, ["zone", "month_key"])
+    return out.select(
+        "zone", F.col("month_key").alias("sale_month"), "revenue", "tickets", "avg_ticket_price", "discounts", "discount_rate"
+    )
+
+
+ZONE_KPIS_BY_SALE_MONTH_SQL = TICKET_FACT_CTE + """
+SELECT s.zone, strftime(f.sale_date, '%Y-%m') AS sale_month, CAST(sum(f.revenue) AS DECIMAL(38,2)) AS revenue,
+       count(*) AS tickets, sum(f.revenue)::DOUBLE / count(*) AS avg_ticket_price,
+       CAST(sum(f.discount) AS DECIMAL(38,2)) AS discounts,
+       CASE WHEN sum(f.price_paid) IS NULL OR sum(f.price_paid) = 0 THEN NULL
+            ELSE sum(f.discount)::DOUBLE / sum(f.price_paid)::DOUBLE END AS discount_rate
+FROM fact f LEFT JOIN (SELECT DISTINCT seat_id, zone FROM seats) s USING (seat_id)
+GROUP BY 1, 2
+"""
