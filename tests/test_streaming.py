@@ -59,3 +59,21 @@ def test_a_newer_version_without_customer_retires_the_ticket(spark):
     _land(spark, f"{base}/landing/c", [_row(5, "2025-01-03 09:00:00", "30.00", name="late_copy.csv")])
     _run(spark, base)
     assert current_fact(spark, f"{base}/fact").count() == 0
+
+
+def test_dimension_files_stream_into_an_upserted_dimension(spark):
+    from turnstile.streaming.ingest import ingest_dimension_files
+
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    # Channel rows are made up for the test.
+    spark.createDataFrame([(1, "Web"), (2, "Box Office"), (2, "Box Office")], FEEDS["channels"]).coalesce(1).write.parquet(f"{base}/landing/a")
+
+    def run():
+        ingest_dimension_files(spark, f"{base}/landing", "channels", f"{base}/dim", f"{base}/ck", f"{base}/scratch").awaitTermination()
+
+    run()
+    spark.createDataFrame([(2, "Box Office East"), (3, None)], FEEDS["channels"]).coalesce(1).write.parquet(f"{base}/landing/b")
+    run()
+    run()
+    got = sorted(tuple(r) for r in spark.read.parquet(f"{base}/dim").collect())
+    assert got == [(1, "Web"), (2, "Box Office East"), (3, None)]

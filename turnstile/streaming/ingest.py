@@ -102,3 +102,43 @@ def current_fact(spark: SparkSession, fact_path: str) -> DataFrame:
     """The streamed ticket fact: current tickets with a customer, without lineage columns."""
     stored = spark.read.parquet(fact_path)
     return stored.filter(F.col("customer_id").isNotNull()).select("ticket_id", *TICKET_VALUE_COLUMNS, "revenue")
+
+
+def merge_dimension_batch(spark: SparkSession, batch: DataFrame, batch_id: int, feed: str, table_path: str, scratch_root: str) -> None:
+    """Upsert one micro-batch of a dimension feed into the dimension at ``table_path``.
+
+    Exact repeats drop, two different rows for one key stop the batch, a
+    matched key takes the new values.  Dimensions are small, so the new
+    table is written whole to a scratch folder of this batch first (a table
+    cannot be overwritten by a plan still reading it) and then copied over.
+    """
+    from turnstile.operators.loads import load_dim_game, load_dimension
+
+    staged = batch.select(*[f.name for f in FEEDS[feed].fields])
+    if path_exists(spark, table_path):
+        target = spark.read.parquet(table_path)
+    else:
+        target = spark.createDataFrame([], staged.schema)
+    new = load_dim_game(target, staged) if feed == "games" else load_dimension(target, staged, feed)
+    scratch = f"{scratch_root}/batch={batch_id}"
+    new.write.mode("overwrite").parquet(scratch)
+    spark.read.parquet(scratch).write.mode("overwrite").parquet(table_path)
+    remove_own_folder(spark, scratch)
+
+
+def ingest_dimension_files(spark: SparkSession, landing_dir: str, feed: str, table_path: str, checkpoint_dir: str, scratch_root: str) -> StreamingQuery:
+    """Start a stream that upserts every landed file of a dimension feed
+    (games, seats, customers, channels, plans, territories) into its table.
+
+    Like the ticket ingest it resumes from its checkpoint, and replaying a
+    file changes nothing because the upsert is idempotent.
+    """
+    stream = spark.readStream.schema(FEEDS[feed]).option("recursiveFileLookup", "true").parquet(landing_dir)
+    return (
+        stream.writeStream.foreachBatch(
+            lambda df, batch_id: merge_dimension_batch(spark, df, batch_id, feed, table_path, scratch_root)
+        )
+        .option("checkpointLocation", checkpoint_dir)
+        .trigger(availableNow=True)
+        .start()
+    )
