@@ -60,3 +60,11 @@ def test_game_filter_reaches_the_scan(spark, sf001):
 def test_date_range_filter_is_on_the_bare_column(spark, sf001):
     plan = _plan(kpis.sale_date_range_filter(spark, sf001))
     assert "sale_date" in plan and "cast(sale_date" not in plan
+
+
+@pytest.mark.parametrize("job", _jobs())
+def test_every_job_documents_itself_and_names_columns_once(spark, sf001, job):
+    assert (job.__doc__ or "").strip(), f"{job.__name__} has no docstring"
+    cols = job(spark, sf001).columns
+    assert len(cols) == len(set(cols))
+    assert not any(c.startswith("_") for c in cols)
