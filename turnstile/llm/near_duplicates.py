@@ -11,7 +11,9 @@ agree on a band of bins meet in a bucket.  First every bucket is compared with
 one of its documents only, and confirmed links are joined into components;
 then only documents that share a bucket but not a component are compared.  A
 bucket full of copies of one text thus costs one comparison for each of them,
-not one for each pair, and no pair of a bucket is left out.
+not one for each pair.  Shingles that no other document has cannot be common
+to two, so documents with many of them are passed over where that proves that
+they have no link; no other pair of a bucket is left out.
 """
 
 from __future__ import annotations
@@ -144,21 +146,31 @@ def _alike(a: str, b: str) -> Column:
     return (different <= MOST_DIFFERENT_BITS) & (100 * n >= LINKED_PERCENT * m) & (100 * m >= LINKED_PERCENT * n)
 
 
-def _linked(pairs: DataFrame, docs: DataFrame) -> DataFrame:
-    """The pairs (a, b) whose full shingle sets are similar enough."""
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+def _sets_of(ids: DataFrame, docs: DataFrame) -> DataFrame:
+    """The full shingle sets (``own``) of the documents with these distinct ids."""
     if ids.count() <= BROADCAST_IDS:
         ids = F.broadcast(ids)
+    return _stored(docs.join(ids, "doc_id", "left_semi").select("doc_id", _shingle_set("text").alias("own")), "sets")
+
+
+def _unshared(ids: DataFrame, docs: DataFrame) -> DataFrame:
+    """How many shingles of each of these documents none of the others has (``unshared``, only where there are any)."""
+    each = _sets_of(ids, docs).select("doc_id", F.explode("own").alias("shingle"))
+    owners = each.groupBy("shingle").agg(F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("last"))
+    return owners.filter("doc_id = last").groupBy("doc_id").agg(F.count("*").alias("unshared"))
+
+
+def _compared(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+    """The pairs (a, b) with how many shingles they have in ``common``, and whether that makes them ``linked``."""
     # A repeated row has the same text under the same id: any one will do.
-    sets = _stored(docs.join(ids, "doc_id", "left_semi").select("doc_id", _shingle_set("text").alias("own")), "sets")
+    sets = _sets_of(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), docs)
     left = sets.select(F.col("doc_id").alias("a"), F.col("own").alias("own_a"))
     right = sets.select(F.col("doc_id").alias("b"), F.col("own").alias("own_b"))
     common = F.size(F.array_intersect("own_a", "own_b"))
     return (
         pairs.join(left, "a").join(right, "b")
         .select("a", "b", common.alias("common"), (F.size("own_a") + F.size("own_b")).alias("sizes"))
-        .filter(100 * F.col("common") >= LINKED_PERCENT * (F.col("sizes") - F.col("common")))
-        .select("a", "b").distinct()
+        .select("a", "b", "common", (100 * F.col("common") >= LINKED_PERCENT * (F.col("sizes") - F.col("common"))).alias("linked"))
     )
 
 
@@ -228,23 +240,41 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         .filter(_alike("x", "y")).select("a", "b"),
         "stars",
     )
-    links = _stored(_linked(stars, docs), "links")
+    compared = _stored(_compared(stars, docs), "compared")
+    links = compared.filter("linked").select("a", "b")
     joined = components(links)
 
-    placed = members.select("bucket", "doc_id").join(joined, "doc_id", "left").withColumn(
+    placed = members.join(joined, "doc_id", "left").withColumn(
         "component_id", F.coalesce("component_id", "doc_id")
     )
     split = placed.groupBy("bucket").agg(F.min("component_id").alias("low"), F.max("component_id").alias("high"))
     apart = _stored(placed.join(split.filter("low <> high"), "bucket", "left_semi").join(traits, "doc_id"), "apart")
+    unshared = _unshared(apart.select("doc_id").distinct(), docs)
+    shared = F.col("n_shingles") - F.coalesce("unshared", F.lit(0))
+    with_centre = compared.select(F.col("a").alias("doc_id"), F.col("b").alias("centre"), "common").distinct()
+    apart = (
+        apart.join(unshared, "doc_id", "left").withColumn("shared", shared).drop("unshared")
+        .join(with_centre, ["doc_id", "centre"], "left")
+        .withColumn("common", F.when(F.col("doc_id") == F.col("centre"), F.col("n_shingles")).otherwise(F.col("common")))
+    )
+    apart = _stored(apart.filter(100 * F.col("shared") >= LINKED_PERCENT * F.col("n_shingles")), "apart")
     x, y = apart.alias("x"), apart.alias("y")
+    # Two documents can have in common what both have of the bucket's centre, and what others have of the rest.
+    beside = lambda side: F.col(f"{side}.shared") - F.col(f"{side}.common")
+    most = F.coalesce(
+        F.when(F.col("x.common").isNotNull() & F.col("y.common").isNotNull(),
+               F.least("x.common", "y.common") + F.least(beside("x"), beside("y"))),
+        F.least("x.shared", "y.shared"),
+    )
+    enough = (100 + LINKED_PERCENT) * most >= LINKED_PERCENT * (F.col("x.n_shingles") + F.col("y.n_shingles"))
     rest = x.join(
         y,
         (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.doc_id") < F.col("y.doc_id"))
-        & (F.col("x.component_id") != F.col("y.component_id")) & _alike("x", "y"),
+        & (F.col("x.component_id") != F.col("y.component_id")) & enough & _alike("x", "y"),
     ).select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct()
     tried = stars.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     rest = _stored(rest.join(tried, ["a", "b"], "left_anti"), "rest")
-    joined = components(links.union(_linked(rest, docs)))
+    joined = components(links.union(_compared(rest, docs).filter("linked").select("a", "b")))
 
     of_set = sets.select("set_id", F.col("first_id")).join(
         joined.withColumnRenamed("doc_id", "first_id"), "first_id", "left"

@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from turnstile.llm import bpe, mixing, near_duplicates, quality, toxicity
+from turnstile.llm import bpe, language, main_text, mixing, near_duplicates, quality, reputation, sharding, toxicity, vector_search
+from turnstile.sources.sinks import run_dir
 from turnstile.sources.tables import read_table
 
 #: The rank file of the tokenizer, in the folder that TOKENIZER_DIR names.
@@ -17,6 +18,18 @@ RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 POLICY = 2
 
 
+#: Places on the web that are allowed or blocked whatever their reputation.
+URL_RULES = [
+    reputation.Rule("allow", "org/"),
+    reputation.Rule("block", "example.org/es/"),
+    reputation.Rule("block", "example.org/en/1"),
+    reputation.Rule("allow", "com/fr/"),
+    reputation.Rule("block", "com/de/"),
+]
+
+SHARDS = 40
+
+
 def rank_file(folder: str | None = None) -> bytes:
     return bpe.read_ranks(os.path.join(folder or os.environ["TOKENIZER_DIR"], RANK_FILE))
 
@@ -32,6 +45,18 @@ def mixed_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mixing.mix(docs).select("doc.doc_id", "doc.source", "lane", "block", "slot", "place")
 
 
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every page."""
+    pages = read_table(spark, tables_dir, "pages").select("page_id", "url", main_text.main_text_of("html").alias("text"))
+    return pages.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def languages_of_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every page, by a text model fitted on the documents."""
+    model = language.fit_text_model(read_table(spark, tables_dir, "documents"))
+    return language.page_languages(read_table(spark, tables_dir, "pages"), model)
+
+
 def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity of every document, by a model fitted on the labels of four fifths of them."""
     docs = read_table(spark, tables_dir, "documents")
@@ -66,3 +91,41 @@ def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2(decode(F.col("ids")), 256).alias("decoded_sha256"),
     )
+
+
+def most_similar_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 highest inner products of every twentieth embedding with all others."""
+    vectors = read_table(spark, tables_dir, "embeddings").select("vec_id", vector_search.whole_numbers(F.col("embedding")).alias("v"))
+    return vector_search.top_k(vectors, F.col("vec_id") % 20 == 0)
+
+
+def page_outcomes(pages: DataFrame, docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Outcome of the pages whose headline opens a labelled document: ``host`` and ``bad`` (low quality or toxic)."""
+    opening = lambda text: F.xxhash64(F.substring(F.btrim(text), 1, 60))
+    marked = labels.groupBy("doc_id").agg(F.max(((F.col("quality") == 0) | (F.col("toxic") == 1)).cast("int")).alias("bad"))
+    known = docs.select("doc_id", opening(F.substring_index("text", "\n", 1)).alias("opening")).join(marked, "doc_id")
+    known = known.groupBy("opening").agg((F.avg("bad") > 0.5).cast("int").alias("bad"))
+    headline = F.replace(F.regexp_extract("html", r"(?s)<h1[^>]*>(.*?)</h1>", 1), F.lit("&amp;"), F.lit("&"))
+    return pages.select(reputation.url_parts(F.col("url"))[0].alias("host"), opening(headline).alias("opening")).join(known, "opening").select("host", "bad")
+
+
+def judged_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each page's url is allowed, by rule or by its host's record of labelled pages."""
+    pages, docs, labels = (read_table(spark, tables_dir, t) for t in ("pages", "documents", "labels"))
+    record = reputation.host_reputation(page_outcomes(pages, docs, labels))
+    return reputation.judge_urls(pages.select("page_id", "url"), record, URL_RULES).select("page.page_id", "host", "path", "rule", "verdict")
+
+
+def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's shard, cut along a Hilbert curve through source, language and size."""
+    docs = read_table(spark, tables_dir, "documents")
+    path = run_dir(spark, "document_shards")
+    body = F.coalesce("text", F.lit(""))
+    docs.select(
+        "doc_id", "source", "lang", (F.octet_length(body) + 16).cast("bigint").alias("size"), F.crc32(body).alias("text_crc32")
+    ).write.parquet(path)
+    sharded = sharding.hilbert_shards(spark.read.parquet(path), "doc_id", ["source", "lang", "size"], SHARDS)
+    return sharded.select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"),
+        "source", "lang", "curve",
+    )
