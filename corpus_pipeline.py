@@ -40,7 +40,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
     """Keep the document with the smallest id of each group of near duplicates, and rows without an id."""
     found = near_duplicates.near_duplicates(docs)
     dropped = found.filter(~F.col("kept")).select(F.col("doc_id").alias("dropped_id")).distinct()
-    kept = docs.join(dropped, docs["doc_id"] == F.col("dropped_id"), "left_anti")
+    kept = docs.join(dropped, docs["doc_id"] == dropped["dropped_id"], "left_anti")
     n, ids = docs.agg(F.count("doc_id"), F.countDistinct("doc_id")).first()
     if n == ids:
         return kept

@@ -98,11 +98,13 @@ def page_languages(pages: DataFrame, model: TextModel) -> DataFrame:
 
     Pages without text, address or declared language are judged by the
     evidence they have.  ``declared`` is the primary tag of the markup's
-    language if the model knows it, else ``other``, or ``none``.
+    language if the model knows it, else ``other``, or ``none``.  A model
+    fitted on no text gives no language.
     """
     spark, n = pages.sparkSession, len(model.languages)
     if not n:
-        raise ValueError("the text model knows no language")
+        unknown = [F.lit(None).cast(t).alias(c) for c, t in (("lang", "string"), ("probability", "double"), ("declared", "string"), ("lang_by_text", "string"))]
+        return pages.select("page_id", "url", *unknown)
 
     @F.pandas_udf("array<double>")
     def by_text(html: pd.Series) -> pd.Series:

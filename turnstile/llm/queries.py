@@ -126,6 +126,6 @@ def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     ).write.parquet(path)
     sharded = sharding.hilbert_shards(spark.read.parquet(path), "doc_id", ["source", "lang", "size"], SHARDS)
     return sharded.select(
-        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"),
-        "source", "lang", "curve",
+        "doc.doc_id", "doc.size", "doc.text_crc32", F.lit("rows").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"), "doc.source", "doc.lang", "curve",
     )

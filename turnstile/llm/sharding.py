@@ -92,37 +92,39 @@ def quantised(rows: DataFrame, dimensions: Sequence[str]) -> DataFrame:
 
 
 def hilbert_shards(rows: DataFrame, key: str, dimensions: Sequence[str], shards: int) -> DataFrame:
-    """``rows`` with ``curve`` (the cell's place on the curve), ``shard`` and ``slot`` (place in the shard, from 0).
+    """Each row as the struct ``doc`` with ``curve`` (its cell's place), ``shard`` and ``slot`` (place in the shard, from 0).
 
     The shards' row counts are at most one apart.  NULLs share the lowest
     level of their dimension.  Rows repeated under one key are placed one by
     one, their order among themselves not fixed.  ``rows`` is read several
     times, so it should be a stored table without long columns.
     """
-    if taken := {c.lower() for c in rows.columns} & {"levels", "curve", "shard", "slot", "part", "start", "parts"}:
-        raise ValueError(f"choose other names for {sorted(taken)}")
     total = rows.count()
-    placed = quantised(rows, dimensions)
+    names = [f"dimension_{i}" for i in range(len(dimensions))]
+    placed = quantised(
+        rows.select(F.struct("*").alias("doc"), F.col(key).alias("key"), *[F.col(d).alias(n) for d, n in zip(dimensions, names, strict=True)]),
+        names,
+    )
     root = max(1.0, float(total) ** 0.5)
     # One row per cell of the grid, whatever the number of documents.
     cells = placed.groupBy("levels").agg(F.ceil(F.count("*") / root).cast("int").alias("parts")).withColumn(
         "curve", hilbert_index(F.col("levels"), len(dimensions))
     )
-    placed = placed.join(F.broadcast(cells), "levels").withColumn("part", F.pmod(F.xxhash64(key), F.col("parts")).cast("int"))
+    placed = placed.join(F.broadcast(cells), "levels").withColumn("part", F.pmod(F.xxhash64("key"), F.col("parts")).cast("int"))
     along = Window.orderBy("curve", "part").rowsBetween(Window.unboundedPreceding, -1)
     starts = placed.groupBy("curve", "part").agg(F.count("*").alias("n")).select(
         "curve", "part", F.coalesce(F.sum("n").over(along), F.lit(0)).alias("start")
     )
-    rank = F.row_number().over(Window.partitionBy("curve", "part").orderBy(key)) - 1
+    rank = F.row_number().over(Window.partitionBy("curve", "part").orderBy("key")) - 1
     ranked = placed.withColumn("rank", rank).join(starts, ["curve", "part"]).withColumn("rank", F.col("start") + F.col("rank"))
     shard = F.expr(f"rank * {shards} div {max(1, total)}")
     first = F.expr(f"(shard * {total} + {shards - 1}) div {shards}")
     return (
         ranked.withColumn("shard", shard.cast("int")).withColumn("slot", F.col("rank") - first)
-        .select(*rows.columns, "curve", "shard", "slot")
+        .select("doc", "curve", "shard", "slot")
     )
 
 
 def write_shards(sharded: DataFrame, path: str, shards: int) -> None:
     """Write one folder per shard, each file sorted along the curve."""
-    sharded.repartitionByRange(shards, "shard", "slot").sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
+    sharded.repartitionByRange(shards, "shard", "slot").sortWithinPartitions("shard", "slot").select("doc.*", "shard").write.partitionBy("shard").parquet(path)
