@@ -20,6 +20,7 @@ from turnstile.operators.facts import latest_versions, ticket_fact
 from turnstile.operators.ids import assign_ids
 from turnstile.operators.measures import ticket_measures
 from turnstile.operators.timeintel import month_to_date, with_prior_year
+from turnstile.plans.kpis import season_start_year
 from turnstile.sources.schemas import FEEDS
 
 D = Decimal
@@ -300,3 +301,27 @@ def test_own_filter_replaces_grouping_on_request(spark):
     per_plan = {x.plan_id: x.plan_buyers for x in measures.renewal_measures(r, ["season", "plan_id"], True).collect()}
     assert per_plan == {1: 2, None: 2}
 
+
+
+@pytest.mark.parametrize("points", [0, 1, 5, 9, 10])
+def test_short_series_fall_back_beside_long_ones(spark, points):
+    """A series below ten points takes the moving average and leaves the others' trend alone; a NULL key is a key."""
+    day = dt.date(2025, 1, 1)
+    rows = [(None, "Attendance", day + dt.timedelta(i), 100 + i) for i in range(30)]
+    rows += [("Club", "Attendance", day + dt.timedelta(i), 50) for i in range(points)]
+    series = spark.createDataFrame(rows, "zone string, metric string, date date, value long")
+    out = fc.forecast_aggregate(series, F.lit(dt.date(2025, 2, 1)), ["zone"]).collect()
+    models = {(r.zone, r.model) for r in out}
+    want = {(None, "TrendWeekly")} | ({("Club", "TrendWeekly" if points >= 10 else "RuleBased-MA28")} if points else set())
+    assert models == want
+    assert all(r.forecast_value is not None for r in out)
+
+
+def test_seasons_without_multi_game_buyers_count_zero(spark):
+    fact = spark.createDataFrame([("2023-24", 1)] * 3 + [("2024-25", 1)] * 2, "season string, customer_id long")
+    assert {tuple(r) for r in measures.multi_game_buyers(fact, ["season"]).collect()} == {("2023-24", 1), ("2024-25", 0)}
+
+
+def test_season_year_is_read_wherever_it_stands(spark):
+    rows = spark.createDataFrame([("2024-25",), ("Season 2023-2024",), ("spring",), (None,)], "season string")
+    assert [r[0] for r in rows.select(season_start_year("season")).collect()] == [2024, 2023, None, None]

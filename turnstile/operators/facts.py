@@ -82,12 +82,14 @@ def reuse(df: DataFrame) -> DataFrame:
     ``spark.checkpoint.dir``; the returned frame reads that table, so the
     lineage is cut, the fact is not reduced again by a second reader, and
     the table survives the loss of an executor.  (An eager ``checkpoint()``
-    would compute the fact twice: once to count, once to save.)
+    would compute the fact twice: once to count, once to save.)  The table
+    goes when the application ends.
     """
-    from turnstile.sources.sinks import run_dir
+    from turnstile.sources.sinks import run_dir, until_exit
 
     path = f"{run_dir(df.sparkSession, 'intermediate')}/table"
     df.write.parquet(path)
+    until_exit(df.sparkSession, path)
     return df.sparkSession.read.parquet(path)
 
 

@@ -15,6 +15,7 @@ mean does not depend on the order in which partitions are added up.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -125,6 +126,13 @@ def forecast_ma28(stats: DataFrame, anchor: Column, keys: Sequence[str] = (), da
     )
 
 
+def _join_series(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join on the keys of a series, where NULL (an unknown zone, say) is a key like any other."""
+    renamed = right.withColumnsRenamed({k: f"_of_{k}" for k in keys})
+    same = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_of_{k}")) for k in keys])
+    return left.join(renamed, same, how).drop(*[f"_of_{k}" for k in keys])
+
+
 def forecast_trend_weekly(series: DataFrame, keys: Sequence[str] = (), days: int = HORIZON_DAYS, min_points: int = TREND_MIN_POINTS) -> DataFrame:
     """Linear trend plus one intercept per weekday, fitted by least squares per series.
 
@@ -141,7 +149,8 @@ def forecast_trend_weekly(series: DataFrame, keys: Sequence[str] = (), days: int
     order, so the fit does not depend on how rows are partitioned.
     """
     first = Window.partitionBy(*keys, "metric")
-    pts = series.withColumn("_x", F.datediff("date", F.min("date").over(first)).cast("bigint")).withColumn(
+    long_enough = series.withColumn("_points", F.count(F.lit(1)).over(first)).filter(F.col("_points") >= min_points).drop("_points")
+    pts = long_enough.withColumn("_x", F.datediff("date", F.min("date").over(first)).cast("bigint")).withColumn(
         "_wd", F.weekday("date")
     )
     per_wd = pts.groupBy(*keys, "metric", "_wd").agg(
@@ -165,9 +174,13 @@ def forecast_trend_weekly(series: DataFrame, keys: Sequence[str] = (), days: int
     fit = terms.groupBy(*keys, "metric").agg(ordered.alias("_terms")).select(
         *keys,
         "metric",
-        (
-            F.aggregate("_terms", F.lit(0.0), lambda acc, s: acc + s["_t"])
-            / F.aggregate("_terms", F.lit(0.0), lambda acc, s: acc + s["_d"])
+        # Without two dates on any weekday there is no trend to see.
+        F.coalesce(
+            F.try_divide(
+                F.aggregate("_terms", F.lit(0.0), lambda acc, s: acc + s["_t"]),
+                F.aggregate("_terms", F.lit(0.0), lambda acc, s: acc + s["_d"]),
+            ),
+            F.lit(0.0),
         ).alias("b"),
     )
     overall = pts.groupBy(*keys, "metric").agg(
@@ -177,13 +190,13 @@ def forecast_trend_weekly(series: DataFrame, keys: Sequence[str] = (), days: int
         (F.sum("value").cast("double") / F.count(F.lit(1))).alias("mean_y"),
         (F.sum("_x").cast("double") / F.count(F.lit(1))).alias("mean_x"),
     )
-    model = overall.filter(F.col("points") >= min_points).join(fit, [*keys, "metric"])
+    model = _join_series(overall, fit, [*keys, "metric"])
     days_out = model.select(*keys, "metric", "first_date", "b", "mean_y", "mean_x", horizon(F.col("last_date"), days).alias("forecast_date"))
     days_out = days_out.withColumn("_wd", F.weekday("forecast_date"))
-    intercepts = terms.join(fit, [*keys, "metric"]).select(
+    intercepts = _join_series(terms, fit, [*keys, "metric"]).select(
         *keys, "metric", "_wd", (F.col("_my") - F.col("b") * F.col("_mx")).alias("_a")
     )
-    j = days_out.join(intercepts, [*keys, "metric", "_wd"], "left")
+    j = _join_series(days_out, intercepts, [*keys, "metric", "_wd"], "left")
     a = F.coalesce(F.col("_a"), F.col("mean_y") - F.col("b") * F.col("mean_x"))
     x = F.datediff("forecast_date", "first_date").cast("double")
     return j.select(
@@ -243,7 +256,7 @@ def forecast_per_game(future: DataFrame, stats: DataFrame, keys: Sequence[str] =
         promo = F.when(F.col("metric") == m, F.lit(v)).otherwise(promo)
     metric_rows = rows_of(["metric"], ["string"], *[[F.lit(m)] for m in METRICS])
     games = future.select(*keys, "game_id", "game_date", "is_weekend", "promo", metric_rows)
-    j = games.join(stats, [*keys, "metric"])
+    j = _join_series(games, stats, [*keys, "metric"])
     mult = F.when(F.col("is_weekend"), F.col("weekend_mult")).otherwise(F.col("weekday_mult"))
     mult = F.when(F.col("promo"), mult * promo).otherwise(mult)
     return j.select(
@@ -272,7 +285,7 @@ def forecast_aggregate(series: DataFrame, anchor: Column, keys: Sequence[str] =
     counts = stats.filter(F.col("metric") == "Attendance").select(*keys, "metric", "points")
     fitted = counts.filter(F.col("points") >= TREND_MIN_POINTS).select(*keys, "metric")
     cols = [*keys, "game_id", "forecast_date", "metric", "forecast_value", "model"]
-    return ma.join(fitted, [*keys, "metric"], "left_anti").select(*cols).unionByName(trend.select(*cols))
+    return _join_series(ma, fitted, [*keys, "metric"], "left_anti").select(*cols).unionByName(trend.select(*cols))
 
 
 def replace_future_forecasts(existing: DataFrame, new: DataFrame, as_of) -> DataFrame:

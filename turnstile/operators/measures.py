@@ -142,9 +142,9 @@ def mape_of_totals(actual: Column, forecast: Column) -> Column:
 
 
 def multi_game_buyers(fact: DataFrame, by: Sequence[str] = (), min_tickets: int = 3) -> DataFrame:
-    """Customers holding more than two tickets in the group (tickets, not games)."""
+    """Customers holding more than two tickets in the group (tickets, not games); 0 where there are none."""
     per = fact.groupBy(*by, "customer_id").agg(F.count(F.lit(1)).alias("_n"))
-    return per.filter(F.col("_n") >= min_tickets).groupBy(*by).agg(F.count(F.lit(1)).alias("multi_game_buyers"))
+    return per.groupBy(*by).agg(F.count(F.when(F.col("_n") >= min_tickets, 1)).alias("multi_game_buyers"))
 
 
 def distinct_buyers(fact: DataFrame, by: Sequence[str | Column] = (), name: str = "buyers") -> DataFrame:

@@ -475,8 +475,8 @@ GROUP BY 1, 2
 
 
 def season_start_year(season: Column | str) -> Column:
-    """Start year of a season label ('2024-25' or '2024-2025' both give 2024)."""
-    return F.try_to_number(F.substring(season, 1, 4), F.lit("9999")).cast("int")
+    """Start year of a season label: its first four digits in a row ('2024-25' and 'Season 2024-2025' give 2024), else NULL."""
+    return F.regexp_extract(season, r"(\d{4})", 1).try_cast("int")
 
 
 def renewal_cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -485,27 +485,25 @@ def renewal_cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
     An account's cohort is the first season (by start year, so '2023-24'
     and '2023-2024' are one season) in which it holds a plan.  For every
     later or equal season the job counts the cohort's accounts with a
-    renewed row.  Accounts are reduced to one row per account and season
-    before the cohorts meet the renewals, so no account's rows are joined
-    more than once per season.
+    renewed row, 0 if none renewed.  Rows whose season is missing or holds no
+    year form a season (and cohort) of their own, NULL.  Accounts are reduced
+    to one row per account and season before the cohorts meet the renewals,
+    so no account's rows are joined more than once per season.
     """
     t = tables(spark, tables_dir)
-    r = t.renewals.filter(F.col("season").isNotNull()).select(
-        "account_id", season_start_year("season").alias("season_year"), "plan_id", "renewed_flag"
-    )
+    r = t.renewals.select("account_id", season_start_year("season").alias("season_year"), "plan_id", "renewed_flag")
     per_season = r.groupBy("account_id", "season_year").agg(
         F.max(F.col("plan_id").isNotNull()).alias("has_plan"), F.max(F.coalesce("renewed_flag", F.lit(False))).alias("renewed")
     )
     cohorts = per_season.filter("has_plan").groupBy("account_id").agg(F.min("season_year").alias("cohort_year"))
-    sizes = cohorts.groupBy("cohort_year").agg(F.count(F.lit(1)).alias("cohort_accounts"))
+    sizes = cohorts.groupBy(F.col("cohort_year").alias("of_year")).agg(F.count(F.lit(1)).alias("cohort_accounts"))
     renewed = (
-        per_season.filter("renewed")
-        .join(cohorts, "account_id")
-        .filter(F.col("season_year") >= F.col("cohort_year"))
+        per_season.join(cohorts, "account_id")
+        .filter(F.coalesce(F.col("season_year") >= F.col("cohort_year"), F.lit(True)))
         .groupBy("cohort_year", "season_year")
-        .agg(F.count(F.lit(1)).alias("renewed_accounts"))
+        .agg(F.count(F.when(F.col("renewed"), 1)).alias("renewed_accounts"))
     )
-    out = renewed.join(sizes, "cohort_year")
+    out = renewed.join(sizes, F.col("cohort_year").eqNullSafe(F.col("of_year")))
     return out.select(
         "cohort_year", "season_year", "cohort_accounts", "renewed_accounts",
         ratio("renewed_accounts", "cohort_accounts").alias("retention"),
@@ -514,8 +512,8 @@ def renewal_cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 RENEWAL_COHORT_RETENTION_SQL = """
 WITH r AS (
-  SELECT account_id, TRY_CAST(substr(season, 1, 4) AS INTEGER) AS season_year, plan_id, renewed_flag
-  FROM renewals WHERE season IS NOT NULL
+  SELECT account_id, TRY_CAST(regexp_extract(season, '[0-9]{4}') AS INTEGER) AS season_year, plan_id, renewed_flag
+  FROM renewals
 ),
 ps AS (
   SELECT account_id, season_year, bool_or(plan_id IS NOT NULL) AS has_plan, bool_or(coalesce(renewed_flag, false)) AS renewed
@@ -524,10 +522,10 @@ ps AS (
 c AS (SELECT account_id, min(season_year) AS cohort_year FROM ps WHERE has_plan GROUP BY 1),
 sz AS (SELECT cohort_year, count(*) AS cohort_accounts FROM c GROUP BY 1),
 rn AS (
-  SELECT c.cohort_year, ps.season_year, count(*) AS renewed_accounts
-  FROM ps JOIN c USING (account_id) WHERE ps.renewed AND ps.season_year >= c.cohort_year GROUP BY 1, 2
+  SELECT c.cohort_year, ps.season_year, count(*) FILTER (WHERE ps.renewed) AS renewed_accounts
+  FROM ps JOIN c USING (account_id) WHERE coalesce(ps.season_year >= c.cohort_year, true) GROUP BY 1, 2
 )
 SELECT rn.cohort_year, rn.season_year, sz.cohort_accounts, rn.renewed_accounts,
        rn.renewed_accounts::DOUBLE / sz.cohort_accounts AS retention
-FROM rn JOIN sz USING (cohort_year)
+FROM rn JOIN sz ON rn.cohort_year IS NOT DISTINCT FROM sz.cohort_year
 """

@@ -7,6 +7,8 @@ storage holds.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -343,9 +345,11 @@ def audit_ticket_load(spark: SparkSession, target: DataFrame, staged: DataFrame,
     The run-log row carries start and end times; the returned frame is the
     counts row without them.
     """
-    started = spark.range(1).select(F.current_timestamp().alias("t")).first()["t"]
+    started = datetime.now()
     counts = loads.audit_counts(target, staged, ["ticket_id"], AUDIT_COLUMNS)
-    row = loads.audit_row(counts, pipeline, "Succeeded", F.lit(started), F.current_timestamp())
+    # One row, counted here so that the end time is taken after the work.
+    counts = spark.createDataFrame([counts.first()], counts.schema)
+    row = loads.audit_row(counts, pipeline, "Succeeded", F.lit(started), F.lit(datetime.now()))
     row.write.mode("append").parquet(log_path)
     log = spark.read.parquet(log_path)
     return log.filter(F.col("pipeline") == pipeline).orderBy(F.col("ended_at").desc()).limit(1).select(

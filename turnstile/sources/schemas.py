@@ -138,7 +138,7 @@ MAX_LENGTH: dict[str, dict[str, int]] = {
     "seats": {"section": 50, "row": 10, "seat": 10, "zone": 50, "price_tier": 50},
     "customers": {"segment": 50, "zip": 10, "income_band": 50},
     "channels": {"channel_name": 50},
-    "plans": {"plan_type": 50, "price_tier": 50},
+    "plans": {"plan_type": 50},
     "territories": {"territory_name": 100, "region": 100},
     "security_user_map": {"upn": 255},
     "renewals": {"season": 20},

@@ -36,6 +36,13 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/turnstile/{job}/run-{uuid.uuid4().hex[:12]}"
 
 
+def until_exit(spark: SparkSession, path: str) -> str:
+    """Have the application delete ``path``, a folder of this run's own ``run_dir``, when it ends."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(folder)
+    return path
+
+
 def write_ticket_fact(df: DataFrame, path: str, files_per_month: int | None = None) -> None:
     """Write the ticket fact partitioned by sale month, sorted by game and sale time.
 
