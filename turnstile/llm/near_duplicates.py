@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from turnstile.sources.sinks import run_dir
+from turnstile.sources.sinks import run_dir, until_exit
 
 #: Words in a shingle, and the similarity in percent from which two sets are linked.
 SHINGLE_WORDS = 4
@@ -131,9 +131,13 @@ def _shingle_set(texts: pd.Series) -> pd.Series:
 
 
 def _stored(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written to the shared folder and read back, so that losing an executor does not repeat the work."""
+    """``df`` written to the shared folder and read back, so that losing an executor does not repeat the work.
+
+    The table goes when the application ends.
+    """
     path = run_dir(df.sparkSession, f"near_duplicates/{name}")
     df.write.parquet(path)
+    until_exit(df.sparkSession, path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
