@@ -29,7 +29,10 @@ from pyspark.sql import functions as F
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: A worker forgets the pre-tokens it has encoded once it remembers more than this many.
-REMEMBERED = 600_000
+REMEMBERED = 250_000
+
+#: Characters taken on at once: with the above, what bounds a worker's memory.
+CHARS_AT_ONCE = 6_000_000
 
 NO_RANK = np.iinfo(np.int32).max
 
@@ -253,6 +256,15 @@ class Encoder:
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit integers; none for NULL and empty texts."""
+        out, start, chars = [], 0, 0
+        for end, text in enumerate(texts, 1):
+            chars += len(text or "")
+            if chars >= CHARS_AT_ONCE or end == len(texts):
+                out += self._encode(texts[start:end])
+                start, chars = end, 0
+        return out
+
+    def _encode(self, texts: list[str | None]) -> list[bytes]:
         if len(self.number) > REMEMBERED:
             self._forget()
         numbers = [np.frombuffer(array("I", map(self.number.__getitem__, self.split(t or ""))), np.uint32) for t in texts]
