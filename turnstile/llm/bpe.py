@@ -29,10 +29,10 @@ from pyspark.sql import functions as F
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: A worker forgets the pre-tokens it has encoded once it remembers more than this many.
-REMEMBERED = 250_000
+REMEMBERED = 100_000
 
 #: Characters taken on at once: with the above, what bounds a worker's memory.
-CHARS_AT_ONCE = 6_000_000
+CHARS_AT_ONCE = 2_500_000
 
 NO_RANK = np.iinfo(np.int32).max
 
