@@ -59,10 +59,11 @@ def test_ablation_counts_documents_that_only_one_rule_rejects(spark):
     assert got == {"few_words": (3, 2), "repeated_windows": (2, 1)}
 
 
-def test_near_duplicates_match_brute_force(docs):
+@pytest.mark.parametrize("n", [4, 5])
+def test_near_duplicates_match_brute_force(docs, n):
     def shingles(text):
         words = WORD.findall((text or "").translate({i: i + 32 for i in range(65, 91)}))
-        return {tuple(words[i : i + 4]) for i in range(max(1, len(words) - 3))} if words else set()
+        return {tuple(words[i : i + n]) for i in range(max(1, len(words) - n + 1))} if words else set()
 
     sets = {r.doc_id: shingles(r.text) for r in docs.collect()}
     component = {i: i for i in sets}
@@ -72,7 +73,7 @@ def test_near_duplicates_match_brute_force(docs):
             if a < b and common and 100 * common >= 80 * (len(sets[a]) + len(sets[b]) - common):
                 low, high = sorted((component[a], component[b]))
                 component = {i: low if c == high else c for i, c in component.items()}
-    got = near_duplicates.near_duplicates(docs.withColumn("component_id", F.lit(1))).collect()
+    got = near_duplicates.near_duplicates(docs.withColumn("component_id", F.lit(1)), n).collect()
     assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in got} == {
         i: (len(sets[i]), component[i], component[i] == i) for i in sets
     }

@@ -18,7 +18,7 @@ they have no link; no other pair of a bucket is left out.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -30,7 +30,7 @@ from pyspark.sql import types as T
 from turnstile.sources.sinks import run_dir, until_exit
 
 #: Words in a shingle, and the similarity in percent from which two sets are linked.
-SHINGLE_WORDS = 4
+SHINGLE_WORDS = 5
 LINKED_PERCENT = 80
 
 #: Two sets of similarity 0.8 miss each other in all bands with a probability of 3 in 10 million.
@@ -55,18 +55,19 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def shingles(text: str | None) -> np.ndarray:
-    """Sorted distinct 64-bit hashes of a text's shingles.
+def shingles(text: str | None, of_words: int = SHINGLE_WORDS) -> np.ndarray:
+    """Sorted distinct 64-bit hashes of a text's shingles of ``of_words`` words.
 
     Only A-Z is lower-cased, and words end at the six ASCII blanks.  A text
     of fewer words than a shingle is one shingle; one without words has none.
     """
     words = (text or "").encode("utf-8", "replace").lower().split()
-    if len(words) < SHINGLE_WORDS:
+    if len(words) < of_words:
         return np.array([xxhash.xxh3_64_intdigest(b" ".join(words), 1)] if words else [], np.uint64)
     own = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
-    last = len(own) - SHINGLE_WORDS + 1
-    return np.unique(_mixed(sum(own[k : k + last] * _ODD[k] for k in range(SHINGLE_WORDS))))
+    last = len(own) - of_words + 1
+    of_place = _mixed(np.arange(1, of_words + 1, dtype=np.uint64)) | np.uint64(1)
+    return np.unique(_mixed(sum(own[k : k + last] * of_place[k] for k in range(of_words))))
 
 
 def sketch(elements: np.ndarray) -> np.ndarray:
@@ -110,24 +111,30 @@ _SKETCH = T.StructType([
 ])
 
 
-@F.pandas_udf(_SKETCH)
-def _sketched(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-    for batch in texts:
-        rows = []
-        for text in batch:
-            own = shingles(text)
-            if not len(own):
-                rows.append((0, None, None, 0, 0))
-                continue
-            bins = sketch(own)
-            bits = np.packbits((bins[:128] & np.uint64(1)).astype(np.uint8)).view(np.int64)
-            rows.append((len(own), xxhash.xxh3_128_digest(own.tobytes()), _bands(bins), bits[0], bits[1]))
-        yield pd.DataFrame(rows, columns=_SKETCH.names)
+def _sketches_of(of_words: int) -> Callable[[str], Column]:
+    @F.pandas_udf(_SKETCH)
+    def sketched(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        for batch in texts:
+            rows = []
+            for text in batch:
+                own = shingles(text, of_words)
+                if not len(own):
+                    rows.append((0, None, None, 0, 0))
+                    continue
+                bins = sketch(own)
+                bits = np.packbits((bins[:128] & np.uint64(1)).astype(np.uint8)).view(np.int64)
+                rows.append((len(own), xxhash.xxh3_128_digest(own.tobytes()), _bands(bins), bits[0], bits[1]))
+            yield pd.DataFrame(rows, columns=_SKETCH.names)
 
+    return sketched
 
-@F.pandas_udf(T.ArrayType(T.LongType()))
-def _shingle_set(texts: pd.Series) -> pd.Series:
-    return texts.map(lambda t: shingles(t).view(np.int64))
+
+def _shingle_sets(of_words: int) -> Callable[[str], Column]:
+    @F.pandas_udf(T.ArrayType(T.LongType()))
+    def shingle_set(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda t: shingles(t, of_words).view(np.int64))
+
+    return shingle_set
 
 
 def _stored(df: DataFrame, name: str) -> DataFrame:
@@ -150,24 +157,24 @@ def _alike(a: str, b: str) -> Column:
     return (different <= MOST_DIFFERENT_BITS) & (100 * n >= LINKED_PERCENT * m) & (100 * m >= LINKED_PERCENT * n)
 
 
-def _sets_of(ids: DataFrame, docs: DataFrame) -> DataFrame:
+def _sets_of(ids: DataFrame, docs: DataFrame, of_words: int) -> DataFrame:
     """The full shingle sets (``own``) of the documents with these distinct ids."""
     if ids.count() <= BROADCAST_IDS:
         ids = F.broadcast(ids)
-    return _stored(docs.join(ids, "doc_id", "left_semi").select("doc_id", _shingle_set("text").alias("own")), "sets")
+    return _stored(docs.join(ids, "doc_id", "left_semi").select("doc_id", _shingle_sets(of_words)("text").alias("own")), "sets")
 
 
-def _unshared(ids: DataFrame, docs: DataFrame) -> DataFrame:
+def _unshared(ids: DataFrame, docs: DataFrame, of_words: int) -> DataFrame:
     """How many shingles of each of these documents none of the others has (``unshared``, only where there are any)."""
-    each = _sets_of(ids, docs).select("doc_id", F.explode("own").alias("shingle"))
+    each = _sets_of(ids, docs, of_words).select("doc_id", F.explode("own").alias("shingle"))
     owners = each.groupBy("shingle").agg(F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("last"))
     return owners.filter("doc_id = last").groupBy("doc_id").agg(F.count("*").alias("unshared"))
 
 
-def _compared(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+def _compared(pairs: DataFrame, docs: DataFrame, of_words: int) -> DataFrame:
     """The pairs (a, b) with how many shingles they have in ``common``, and whether that makes them ``linked``."""
     # A repeated row has the same text under the same id: any one will do.
-    sets = _sets_of(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), docs)
+    sets = _sets_of(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), docs, of_words)
     left = sets.select(F.col("doc_id").alias("a"), F.col("own").alias("own_a"))
     right = sets.select(F.col("doc_id").alias("b"), F.col("own").alias("own_b"))
     common = F.size(F.array_intersect("own_a", "own_b"))
@@ -210,7 +217,7 @@ def components(links: DataFrame) -> DataFrame:
     return edges.select(F.col("a").alias("doc_id"), F.col("b").alias("component_id"))
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
+def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """One row per row of ``docs`` (doc_id, text): ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
 
     ``component_id`` is the smallest id reachable over links, the document's
@@ -219,7 +226,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     id take no part and are kept.  Other columns are not looked at.
     """
     docs = docs.select("doc_id", "text")
-    sketches = _stored(docs.select("doc_id", _sketched("text").alias("s")).select("doc_id", "s.*"), "sketches")
+    sketches = _stored(docs.select("doc_id", _sketches_of(shingle_words)("text").alias("s")).select("doc_id", "s.*"), "sketches")
     sets = sketches.filter("set_id is not null and doc_id is not null").groupBy("set_id").agg(
         F.min("doc_id").alias("first_id"), F.count("*").alias("copies")
     )
@@ -244,7 +251,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         .filter(_alike("x", "y")).select("a", "b"),
         "stars",
     )
-    compared = _stored(_compared(stars, docs), "compared")
+    compared = _stored(_compared(stars, docs, shingle_words), "compared")
     links = compared.filter("linked").select("a", "b")
     joined = components(links)
 
@@ -253,7 +260,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     )
     split = placed.groupBy("bucket").agg(F.min("component_id").alias("low"), F.max("component_id").alias("high"))
     apart = _stored(placed.join(split.filter("low <> high"), "bucket", "left_semi").join(traits, "doc_id"), "apart")
-    unshared = _unshared(apart.select("doc_id").distinct(), docs)
+    unshared = _unshared(apart.select("doc_id").distinct(), docs, shingle_words)
     shared = F.col("n_shingles") - F.coalesce("unshared", F.lit(0))
     with_centre = compared.select(F.col("a").alias("doc_id"), F.col("b").alias("centre"), "common").distinct()
     apart = (
@@ -278,7 +285,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     ).select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct()
     tried = stars.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     rest = _stored(rest.join(tried, ["a", "b"], "left_anti"), "rest")
-    joined = components(links.union(_compared(rest, docs).filter("linked").select("a", "b")))
+    joined = components(links.union(_compared(rest, docs, shingle_words).filter("linked").select("a", "b")))
 
     of_set = sets.select("set_id", F.col("first_id")).join(
         joined.withColumnRenamed("doc_id", "first_id"), "first_id", "left"

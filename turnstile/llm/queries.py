@@ -78,8 +78,8 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each document's group of near duplicates and whether it stays for the group."""
-    return near_duplicates.near_duplicates(read_table(spark, tables_dir, "documents"))
+    """Each document's group of near duplicates, by shingles of four words, and whether it stays for the group."""
+    return near_duplicates.near_duplicates(read_table(spark, tables_dir, "documents"), shingle_words=4)
 
 
 def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
