@@ -94,6 +94,9 @@ def test_byte_pairs_match_tiktoken_and_decode_to_the_text(spark, docs):
     for row in ids.select("text", "ids", bpe.decoder(spark, ranks)(F.col("ids")).alias("back")).collect():
         assert bytes(row.back).decode() == (row.text or "")
         assert memoryview(bytes(row.ids)).cast("I").tolist() == want.encode_ordinary(row.text or "")
+    for row in texts.select("text", bpe.round_trip(spark, ranks)(F.col("text")).alias("both")).collect():
+        assert bytes(row.both.decoded).decode() == (row.text or "")
+        assert memoryview(bytes(row.both.ids)).cast("I").tolist() == want.encode_ordinary(row.text or "")
 
 
 def test_every_stretch_of_the_mix_follows_the_weights(spark):

@@ -20,7 +20,8 @@ from collections.abc import Callable, Iterator
 from itertools import count
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -31,8 +32,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 #: A worker forgets the pre-tokens it has encoded once it remembers more than this many.
 REMEMBERED = 100_000
 
-#: Characters taken on at once: with the above, what bounds a worker's memory.
-CHARS_AT_ONCE = 2_500_000
+#: Bytes of text taken on at once: with the above, what bounds a worker's memory.
+BYTES_AT_ONCE = 2_500_000
 
 NO_RANK = np.iinfo(np.int32).max
 
@@ -256,15 +257,6 @@ class Encoder:
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit integers; none for NULL and empty texts."""
-        out, start, chars = [], 0, 0
-        for end, text in enumerate(texts, 1):
-            chars += len(text or "")
-            if chars >= CHARS_AT_ONCE or end == len(texts):
-                out += self._encode(texts[start:end])
-                start, chars = end, 0
-        return out
-
-    def _encode(self, texts: list[str | None]) -> list[bytes]:
         if len(self.number) > REMEMBERED:
             self._forget()
         numbers = [np.frombuffer(array("I", map(self.number.__getitem__, self.split(t or ""))), np.uint32) for t in texts]
@@ -277,6 +269,17 @@ class Encoder:
         return out
 
 
+def _in_parts(texts: pa.Array) -> Iterator[list[str | None]]:
+    """The texts in order, as lists of at most ``BYTES_AT_ONCE`` bytes or one longer text."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False))
+    start = 0
+    while start < len(texts):
+        taken = ends[start - 1] if start else 0
+        end = max(start + 1, int(np.searchsorted(ends, taken + BYTES_AT_ONCE, "right")))
+        yield texts.slice(start, end - start).to_pylist()
+        start = end
+
+
 def read_ranks(path: str) -> bytes:
     """The content of a rank file (base64 token and rank on each line)."""
     with open(path, "rb") as f:
@@ -304,24 +307,50 @@ def encoder(spark: SparkSession, rank_file: bytes) -> Callable[[Column], Column]
     """
     shared = spark.sparkContext.broadcast(rank_file)
 
-    @F.pandas_udf("binary")
-    def encode(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("binary")
+    def encode(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         own = _per_worker(shared, Encoder)
         for batch in texts:
-            yield pd.Series(own.encode(batch.tolist()), dtype=object)
+            for part in _in_parts(batch):
+                yield pa.array(own.encode(part), pa.binary())
 
     return encode
 
 
+def round_trip(spark: SparkSession, rank_file: bytes) -> Callable[[Column], Column]:
+    """A function of a text column giving a struct of its packed ``ids`` and the bytes they decode to (``decoded``).
+
+    It equals ``encoder`` followed by ``decoder``, with one Python worker for
+    a task instead of two.
+    """
+    shared = spark.sparkContext.broadcast(rank_file)
+
+    @F.arrow_udf("ids binary, decoded binary")
+    def both(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        own = _per_worker(shared, Encoder)
+        for batch in texts:
+            for part in _in_parts(batch):
+                ids = own.encode(part)
+                decoded = [decoded_bytes(i, own.vocabulary.tokens) for i in ids]
+                yield pa.StructArray.from_arrays([pa.array(ids, pa.binary()), pa.array(decoded, pa.binary())], ["ids", "decoded"])
+
+    return both
+
+
+def decoded_bytes(ids: bytes | None, tokens: list[bytes]) -> bytes:
+    """The bytes that packed ids stand for."""
+    return b"".join(map(tokens.__getitem__, np.frombuffer(ids or b"", "<u4").tolist()))
+
+
 def decoder(spark: SparkSession, rank_file: bytes) -> Callable[[Column], Column]:
     """The inverse: a function of a column of packed ids giving the bytes they stand for; NULL gives no bytes."""
     shared = spark.sparkContext.broadcast(rank_file)
 
-    @F.pandas_udf("binary")
-    def decode(packed: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        token = _per_worker(shared, _tokens).__getitem__
+    @F.arrow_udf("binary")
+    def decode(packed: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        tokens = _per_worker(shared, _tokens)
         for batch in packed:
-            yield pd.Series([b"".join(map(token, np.frombuffer(ids or b"", "<u4").tolist())) for ids in batch], dtype=object)
+            yield pa.array([decoded_bytes(ids.as_py(), tokens) for ids in batch], pa.binary())
 
     return decode
 

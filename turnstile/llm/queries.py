@@ -84,12 +84,11 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token count of every document, with digests of its ids and of the bytes they decode to."""
-    ranks = rank_file()
-    encode, decode = bpe.encoder(spark, ranks), bpe.decoder(spark, ranks)
-    ids = read_table(spark, tables_dir, "documents").select("doc_id", encode(F.col("text")).alias("ids"))
-    return ids.select(
-        "doc_id", (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(decode(F.col("ids")), 256).alias("decoded_sha256"),
+    both = bpe.round_trip(spark, rank_file())
+    coded = read_table(spark, tables_dir, "documents").select("doc_id", both(F.col("text")).alias("own"))
+    return coded.select(
+        "doc_id", (F.octet_length("own.ids") / 4).cast("bigint").alias("n_tokens"), F.sha2("own.ids", 256).alias("ids_sha256"),
+        F.sha2("own.decoded", 256).alias("decoded_sha256"),
     )
 
 
