@@ -6,8 +6,11 @@ import datetime as dt
 import tempfile
 from decimal import Decimal
 
+import pytest
+
+from turnstile.sources import sinks
 from turnstile.sources.schemas import FEEDS
-from turnstile.streaming.ingest import current_fact, ingest_ticket_files
+from turnstile.streaming.ingest import current_fact, ingest_ticket_files, merge_batch
 
 
 def _row(tid, extracted, price, customer=7, sale="2025-01-02 10:00:00", name=None):
@@ -77,3 +80,28 @@ def test_dimension_files_stream_into_an_upserted_dimension(spark):
     run()
     got = sorted(tuple(r) for r in spark.read.parquet(f"{base}/dim").collect())
     assert got == [(1, "Web"), (2, "Box Office East"), (3, None)]
+
+
+@pytest.mark.parametrize("step, call", [("overwrite_partitions", 1), ("_empty_partition", 1), ("_write_journal", 1), ("_write_journal", 2)])
+def test_a_batch_stopped_between_writes_is_finished_by_its_replay(spark, monkeypatch, step, call):
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    merge = lambda rows, number: merge_batch(
+        spark, spark.createDataFrame(rows, FEEDS["tickets"]), number, f"{base}/fact", f"{base}/quarantine", f"{base}/scratch"
+    )
+    merge([_row(1, "2025-01-03 09:00:00", "50.00"), _row(2, "2025-01-03 09:00:00", "7.00", sale="2025-02-03 10:00:00")], 0)
+    moved = [_row(1, "2025-01-05 09:00:00", "40.00", sale="2025-02-01 10:00:00")]
+    real, calls = getattr(sinks, step), []
+
+    def stopped(*args, **kwargs):
+        calls.append(step)
+        if len(calls) == call:
+            raise KeyboardInterrupt
+        return real(*args, **kwargs)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(sinks, step, stopped)
+        with pytest.raises(KeyboardInterrupt):
+            merge(moved, 1)
+    merge(moved, 1)
+    got = sorted((r.ticket_id, r.price_paid, r.sale_date.month) for r in current_fact(spark, f"{base}/fact").collect())
+    assert got == [(1, Decimal("40.00"), 2), (2, Decimal("7.00"), 2)]

@@ -19,8 +19,8 @@ from turnstile.operators.facts import distinct_rows, latest_versions, ticket_fac
 from turnstile.operators.ids import assign_ids
 from turnstile.plans.common import tables
 from turnstile.sources.sinks import (
-    overwrite_partitions,
-    remove_own_folder,
+    in_partitions,
+    replace_partitions,
     run_dir,
     write_table,
     write_ticket_fact,
@@ -191,23 +191,20 @@ def load_ticket_batch(spark: SparkSession, fact_path: str, staged: DataFrame, no
     """Upsert a staged ticket batch into the month-partitioned ticket fact at ``fact_path``.
 
     Only the sale months the batch touches are rewritten: the months of
-    its tickets and the old months of the tickets it replaces.  The new
-    content of those months is first written to ``scratch`` (a folder of
-    this run), because a table cannot be overwritten by a plan still
-    reading it; a month left without rows is replaced by an empty one.
+    its tickets and the old months of the tickets it replaces; a month left
+    without rows is replaced by an empty one.  A load that was stopped
+    anywhere is finished by loading the batch again with the same
+    ``scratch``, a path of this batch's own.
     """
-    target = spark.read.parquet(fact_path)
-    cols = [c for c in target.columns if c != "sale_month"]
-    months = loads.touched_months(target.select(*cols), staged)
-    month_list = [r[0] for r in months.collect()]
-    touched = target.filter(F.col("sale_month").isin(month_list)).select(*cols)
-    new = loads.load_fact_ticket_sales(touched, staged, now).withColumn("sale_month", month_key("sale_date"))
-    new.write.mode("overwrite").parquet(scratch)
-    staged_new = spark.read.parquet(scratch)
-    present = {r[0] for r in staged_new.select("sale_month").distinct().collect()}
-    emptied = sorted(set(month_list) - present)
-    overwrite_partitions(staged_new, fact_path, "sale_month", emptied, sort_by=("game_id", "sale_date"))
-    remove_own_folder(spark, scratch)
+
+    def new_months() -> tuple[DataFrame, list[str | None]]:
+        target = spark.read.parquet(fact_path)
+        cols = [c for c in target.columns if c != "sale_month"]
+        months = [r[0] for r in loads.touched_months(target.select(*cols), staged).collect()]
+        touched = target.filter(in_partitions("sale_month", months)).select(*cols)
+        return loads.load_fact_ticket_sales(touched, staged, now).withColumn("sale_month", month_key("sale_date")), months
+
+    replace_partitions(spark, new_months, fact_path, "sale_month", scratch, ("game_id", "sale_date"))
     return spark.read.parquet(fact_path)
 
 

@@ -8,8 +8,9 @@ never overwrites a path its own plan is still reading.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from turnstile.functions.columns import month_key
@@ -90,13 +91,63 @@ def overwrite_partitions(
         .parquet(path)
     )
     for value in emptied or []:
-        empty = df.limit(0).drop(partition_col)
-        empty.write.mode("overwrite").parquet(f"{path}/{partition_col}={value}")
+        _empty_partition(df, path, partition_col, value)
 
 
-def append_rows(df: DataFrame, path: str) -> None:
-    """Append rows to a table in one write."""
-    df.write.mode("append").parquet(path)
+def _empty_partition(like: DataFrame, path: str, partition_col: str, value: str | None) -> None:
+    folder = "__HIVE_DEFAULT_PARTITION__" if value is None else value
+    like.limit(0).drop(partition_col).write.mode("overwrite").parquet(f"{path}/{partition_col}={folder}")
+
+
+def in_partitions(column: str, values: list[str | None]) -> Column:
+    """Whether a partition column has one of these values; NULL is a value like any other."""
+    named = F.coalesce(F.col(column).isin([v for v in values if v is not None]), F.lit(False))
+    return named | F.col(column).isNull() if None in values else named
+
+
+def replace_partitions(
+    spark: SparkSession,
+    prepare: Callable[[], tuple[DataFrame, list[str | None]]],
+    path: str,
+    partition_col: str,
+    journal: str,
+    sort_by: tuple[str, ...] = (),
+) -> None:
+    """Replace partitions of a table so that the call can be stopped anywhere and repeated.
+
+    ``prepare`` gives the new rows, which may come from the table itself, and
+    every partition they replace.  The rows are first written beside
+    ``journal``, which then names that copy.  A repeated call with the same
+    ``journal`` finds the copy and publishes it again, instead of preparing
+    rows from a table of which half is already replaced.  Once all is
+    published the journal says so, and a later call prepares new rows.  Copy
+    and journal are deleted by the call that made them; those of an earlier,
+    stopped call stay.
+    """
+    entry = spark.read.schema(JOURNAL).parquet(journal).first() if path_exists(spark, journal) else None
+    own = None
+    if entry is None or entry["published"]:
+        rows, values = prepare()
+        copy = own = f"{journal}-copy-{uuid.uuid4().hex[:12]}"
+        rows.write.parquet(copy)
+        _write_journal(spark, journal, copy, values, False)
+    else:
+        copy, values = entry["copy"], entry["partitions"]
+    staged = spark.read.parquet(copy)
+    present = {r[0] for r in staged.select(partition_col).distinct().collect()}
+    overwrite_partitions(staged, path, partition_col, [v for v in values if v not in present], sort_by)
+    _write_journal(spark, journal, copy, values, True)
+    if own:
+        remove_own_folder(spark, own)
+        remove_own_folder(spark, journal)
+
+
+JOURNAL = "copy string, partitions array<string>, published boolean"
+
+
+def _write_journal(spark: SparkSession, journal: str, copy: str, values: list[str | None], published: bool) -> None:
+    entry = spark.createDataFrame([(copy, values, published)], JOURNAL)
+    entry.coalesce(1).write.mode("overwrite").parquet(journal)
 
 
 def write_table(df: DataFrame, path: str) -> None:
@@ -104,11 +155,6 @@ def write_table(df: DataFrame, path: str) -> None:
     df.write.mode("errorifexists").parquet(path)
 
 
-def stamp(df: DataFrame, column: str, when: str) -> DataFrame:
-    """Add a fixed TIMESTAMP (without zone) column."""
-    return df.withColumn(column, F.lit(when).cast("timestamp_ntz"))
-
-
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Delete a scratch folder this run created itself (never a caller's table)."""
     jvm = spark.sparkContext._jvm

@@ -13,7 +13,9 @@ micro-batch is merged into the fact with ``foreachBatch``:
 * per ticket, the latest extracted version of the batch is kept;
 * a stored ticket is replaced only by a version extracted at the same time
   or later, so a replayed or late old file never rolls a ticket back;
-* only the sale months the batch touches are rewritten.
+* only the sale months the batch touches are rewritten, from a complete copy
+  of their new rows, so a batch stopped half-way is published whole when it is
+  replayed.
 
 Replaying a batch therefore leaves the same table, which makes the sink
 idempotent.
@@ -28,7 +30,7 @@ from pyspark.sql.streaming import StreamingQuery
 from turnstile.functions.columns import month_key, revenue
 from turnstile.operators.facts import distinct_rows, latest_versions
 from turnstile.sources.schemas import FEEDS, TICKET_VALUE_COLUMNS
-from turnstile.sources.sinks import overwrite_partitions, path_exists, remove_own_folder
+from turnstile.sources.sinks import in_partitions, path_exists, remove_own_folder, replace_partitions
 
 FACT_COLUMNS = ["ticket_id", *TICKET_VALUE_COLUMNS, "revenue", "extracted_at"]
 
@@ -46,26 +48,27 @@ def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, fact_path:
         "overwrite"
     ).parquet(f"{quarantine_path}/batch={batch_id}")
     latest = _fact_rows(latest_versions(rows, ["ticket_id", *TICKET_VALUE_COLUMNS, "extracted_at"]))
-    if not path_exists(spark, fact_path):
-        overwrite_partitions(latest, fact_path, "sale_month", sort_by=("game_id", "sale_date"))
-        return
-    stored = spark.read.parquet(fact_path)
+
+    def merged_months() -> tuple[DataFrame, list[str | None]]:
+        exists = path_exists(spark, fact_path)
+        stored = spark.read.schema(latest.schema).parquet(fact_path) if exists else spark.createDataFrame([], latest.schema)
+        return _merged(stored, latest)
+
+    replace_partitions(spark, merged_months, fact_path, "sale_month", f"{scratch_root}/batch={batch_id}", ("game_id", "sale_date"))
+
+
+def _merged(stored: DataFrame, latest: DataFrame) -> tuple[DataFrame, list[str | None]]:
+    """The new rows of every sale month that these ticket versions touch, and those months."""
     moved = stored.join(latest.select("ticket_id"), "ticket_id", "left_semi").select("sale_month")
     months = [r[0] for r in latest.select("sale_month").unionByName(moved).distinct().collect()]
-    touched = stored.filter(F.col("sale_month").isin(months))
+    touched = stored.filter(in_partitions("sale_month", months))
     old = touched.select(*[F.col(c).alias(f"_o_{c}") for c in touched.columns])
     j = old.join(latest, old["_o_ticket_id"] == latest["ticket_id"], "full")
     take_new = F.col("ticket_id").isNotNull() & (
         F.col("_o_ticket_id").isNull() | (F.col("extracted_at") >= F.col("_o_extracted_at"))
     )
     cols = [*FACT_COLUMNS, "sale_month"]
-    merged = j.select(*[F.when(take_new, F.col(c)).otherwise(F.col(f"_o_{c}")).alias(c) for c in cols])
-    scratch = f"{scratch_root}/batch={batch_id}"
-    merged.write.mode("overwrite").parquet(scratch)
-    staged = spark.read.parquet(scratch)
-    present = {r[0] for r in staged.select("sale_month").distinct().collect()}
-    overwrite_partitions(staged, fact_path, "sale_month", sorted(set(months) - present), sort_by=("game_id", "sale_date"))
-    remove_own_folder(spark, scratch)
+    return j.select(*[F.when(take_new, F.col(c)).otherwise(F.col(f"_o_{c}")).alias(c) for c in cols]), months
 
 
 def ingest_ticket_files(
