@@ -139,6 +139,13 @@ def test_renewals_plain_equality_reinserts_null_keys(spark):
     assert safe.count() == 3
 
 
+def test_copies_of_one_row_get_their_ids_in_several_tasks(spark):
+    same = spark.range(100_005).select(F.lit("a").alias("v")).union(spark.createDataFrame([("b",)], "v string"))
+    ids = assign_ids(same, "id", 7).withColumn("task", F.spark_partition_id())
+    got = ids.agg(F.count("*"), F.countDistinct("id"), F.min("id"), F.max("id"), F.countDistinct("task")).first()
+    assert tuple(got)[:4] == (100_006, 100_006, 8, 100_013) and got[4] > 1
+
+
 def test_assign_ids_unique_consecutive_and_independent_of_partitioning(spark):
     df = spark.range(1000).select((F.col("id") % 37).alias("a"), (F.col("id") % 11).alias("b"))
     one = assign_ids(df.coalesce(1), "rid", 1000).collect()

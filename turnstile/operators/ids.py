@@ -9,7 +9,8 @@ one task.  Instead:
    bucket's total count becomes an offset through a window over the
    bucket totals only;
 3. inside a bucket, a running sum of copies gives each distinct row the
-   first id of its block, and the block is expanded to one id per copy.
+   first id of its block; long blocks are cut, dealt out to all tasks and
+   only then expanded to one id per copy.
 
 Ids are unique and consecutive, and they depend only on the row values,
 never on how the input happened to be partitioned, so a task recomputed
@@ -23,6 +24,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# Copies of one row that a task expands at a time.
+COPIES_AT_ONCE = 10_000
+
 
 def assign_ids(df: DataFrame, id_col: str, start_after: int | Column, order_by: Sequence[str] | None = None, buckets: int | None = None) -> DataFrame:
     """Give every row a unique id above ``start_after`` (an int or a scalar column).
@@ -51,5 +55,7 @@ def assign_ids(df: DataFrame, id_col: str, start_after: int | Column, order_by:
         F.broadcast(offsets), "_bucket"
     )
     first = start + F.col("_offset") + F.col("_before") + F.lit(1)
-    out = blocks.select(*cols, first.alias("_first"), F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("_copies") - 1)).alias("_k"))
-    return out.select((F.col("_first") + F.col("_k")).cast("bigint").alias(id_col), *cols)
+    last = first + F.col("_copies") - 1
+    cut = blocks.select(*cols, last.cast("bigint").alias("_last"), F.explode(F.sequence(first.cast("bigint"), last.cast("bigint"), F.lit(COPIES_AT_ONCE).cast("bigint"))).alias("_from"))
+    ids = F.sequence("_from", F.least(F.col("_from") + COPIES_AT_ONCE - 1, "_last"))
+    return cut.repartition(n, "_from").select(F.explode(ids).alias(id_col), *cols)
