@@ -19,6 +19,7 @@ they have no link; no other pair of a bucket is left out.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -38,8 +39,11 @@ BANDS = 50
 BAND_BINS = 6
 BINS = BANDS * BAND_BINS
 
-#: Of 128 sketch bits, linked sets differ in 13 on average; more than this many has a probability below 1 in 10 million.
-MOST_DIFFERENT_BITS = 33
+#: Four bits of each of the first 256 bins go along with a document, to pass over pairs without comparing their sets.
+#: Linked sets differ in 48 of these bins or fewer on average; more than this many has a probability below 1 in 10 million.
+TRAIT_BINS = 256
+TRAIT_BITS = 4
+MOST_DIFFERENT_BINS = 83
 
 #: Up to this many document ids (8 MB) are broadcast to pick texts; beyond it the texts are joined by shuffle.
 BROADCAST_IDS = 1_000_000
@@ -97,6 +101,12 @@ def sketch(elements: np.ndarray) -> np.ndarray:
     return _mixed(bins)
 
 
+def _traits(bins: np.ndarray) -> np.ndarray:
+    """``TRAIT_BITS`` numbers for every 64 bins, each with one bit of every bin."""
+    bits = (bins[:TRAIT_BINS].reshape(-1, 1, 64) >> np.arange(TRAIT_BITS, dtype=np.uint64)[None, :, None]) & np.uint64(1)
+    return np.packbits(bits.astype(np.uint8), axis=2).reshape(-1).view(np.int64)
+
+
 def _bands(bins: np.ndarray) -> np.ndarray:
     rows = (bins.reshape(BANDS, BAND_BINS) * _ODD).sum(1, dtype=np.uint64)
     return _mixed(rows + np.arange(BANDS, dtype=np.uint64)).view(np.int64)
@@ -106,8 +116,7 @@ _SKETCH = T.StructType([
     T.StructField("n_shingles", T.LongType()),
     T.StructField("set_id", T.BinaryType()),
     T.StructField("bands", T.ArrayType(T.LongType())),
-    T.StructField("bits_a", T.LongType()),
-    T.StructField("bits_b", T.LongType()),
+    T.StructField("traits", T.ArrayType(T.LongType())),
 ])
 
 
@@ -119,11 +128,10 @@ def _sketches_of(of_words: int) -> Callable[[str], Column]:
             for text in batch:
                 own = shingles(text, of_words)
                 if not len(own):
-                    rows.append((0, None, None, 0, 0))
+                    rows.append((0, None, None, None))
                     continue
                 bins = sketch(own)
-                bits = np.packbits((bins[:128] & np.uint64(1)).astype(np.uint8)).view(np.int64)
-                rows.append((len(own), xxhash.xxh3_128_digest(own.tobytes()), _bands(bins), bits[0], bits[1]))
+                rows.append((len(own), xxhash.xxh3_128_digest(own.tobytes()), _bands(bins), _traits(bins)))
             yield pd.DataFrame(rows, columns=_SKETCH.names)
 
     return sketched
@@ -149,12 +157,14 @@ def _stored(df: DataFrame, name: str) -> DataFrame:
 
 
 def _alike(a: str, b: str) -> Column:
-    """Whether sizes and sketch bits leave room for a link."""
-    different = F.bit_count(F.col(f"{a}.bits_a").bitwiseXOR(F.col(f"{b}.bits_a"))) + F.bit_count(
-        F.col(f"{a}.bits_b").bitwiseXOR(F.col(f"{b}.bits_b"))
+    """Whether sizes and sketches leave room for a link."""
+    apart = [F.col(f"{a}.traits")[k].bitwiseXOR(F.col(f"{b}.traits")[k]) for k in range(TRAIT_BINS // 64 * TRAIT_BITS)]
+    # A bin differs if any of its bits does.
+    different = sum(
+        F.bit_count(reduce(Column.bitwiseOR, apart[k : k + TRAIT_BITS])) for k in range(0, len(apart), TRAIT_BITS)
     )
     n, m = F.col(f"{a}.n_shingles"), F.col(f"{b}.n_shingles")
-    return (different <= MOST_DIFFERENT_BITS) & (100 * n >= LINKED_PERCENT * m) & (100 * m >= LINKED_PERCENT * n)
+    return (100 * n >= LINKED_PERCENT * m) & (100 * m >= LINKED_PERCENT * n) & (different <= MOST_DIFFERENT_BINS)
 
 
 def _sets_of(ids: DataFrame, docs: DataFrame, of_words: int) -> DataFrame:
@@ -243,7 +253,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> Data
     members = _stored(
         in_buckets.join(shared, "bucket").select("bucket", "doc_id", (-F.col("centre.id")).alias("centre")), "buckets"
     )
-    traits = representatives.select("doc_id", "n_shingles", "bits_a", "bits_b")
+    traits = representatives.select("doc_id", "n_shingles", "traits")
 
     stars = members.filter("doc_id <> centre").select(F.col("doc_id").alias("a"), F.col("centre").alias("b")).distinct()
     stars = _stored(
