@@ -24,7 +24,7 @@ from functools import reduce
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -278,7 +278,10 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> Data
         .join(with_centre, ["doc_id", "centre"], "left")
         .withColumn("common", F.when(F.col("doc_id") == F.col("centre"), F.col("n_shingles")).otherwise(F.col("common")))
     )
-    apart = _stored(apart.filter(100 * F.col("shared") >= LINKED_PERCENT * F.col("n_shingles")), "apart")
+    apart = apart.filter(100 * F.col("shared") >= LINKED_PERCENT * F.col("n_shingles"))
+    # At most BANDS rows a document: two that meet in several buckets are taken in the first of them only.
+    before = Window.partitionBy("doc_id").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    apart = _stored(apart.withColumn("earlier", F.collect_list("bucket").over(before)), "apart")
     x, y = apart.alias("x"), apart.alias("y")
     # Two documents can have in common what both have of the bucket's centre, and what others have of the rest.
     beside = lambda side: F.col(f"{side}.shared") - F.col(f"{side}.common")
@@ -291,8 +294,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> Data
     rest = x.join(
         y,
         (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.doc_id") < F.col("y.doc_id"))
-        & (F.col("x.component_id") != F.col("y.component_id")) & enough & _alike("x", "y"),
-    ).select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct()
+        & (F.col("x.component_id") != F.col("y.component_id")) & enough & _alike("x", "y")
+        & ~F.arrays_overlap("x.earlier", "y.earlier"),
+    ).select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b"))
     tried = stars.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     rest = _stored(rest.join(tried, ["a", "b"], "left_anti"), "rest")
     joined = components(links.union(_compared(rest, docs, shingle_words).filter("linked").select("a", "b")))
