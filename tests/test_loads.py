@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 
 from turnstile.operators.loads import stage_tickets
 from turnstile.plans.governance import refresh_partitioned_copy
-from turnstile.plans.loading import load_ticket_batch
+from turnstile.plans.loading import load_ticket_batch, star_load, star_table
 from turnstile.sources.schemas import FEEDS
+from turnstile.sources.sinks import run_dir
+from turnstile.sources.tables import Tables
 
 
 def _feed_row(tid, sale, price="10.00", customer=1):
@@ -79,3 +81,20 @@ def test_refresh_rewrites_changed_days_and_empties_expired_ones(spark):
     # Day 2025-12-20 changed and 2026-01-03 is new: reloaded.  2024-06-01 is
     # outside the 60-day window: its edit is not picked up.  2020-05-01 expired.
     assert got == {2: Decimal("2.50"), 3: Decimal("3.00"), 4: Decimal("4.00"), 5: Decimal("5.00")}
+
+
+def test_star_loads_again_into_the_same_warehouse(spark, sf001):
+    base = run_dir(spark, "test_star_load")
+    t = Tables(spark, sf001)
+    first = {r.target: r for r in star_load(spark, t, base, "2026-01-15 09:30:00").collect()}
+    before = star_table(spark, base, "fact_attendance").select("game_id", "attendance_id").collect()
+    second = {r.target: r for r in star_load(spark, t, base, "2026-01-16 09:30:00").collect()}
+    assert second == first
+    assert sorted(star_table(spark, base, "fact_attendance").select("game_id", "attendance_id").collect()) == sorted(before)
+    tickets = star_table(spark, base, "fact_ticket_sales")
+    assert tickets.select("ticket_id").distinct().count() == tickets.count() == first["fact_ticket_sales"].row_count
+    assert [str(r[0]) for r in tickets.select("modified_at").distinct().collect()] == ["2026-01-16 09:30:00"]
+    # Renewals that were there already keep the time of their first load.
+    assert [str(r[0]) for r in star_table(spark, base, "fact_renewals").select("modified_at").distinct().collect()] == ["2026-01-15 09:30:00"]
+    log = spark.read.parquet(f"{base}/load_audit")
+    assert log.count() == 20 and log.filter("ended_at <= started_at").count() == 0

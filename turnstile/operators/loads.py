@@ -133,13 +133,15 @@ def touched_months(target: DataFrame, staged: DataFrame) -> DataFrame:
     return new.unionByName(old).distinct()
 
 
-def load_fact_renewals(target: DataFrame, staged: DataFrame, null_safe: bool = False) -> DataFrame:
+def load_fact_renewals(target: DataFrame, staged: DataFrame, null_safe: bool = False, now: str | None = None) -> DataFrame:
     """Insert staged renewals whose customer, season and renewal date are not in the fact.
 
     Never updates.  Matching uses plain equality, so a row with a NULL
     season or date never matches and goes in again on every run, and all
     rows of one batch go in, repeats included.  ``null_safe`` compares
-    NULLs as equal instead, which makes replays of a batch harmless.
+    NULLs as equal instead, which makes replays of a batch harmless.  With
+    ``now``, the fact has a change time (``modified_at``): inserted rows are
+    stamped, the others keep theirs.
     """
     keys = ["customer_id", "season", "renewal_date"]
     cols = [f.name for f in FEEDS["renewals"].fields]
@@ -151,6 +153,9 @@ def load_fact_renewals(target: DataFrame, staged: DataFrame, null_safe: bool = F
     new = staged.select(*cols).join(t, cond, "left_anti")
     max_id = target.agg(F.coalesce(F.max("renewal_id"), F.lit(0))).scalar()
     new = assign_ids(new, "renewal_id", max_id)
+    if now is not None:
+        new = new.withColumn("modified_at", F.lit(now).cast("timestamp_ntz"))
+        cols.append("modified_at")
     return target.select("renewal_id", *cols).unionByName(new.select("renewal_id", *cols))
 
 

@@ -7,6 +7,7 @@ storage holds.
 
 from __future__ import annotations
 
+import uuid
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,8 @@ from turnstile.operators.ids import assign_ids
 from turnstile.plans.common import tables
 from turnstile.sources.sinks import (
     in_partitions,
+    path_exists,
+    remove_own_folder,
     replace_partitions,
     run_dir,
     write_table,
@@ -208,8 +211,24 @@ def load_ticket_batch(spark: SparkSession, fact_path: str, staged: DataFrame, no
     return spark.read.parquet(fact_path)
 
 
+LOAD_LOG = (
+    "pipeline string, status string, rows_loaded bigint, rows_rejected bigint, "
+    "started_at timestamp_ntz, ended_at timestamp_ntz, location string"
+)
+
+
+def star_table(spark: SparkSession, warehouse: str, table: str) -> DataFrame | None:
+    """A table of the star as the last finished load left it; None before the first load."""
+    log = f"{warehouse}/load_audit"
+    if not path_exists(spark, log):
+        return None
+    newest = spark.read.schema(LOAD_LOG).parquet(log).filter(F.col("pipeline") == table)
+    location = newest.agg(F.max_by("location", "ended_at")).first()[0]
+    return spark.read.parquet(location) if location else None
+
+
 def star_load(spark: SparkSession, t, warehouse: str, now: str) -> DataFrame:
-    """Load all ten feeds into an empty warehouse, in order: six dimensions,
+    """Load all ten feeds into the star at ``warehouse``, in order: six dimensions,
     the access map, then the ticket, renewal and attendance facts.
 
     Each feed is checked against its declared schema, exact repeats are
@@ -217,19 +236,33 @@ def star_load(spark: SparkSession, t, warehouse: str, now: str) -> DataFrame:
     are quarantined with a reason, and two different rows for one key stop
     the load.  Tickets arrive as one batch per extract; replaying them in
     extract order leaves each ticket's latest accepted version, which is
-    computed here in one pass.  Fact rows are stamped with the run time and
-    every target gets one audit row.  Returns row and reject counts per
-    target.
+    computed here in one pass.
+
+    The first load fills an empty warehouse.  Later ones upsert dimensions,
+    tickets and attendance, replace the access map and insert renewals that
+    are not there yet.  Of the ticket fact, stored by sale month, only the
+    months that the feed touches are rewritten; every other table is written
+    anew beside its old version, and ``star_table`` reads the one that the
+    load log names.  The log is written last, so a stopped load leaves these
+    tables as they were; repeat it with the same ``now`` to finish the
+    ticket fact too.  Loaded fact rows are stamped ``now``.  Returns rows
+    after the load and rejects, per target.
     """
-    started = F.current_timestamp()
-    summary = []
-
-    def finish(table: str, new: DataFrame, rejected: DataFrame) -> None:
-        write_table(rejected, f"{warehouse}/quarantine/{table}")
-        write_table(new, f"{warehouse}/{table}")
-        rejected_rows = spark.read.parquet(f"{warehouse}/quarantine/{table}").agg(F.count(F.lit(1))).scalar()
-        stored = spark.read.parquet(f"{warehouse}/{table}").agg(F.count(F.lit(1)).alias("row_count"))
-        summary.append(stored.select(F.lit(table).alias("target"), "row_count", rejected_rows.alias("rejected")))
+    base = f"{warehouse}/loads/{uuid.uuid4().hex[:12]}"
+    stamp = F.lit(now).cast("timestamp_ntz")
+    done = []
+
+    def finish(table: str, new: DataFrame | None, rejected: DataFrame, started: datetime, location: str | None = None) -> None:
+        write_table(rejected, f"{base}/quarantine/{table}")
+        if new is not None:
+            location = f"{base}/{table}"
+            write_table(new, location)
+        n_rejected = spark.read.parquet(f"{base}/quarantine/{table}").count()
+        done.append((table, "Succeeded", spark.read.parquet(location).count(), n_rejected, started, datetime.now(), location))
+
+    def stored(table: str, like: DataFrame) -> DataFrame:
+        found = star_table(spark, warehouse, table)
+        return empty_like(spark, like) if found is None else found
 
     dims = [
         ("games", "dim_game"),
@@ -240,16 +273,19 @@ def star_load(spark: SparkSession, t, warehouse: str, now: str) -> DataFrame:
         ("territories", "dim_territory"),
     ]
     for feed, table in dims:
+        started = datetime.now()
         staged = distinct_rows(check_schema(t[feed], feed))
         split = split_rejects(staged, feed)
-        empty = empty_like(spark, staged)
-        new = loads.load_dim_game(empty, split.accepted) if feed == "games" else loads.load_dimension(empty, split.accepted, feed)
-        finish(table, new, split.rejected)
+        target = stored(table, staged)
+        new = loads.load_dim_game(target, split.accepted) if feed == "games" else loads.load_dimension(target, split.accepted, feed)
+        finish(table, new, split.rejected, started)
 
+    started = datetime.now()
     grants = distinct_rows(check_schema(t.security_user_map, "security_user_map"))
     new, rejected = loads.load_security_map(grants)
-    finish("security_user_map", new, rejected)
+    finish("security_user_map", new, rejected, started)
 
+    started = datetime.now()
     feed = distinct_rows(check_schema(t.tickets, "tickets"))
     split = split_rejects(feed, "tickets")
     # Replays collapsed map-side above; one shuffle on ticket_id then serves
@@ -257,35 +293,29 @@ def star_load(spark: SparkSession, t, warehouse: str, now: str) -> DataFrame:
     by_ticket = split.accepted.repartition("ticket_id")
     per_extract = loads.unique_on(by_ticket, ["ticket_id", "extracted_at"], "ticket extract", drop_repeats=False)
     latest = latest_versions(per_extract)
-    new = loads.stage_tickets(latest, now)
-    finish("fact_ticket_sales", new, split.rejected)
+    fact_path = f"{warehouse}/fact_ticket_sales"
+    if star_table(spark, warehouse, "fact_ticket_sales") is None:
+        write_ticket_fact(loads.stage_tickets(latest, now), fact_path)
+    else:
+        write_table(latest, f"{base}/staged_tickets")
+        batch = "".join(c for c in now if c.isdigit())
+        load_ticket_batch(spark, fact_path, spark.read.parquet(f"{base}/staged_tickets"), now, f"{warehouse}/ticket_batches/{batch}")
+        remove_own_folder(spark, f"{base}/staged_tickets")
+    finish("fact_ticket_sales", None, split.rejected, started, fact_path)
 
+    started = datetime.now()
     split = split_rejects(check_schema(t.renewals, "renewals"), "renewals")
-    new = assign_ids(split.accepted, "renewal_id", 0).withColumn("modified_at", F.lit(now).cast("timestamp_ntz"))
-    finish("fact_renewals", new, split.rejected)
+    target = stored("fact_renewals", split.accepted.select(F.lit(0).cast("bigint").alias("renewal_id"), "*", stamp.alias("modified_at")))
+    finish("fact_renewals", loads.load_fact_renewals(target, split.accepted, null_safe=True, now=now), split.rejected, started)
 
+    started = datetime.now()
     split = split_rejects(distinct_rows(check_schema(t.attendance, "attendance")), "attendance")
-    src = loads.unique_on(split.accepted, ["game_id"], "fact_attendance")
-    new = assign_ids(src, "attendance_id", 0, order_by=["game_id"]).withColumn(
-        "modified_at", F.lit(now).cast("timestamp_ntz")
-    )
-    finish("fact_attendance", new, split.rejected)
-
-    result = summary[0]
-    for s in summary[1:]:
-        result = result.unionByName(s)
-    audit = result.select(
-        F.col("target").alias("pipeline"),
-        F.lit("Succeeded").alias("status"),
-        F.col("row_count").alias("rows_loaded"),
-        F.col("rejected").alias("rows_rejected"),
-        started.cast("timestamp_ntz").alias("started_at"),
-        F.current_timestamp().cast("timestamp_ntz").alias("ended_at"),
-    )
-    audit.write.mode("append").parquet(f"{warehouse}/load_audit")
-    return spark.read.parquet(f"{warehouse}/load_audit").select(
-        F.col("pipeline").alias("target"), F.col("rows_loaded").alias("row_count"), F.col("rows_rejected").alias("rejected")
-    )
+    target = stored("fact_attendance", split.accepted.select(F.lit(0).cast("bigint").alias("attendance_id"), "*", stamp.alias("modified_at")))
+    finish("fact_attendance", loads.load_fact_attendance(target, split.accepted, now), split.rejected, started)
+
+    log = spark.createDataFrame(done, LOAD_LOG)
+    log.coalesce(1).write.mode("append").parquet(f"{warehouse}/load_audit")
+    return log.select(F.col("pipeline").alias("target"), F.col("rows_loaded").alias("row_count"), F.col("rows_rejected").alias("rejected"))
 
 
 def star_load_daily(spark: SparkSession, tables_dir: str, now: str = RUN_AT) -> DataFrame:
