@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from turnstile.operators import quality, refresh, security
+from turnstile.operators.facts import reuse
 from turnstile.plans.common import TICKET_FACT_CTE, fact, tables
 from turnstile.sources.schemas import KEYS, MAX_LENGTH, REQUIRED
 from turnstile.sources.sinks import overwrite_partitions, run_dir, write_table
@@ -141,14 +142,16 @@ def refresh_partitioned_copy(spark: SparkSession, stored_path: str, source: Data
     empty partitions.  ``source`` must carry the stored columns.  The
     changed days and the expired days are lists bounded by the calendar
     (at most the window's 60 days, and the days stored), so they may be
-    gathered on the driver.
+    gathered on the driver.  ``source`` is computed once: its rows of the
+    refresh window are written as a table that every step reads.
     """
     stored = spark.read.parquet(stored_path)
     keep_from, reload_from = refresh.refresh_window(as_of)
     in_window = (F.col(period) >= F.lit(reload_from)) & (F.col(period) <= F.lit(as_of))
-    changed = refresh.changed_partitions(stored.filter(in_window), source.filter(in_window), period, modified)
+    recent = reuse(source.filter(in_window).select(*stored.columns))
+    changed = refresh.changed_partitions(stored.filter(in_window), recent, period, modified)
     changed_days = [r[0] for r in changed.select(period).collect()]
-    reload = source.filter(F.col(period).isin(changed_days)).select(*stored.columns)
+    reload = recent.filter(F.col(period).isin(changed_days))
     source_days = {r[0] for r in reload.select(period).distinct().collect()}
     expired = [r[0] for r in stored.select(period).distinct().filter(F.col(period) < F.lit(keep_from)).collect()]
     emptied = [d for d in changed_days if d not in source_days] + expired
