@@ -11,6 +11,9 @@ empty tables, and pass other columns through, whatever their names.
 
 from __future__ import annotations
 
+import re
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,11 +56,31 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
     return mixing.in_mixed_order(mixing.mix(docs))
 
 
+def in_given_order(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and ``text`` with ``position``, which ascends in the order of the rows.
+
+    Spark reads the files of a table by size, so for rows read from files the
+    order is that of the file names and of the rows in each file.
+    """
+    try:
+        rows = docs.select("doc_id", "text", F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
+    except AnalysisException:  # not read from files
+        return docs.select("doc_id", "text", F.monotonically_increasing_id().alias("position"))
+    # One row for each file; numbers in names count as numbers, since part-100000 comes after part-99999.
+    sizes = {r.file: r["count"] for r in rows.groupBy("file").count().collect()}
+    starts, start = [], 0
+    for file in sorted(sizes, key=lambda name: [int(x) if x.isdigit() else x for x in re.split(r"([0-9]+)", name)]):
+        starts.append((file, start))
+        start += sizes[file]
+    first = docs.sparkSession.createDataFrame(starts, "file string, start long")
+    return rows.join(F.broadcast(first), "file").select("doc_id", "text", (F.col("start") + F.col("row")).alias("position"))
+
+
 def encode_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Token ids of every document (little-endian unsigned 32-bit integers), in the order given."""
+    """Token ids of every document (little-endian unsigned 32-bit integers); ``position`` ascends in the order given."""
     encode = bpe.encoder(spark, rank_file())
-    return docs.select("doc_id", encode(F.col("text")).alias("ids")).withColumn(
-        "n_tokens", (F.octet_length("ids") / 4).cast("bigint")
+    return in_given_order(docs).select("doc_id", encode(F.col("text")).alias("ids"), "position").select(
+        "doc_id", "ids", (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"), "position"
     )
 
 
@@ -71,7 +94,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Apply all stages to the documents of ``tables_dir`` and return the encoded corpus."""
+    """Apply all stages to the documents of ``tables_dir`` and return the encoded corpus; sorted by ``position`` it is mixed."""
     docs = read_table(spark, tables_dir, "documents")
     folder = run_dir(spark, "corpus")
     for number, (_, stage) in enumerate(STAGES, 1):

@@ -213,3 +213,15 @@ def test_stages_take_odd_rows_and_empty_tables(spark, docs, sf001):
     kept = corpus_pipeline.drop_near_duplicates(spark, odd, sf001).select("doc_id").collect()
     assert len({r.doc_id for r in kept}) == len(kept)
     assert os.environ["TOKENIZER_DIR"] and corpus_pipeline.encode_texts(spark, odd, sf001).count() == odd.count()
+
+
+def test_encoded_documents_keep_their_place_across_files(spark, tmp_path):
+    # Later files are larger, so they are read first.
+    rows = spark.range(600).select(F.col("id").alias("doc_id"), F.repeat(F.lit("word "), F.col("id").cast("int")).alias("text"))
+    rows.repartitionByRange(6, "doc_id").sortWithinPartitions("doc_id").write.parquet(f"{tmp_path}/mixed")
+    read = spark.read.parquet(f"{tmp_path}/mixed")
+    assert [r.doc_id for r in read.select("doc_id").collect()] != list(range(600))
+    corpus_pipeline.encode_texts(spark, read, "").write.parquet(f"{tmp_path}/encoded")
+    encoded = spark.read.parquet(f"{tmp_path}/encoded").select("doc_id", "position").collect()
+    assert len(encoded) == 600 and all(r.position == r.doc_id for r in encoded)
+    assert corpus_pipeline.encode_texts(spark, rows, "").filter("position is null").count() == 0
