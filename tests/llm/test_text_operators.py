@@ -8,6 +8,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -134,6 +135,32 @@ def test_toxicity_finds_insults_in_documents_not_fitted_on(spark):
     assert nothing.score(None) == nothing.score("idiot") == 0.5
 
 
+def test_toxicity_learns_from_few_labels(spark):
+    # Invented sentences; the insults stand for any term that goes with the label.
+    rnd = random.Random(4)
+    rows = []
+    for i in range(160):
+        words = [f"term{rnd.randrange(300)}" for _ in range(40)]
+        if i % 8 == 0:
+            words[5:7] = rnd.sample(("moron", "idiot", "scum", "clown", "pathetic"), 2)
+        rows.append((i, " ".join(words), int(i % 8 == 0)))
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    machine = toxicity.fit_toxicity(table, table.filter("doc_id < 80").select("doc_id", "toxic"))
+    scores = {i: machine.score(text) for i, text, _ in rows[80:]}
+    assert min(scores[i] for i in scores if i % 8 == 0) > max(scores[i] for i in scores if i % 8)
+
+
+def test_toxicity_of_words_that_are_toxic_only_together():
+    # Of two words, one alone is as harmless as it is toxic to have both or none: neither tells anything by itself.
+    n = 400
+    has = [[w for w in (0, 1) if i >> w & 1] + [2 + i % 7, 9 + i % 11] for i in range(n)]
+    toxic = np.array([float(i % 4 in (0, 3)) for i in range(n)])
+    doc, term = np.array([(i, t) for i, own in enumerate(has) for t in own]).T
+    machine = toxicity.FactorizationMachine({}, *toxicity.fit_factors(term, doc, toxic, 20))
+    total = [machine.bias + machine.weights[own].sum() + 0.5 * ((machine.factors[own].sum(0) ** 2) - (machine.factors[own] ** 2).sum(0)).sum() for own in has]
+    assert np.mean((np.array(total) > 0) == toxic) > 0.95
+
+
 def test_vector_search_matches_all_products(spark):
     rnd = random.Random(3)
     rows = [(i, [rnd.gauss(0, 0.3) for _ in range(20)]) for i in range(300)] + [(300, None), (301, [None] * 20), (302, [float("nan")] * 20)]

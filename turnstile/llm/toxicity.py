@@ -4,10 +4,10 @@ Beside a weight for every term, the machine learns a short vector for it; the
 dot product of two terms' vectors adds to the score when both occur, so an
 insult next to a word for a group can weigh more than the two apart.
 
-The machine is fitted on a bounded sample of labelled documents.  Term counts
-are taken by Spark; only the terms that tell the classes apart, and which of
-them each sampled document has, reach the driver.  Scoring reads every text
-whole, in parallel.
+The machine is fitted on a bounded sample of labelled documents, of which only
+the hashed terms reach the driver.  Every term that is not a rarity gets a
+weight and a vector; the less a term's documents differ from what chance gives,
+the harder both are held near zero.  Scoring reads every text whole, in parallel.
 """
 
 from __future__ import annotations
@@ -29,11 +29,14 @@ BUCKETS = 1 << 22
 #: At most about this many labelled documents are fitted on.
 SAMPLE_ROWS = 20_000
 
-#: At most this many terms get weights: those whose share of toxic documents is furthest from the average.
-TERMS = 2_000
+#: A term gets a weight and a vector if so many documents of the sample have it.
+LEAST_DOCS = 3
 
-#: A term gets weights if its toxic documents lie so many standard deviations from what chance gives.
-LEAST_DEVIATION = 6.0
+#: From so many standard deviations between a term's toxic documents and what chance gives, its weight is free to grow.
+CLEAR_DEVIATION = 4.0
+
+#: Documents in a step of the fit.
+BATCH_DOCS = 512
 
 #: Length of the vectors whose dot products weigh pairs of terms.
 FACTORS = 4
@@ -65,33 +68,59 @@ class FactorizationMachine:
         return float(1 / (1 + np.exp(-np.clip(total, -30, 30))))
 
 
-def fit_factors(rows: list[list[int]], toxic: np.ndarray, n_terms: int, steps: int = 300, rate: float = 0.05, decay: float = 1e-3):
-    """Bias, weights and factors minimising the logistic loss, by full-batch Adam steps with weight decay."""
-    lengths = np.array([len(r) for r in rows], np.int64)
-    doc = np.repeat(np.arange(len(rows)), lengths)
-    term = np.array([t for r in rows for t in r], np.int64)
+def freedom(term: np.ndarray, doc: np.ndarray, toxic: np.ndarray, n_terms: int) -> np.ndarray:
+    """How freely each term's weight and vector (two columns) may grow, up to 1, by how far it is from chance.
+
+    Vectors keep some freedom in any case: a term may tell nothing but beside another.
+    """
+    rate = toxic.mean()
+    docs, found = np.bincount(term, minlength=n_terms), np.bincount(term, toxic[doc], n_terms)
+    # One more in the variance keeps terms of a few documents from looking clear.
+    deviation = np.abs(found - docs * rate) / np.sqrt(docs * rate * (1 - rate) + 1)
+    free = (deviation / CLEAR_DEVIATION) ** 3
+    return np.stack([np.clip(free, 0.001, 1), np.clip(free, 0.1, 1)], 1)
+
+
+def fit_factors(term: np.ndarray, doc: np.ndarray, toxic: np.ndarray, n_terms: int, steps: int = 300, rate: float = 0.05, decay: float = 0.1):
+    """Bias, weights and factors minimising the logistic loss, by Adam steps with weight decay.
+
+    ``term`` and ``doc`` name the term and the document of each occurrence, in the order of documents.
+    """
+    n = len(toxic)
+    lengths = np.bincount(doc, minlength=n)
+    starts = np.cumsum(lengths) - lengths
     noise = np.random.default_rng(7)
     share = np.clip(toxic.mean(), 1e-3, 1 - 1e-3)
-    table = np.zeros((n_terms + 1, FACTORS + 1))
-    table[:n_terms, 1:] = noise.normal(0, 0.05, (n_terms, FACTORS))
-    table[n_terms, 0] = np.log(share / (1 - share))
+    bias = np.log(share / (1 - share))
+    # Steps are taken in units of each term's freedom, so decay weighs more on terms with little of it.
+    scale = np.repeat(freedom(term, doc, toxic, n_terms), [1, FACTORS], axis=1).astype(np.float32)
+    table = np.zeros((n_terms, FACTORS + 1), np.float32)
+    table[:, 1:] = noise.normal(0, 0.05, (n_terms, FACTORS))
     first, second = np.zeros_like(table), np.zeros_like(table)
+    waiting = np.zeros(0, np.int64)
     for step in range(1, steps + 1):
-        own = table[term]
-        sums = np.stack([np.bincount(doc, own[:, k], len(rows)) for k in range(FACTORS + 1)], 1)
-        squares = np.bincount(doc, (own[:, 1:] ** 2).sum(1), len(rows))
-        total = table[n_terms, 0] + sums[:, 0] + 0.5 * ((sums[:, 1:] ** 2).sum(1) - squares)
-        error = (1 / (1 + np.exp(-np.clip(total, -30, 30))) - toxic) / len(rows)
-        slope = decay * table / max(1, len(rows)) ** 0.5
-        slope[n_terms] = 0
-        slope[n_terms, 0] = error.sum()
+        if len(waiting) < min(BATCH_DOCS, n):
+            waiting = noise.permutation(n)
+        batch, waiting = waiting[:BATCH_DOCS], waiting[BATCH_DOCS:]
+        size = lengths[batch]
+        row = np.repeat(np.arange(len(batch)), size)
+        terms = term[np.arange(len(row)) + np.repeat(starts[batch] - (np.cumsum(size) - size), size)]
+        free = scale[terms]
+        own = table[terms] * free
+        sums = np.stack([np.bincount(row, own[:, k], len(batch)) for k in range(FACTORS + 1)], 1)
+        squares = np.bincount(row, (own[:, 1:] ** 2).sum(1), len(batch))
+        total = bias + sums[:, 0] + 0.5 * ((sums[:, 1:] ** 2).sum(1) - squares)
+        error = (1 / (1 + np.exp(-np.clip(total, -30, 30))) - toxic[batch]) / len(batch)
+        slope = decay / n * table
         for k in range(FACTORS + 1):
-            part = error[doc] * (1 if k == 0 else sums[doc, k] - own[:, k])
-            slope[:n_terms, k] += np.bincount(term, part, n_terms)
+            part = error[row] * free[:, k] * (1 if k == 0 else sums[row, k] - own[:, k])
+            slope[:, k] += np.bincount(terms, part, n_terms)
         first = 0.9 * first + 0.1 * slope
         second = 0.999 * second + 0.001 * slope**2
         table -= rate * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.999**step)) + 1e-9)
-    return float(table[n_terms, 0]), table[:n_terms, 0].copy(), table[:n_terms, 1:].copy()
+        bias -= rate * error.sum()
+    table *= scale
+    return float(bias), table[:, 0].copy(), table[:, 1:].copy()
 
 
 @F.pandas_udf(T.ArrayType(T.IntegerType()))
@@ -117,30 +146,20 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_R
     texts = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
     # Copies of a text would count its chance words many times.
     texts = texts.dropDuplicates(["text", "toxic"])
-    train = texts.select("toxic", _terms_of("text").alias("terms")).persist()
-    try:
-        n, n_toxic = train.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
-        if n == 0:
-            return FactorizationMachine({}, 0.0, np.zeros(0), np.zeros((0, FACTORS)))
-        rate = n_toxic / n
-        expected = F.col("docs") * F.lit(rate)
-        deviation = (F.col("toxic") - expected) / F.sqrt(expected * (1 - rate) + F.lit(1e-9))
-        chosen = (
-            train.select("toxic", F.explode("terms").alias("term"))
-            .groupBy("term").agg(F.count("*").alias("docs"), F.sum("toxic").alias("toxic"))
-            .filter(F.col("docs") >= 3)
-            .select("term", F.abs(deviation).alias("deviation"))
-            .filter(F.col("deviation") >= LEAST_DEVIATION)
-            .orderBy(F.desc("deviation"), "term").limit(TERMS)
-        )
-        terms = {row.term: i for i, row in enumerate(chosen.collect())}
-        known = F.array(*map(F.lit, terms)).cast("array<int>")
-        rows = train.select("toxic", F.array_intersect("terms", known).alias("terms")).collect()
-    finally:
-        train.unpersist()
-    toxic = np.array([r.toxic for r in rows], float)
-    bias, weights, factors = fit_factors([[terms[t] for t in r.terms] for r in rows], toxic, len(terms))
-    return FactorizationMachine(terms, bias, weights, factors)
+    # In the order of a hash, so that the fit does not depend on how rows are dealt to tasks.
+    train = texts.select("toxic", F.xxhash64("text", "toxic").alias("h"), _terms_of("text").alias("terms")).toArrow().sort_by("h")
+    if not train.num_rows:
+        return FactorizationMachine({}, 0.0, np.zeros(0), np.zeros((0, FACTORS)))
+    toxic = train["toxic"].to_numpy().astype(float)
+    lists = train["terms"].combine_chunks()
+    doc = np.repeat(np.arange(len(toxic)), lists.value_lengths().to_numpy())
+    term = lists.flatten().to_numpy()
+    often = np.bincount(term, minlength=BUCKETS) >= LEAST_DOCS
+    place = np.cumsum(often) - 1
+    doc, term = doc[often[term]], place[term[often[term]]]
+    known = np.flatnonzero(often).tolist()
+    bias, weights, factors = fit_factors(term, doc, toxic, len(known))
+    return FactorizationMachine({t: i for i, t in enumerate(known)}, bias, weights, factors)
 
 
 def toxicity_score(machine: FactorizationMachine, text: Column) -> Column:
