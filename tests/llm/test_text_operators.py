@@ -219,6 +219,15 @@ def test_main_text_leaves_out_what_surrounds_the_article():
     assert main_text("<div>" * 3000 + "deep") == "deep"
 
 
+@pytest.mark.parametrize("wrapper", ["div class='layout has-sidebar'", "div class='post with-comments'", "form id=search", "div id=page-search"])
+@pytest.mark.parametrize("tag", ["article", "main", "div"])
+def test_main_text_survives_a_wrapper_named_like_a_side_part(wrapper, tag):
+    words = "A paragraph of the article with some length to it, and a few words more."
+    side = "<div class=comments><article>A reader says little.</article></div>" if tag != "div" else "<div class=comments>A reader.</div>"
+    page = f"<body><nav>menu</nav><{wrapper}><{tag}><p>{words}</p><p>{words}</p></{tag}>{side}</{wrapper.split()[0]}><footer>imprint</footer>"
+    assert main_text(page) == f"{words}\n{words}"
+
+
 def test_languages_join_text_markup_and_host(spark):
     said = {"en": "the weather is fine and we walk through the town", "de": "das wetter ist schön und wir gehen durch die stadt"}
     learnt = spark.createDataFrame([(i, said[k], k) for i, k in enumerate(["en", "de"] * 10)], "doc_id long, text string, lang string")

@@ -9,6 +9,7 @@ of the page at least as dense as the thinnest element between it and the body.
 Parts that are never an article's own words (navigation, headers and footers
 of the page, forms, adverts, notices, reader comments, scripts) are cut out
 before densities are taken, by element and by the names in ``class`` and ``id``.
+What such a name or element wraps around the article itself stays.
 """
 
 from __future__ import annotations
@@ -27,6 +28,9 @@ LEFT_OUT = frozenset(
     " script select style svg template textarea title".split()
 )
 
+#: Those of them that a page may wrap around its article all the same.
+WRAPPERS = frozenset("aside dialog fieldset footer form menu nav".split())
+
 #: Names in ``class``, ``id`` or ``role`` of parts that are not the article's own.
 LEFT_OUT_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|breadcrumbs?|comments?|replies|respond|disqus|cookies?|consent|gdpr|notices?"
@@ -110,6 +114,28 @@ class TreeBuilder(HTMLParser):
         self.at.parts.append(data)
 
 
+def _keep_wrappers(root: Element) -> None:
+    """Keep elements around the page's main part and its longest article, or, if it marks neither, around most of its text."""
+    found, waiting = [], [root]
+    while waiting:
+        node = waiting.pop()
+        found.append(node)
+        waiting += [p for p in node.parts if not isinstance(p, str) and (p.tag in WRAPPERS or p.tag not in LEFT_OUT)]
+    for node in reversed(found):
+        node.chars = sum(len(" ".join(p.split())) if isinstance(p, str) else getattr(p, "chars", 0) for p in node.parts)
+    articles = [n for n in found if n.tag == "article" and n.chars]
+    inner = [n for n in found if n.tag == "main" and n.chars] + sorted(articles, key=lambda n: -n.chars)[:1]
+    for node in inner:
+        while node:
+            node.out = False
+            node = node.parent
+    if not inner:
+        for node in found:
+            # Navigation, footers and the like are no article, however long.
+            if 2 * node.chars > root.chars and (node.tag in ("form", "fieldset") or node.tag not in WRAPPERS | {"header"}):
+                node.out = False
+
+
 def _elements(root: Element) -> list[Element]:
     """The elements that are not left out, each before those inside it."""
     found, waiting = [], [root]
@@ -181,6 +207,7 @@ def main_text(html: str | None) -> str:
     builder = TreeBuilder()
     builder.feed(html)
     builder.close()
+    _keep_wrappers(builder.root)
     elements = _elements(builder.root)
     _measure(elements)
     best = max(elements, key=lambda n: n.score)
