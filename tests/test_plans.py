@@ -68,3 +68,13 @@ def test_every_job_documents_itself_and_names_columns_once(spark, sf001, job):
     cols = job(spark, sf001).columns
     assert len(cols) == len(set(cols))
     assert not any(c.startswith("_") for c in cols)
+
+
+def test_sell_through_has_every_zone_of_every_game(spark, tmp_path, sf001):
+    for name in ("tickets", "seats", "games"):
+        table = spark.read.parquet(f"{sf001}/{name}.parquet")
+        (table.filter("false") if name == "tickets" else table).write.parquet(f"{tmp_path}/{name}.parquet")
+    games, seats = (spark.read.parquet(f"{tmp_path}/{name}.parquet") for name in ("games", "seats"))
+    rows = reports.zone_sell_through_by_game(spark, str(tmp_path)).collect()
+    assert len(rows) == games.select("game_id", "game_date").distinct().count() * seats.select("zone").distinct().count() > 0
+    assert {(r.tickets, r.revenue, r.sell_through) for r in rows} == {(0, 0, 0.0)}

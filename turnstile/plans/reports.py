@@ -723,7 +723,7 @@ FROM z JOIN gr USING (game_id) JOIN dgames g USING (game_id) LEFT JOIN datt a US
 
 
 def zone_sell_through_by_game(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Tickets sold against seats available per game and seat zone.
+    """Tickets sold against seats available per game and seat zone, with 0 where a zone sold nothing.
 
     Capacity is the number of seats of the zone in the seat map; tickets
     are the current tickets of scheduled games on known seats.  A low
@@ -740,8 +740,17 @@ def zone_sell_through_by_game(spark: SparkSession, tables_dir: str) -> DataFrame
         .groupBy("game_id", "zone")
         .agg(F.count(F.lit(1)).alias("tickets"), F.sum("revenue").cast("decimal(38,2)").alias("revenue"))
     )
-    out = sold.join(games, "game_id").join(capacity, sold["zone"].eqNullSafe(capacity["zone"])).select(
-        "game_id", "game_date", sold["zone"], "tickets", "capacity", "revenue"
+    # The few zones as one array, so every game gets a row for each.
+    zones = capacity.agg(F.collect_list(F.struct("zone", "capacity"))).scalar()
+    offered = games.select("game_id", "game_date", F.explode(zones).alias("z")).select("game_id", "game_date", "z.zone", "z.capacity")
+    same = (offered["game_id"] == sold["game_id"]) & offered["zone"].eqNullSafe(sold["zone"])
+    out = offered.join(sold, same, "left").select(
+        offered["game_id"],
+        "game_date",
+        offered["zone"],
+        F.coalesce("tickets", F.lit(0)).alias("tickets"),
+        "capacity",
+        F.when(F.col("tickets").isNull(), F.lit(0).cast("decimal(38,2)")).otherwise(F.col("revenue")).alias("revenue"),
     )
     return out.withColumn("sell_through", ratio("tickets", "capacity"))
 
@@ -751,8 +760,9 @@ s AS (SELECT DISTINCT seat_id, zone FROM seats),
 cap AS (SELECT zone, count(DISTINCT seat_id) AS capacity FROM s GROUP BY zone),
 sold AS (SELECT f.game_id, s.zone, count(*) AS tickets, CAST(sum(f.revenue) AS DECIMAL(38,2)) AS revenue
          FROM fact f JOIN s USING (seat_id) GROUP BY 1, 2)
-SELECT sold.game_id, g.game_date, sold.zone, sold.tickets, cap.capacity, sold.revenue,
-       sold.tickets::DOUBLE / cap.capacity AS sell_through
-FROM sold JOIN (SELECT DISTINCT game_id, game_date FROM games) g USING (game_id)
-JOIN cap ON sold.zone IS NOT DISTINCT FROM cap.zone
+SELECT g.game_id, g.game_date, cap.zone, coalesce(sold.tickets, 0) AS tickets, cap.capacity,
+       CASE WHEN sold.tickets IS NULL THEN 0 ELSE sold.revenue END AS revenue,
+       coalesce(sold.tickets, 0)::DOUBLE / cap.capacity AS sell_through
+FROM (SELECT DISTINCT game_id, game_date FROM games) g CROSS JOIN cap
+LEFT JOIN sold ON sold.game_id = g.game_id AND sold.zone IS NOT DISTINCT FROM cap.zone
 """
