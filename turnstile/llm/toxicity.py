@@ -117,8 +117,10 @@ def fit_factors(term: np.ndarray, doc: np.ndarray, toxic: np.ndarray, n_terms: i
             slope[:, k] += np.bincount(terms, part, n_terms)
         first = 0.9 * first + 0.1 * slope
         second = 0.999 * second + 0.001 * slope**2
-        table -= rate * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.999**step)) + 1e-9)
-        bias -= rate * error.sum()
+        # Steps shrink to nothing, so that the last batches do not sway the result.
+        pace = rate * (1 - step / (steps + 1))
+        table -= pace * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.999**step)) + 1e-9)
+        bias -= pace * error.sum()
     table *= scale
     return float(bias), table[:, 0].copy(), table[:, 1:].copy()
 
