@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from turnstile.llm import bpe, language, main_text, mixing, near_duplicates, quality, reputation, sharding, toxicity, vector_search
+from turnstile.llm import (
+    bpe, divergence, language, lexical_search, licenses, main_text, mixing, near_duplicates, quality, reputation, sharding, toxicity, vector_search,
+)
 from turnstile.sources.sinks import run_dir
 from turnstile.sources.tables import read_table
 
@@ -128,3 +130,19 @@ def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc.doc_id", "doc.size", "doc.text_crc32", F.lit("rows").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"), "doc.source", "doc.lang", "curve",
     )
+
+
+def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 documents of the corpus that match each benchmark item best."""
+    return lexical_search.search(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What every document says about the licence it is under."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return docs.select("doc_id", licenses.licence_scan(docs).alias("scan")).select("doc_id", "scan.*")
+
+
+def divergence_of_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far apart the sources of each language are, and the terms that set each apart."""
+    return divergence.source_divergence(read_table(spark, tables_dir, "documents"))
