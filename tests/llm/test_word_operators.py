@@ -125,8 +125,9 @@ def apart_plainly(rows, least_docs, best_terms):
                 yield from ((lang, source, part, item.decode(), -value, rank) for rank, (value, item) in enumerate(found, 1))
 
 
-def test_divergence_matches_comparing_all_terms(docs):
-    got = divergence.source_divergence(docs, best_terms=9).collect()
+@pytest.mark.parametrize("terms_at_once", [10**6, 30])
+def test_divergence_matches_comparing_all_terms(docs, terms_at_once):
+    got = divergence.source_divergence(docs, best_terms=9, terms_at_once=terms_at_once).collect()
     assert sorted(map(tuple, got)) == sorted(apart_plainly(made_up_rows(), 3, 9))
 
 

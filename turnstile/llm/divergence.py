@@ -1,7 +1,7 @@
 """How far the sources of each language are apart in their words.
 
-A count vectorizer turns every document into exact counts of the terms that
-enough documents of its language have.  Their sums per source are smoothed to
+For each language, a count vectorizer turns every document into exact counts
+of the terms that enough documents have.  Their sums per source are smoothed to
 frequencies in parts of a billion, and two sources are compared by the squares
 of their differences (a chi-squared distance), in whole numbers throughout.
 
@@ -18,7 +18,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.feature import CountVectorizer
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from turnstile.sources.sinks import run_dir, until_exit
@@ -29,11 +29,15 @@ LEAST_DOCS = 3
 #: No bound on the number of terms but that of an array.
 MOST_TERMS = 2**31 - 1
 
+#: Different terms of a language, rare ones too, whose vocabulary the driver takes at once.
+TERMS_AT_ONCE = 2_000_000
+
 #: Terms reported for a source.
 BEST_TERMS = 200
 
 #: Frequencies are in parts of this.
 WHOLE = 1_000_000_000
+FIRST_STEP = 100_000
 
 #: Pairs of sources, over all terms, that a task compares at once.
 PAIRS_AT_ONCE = 1_000_000
@@ -43,44 +47,70 @@ _CAPITALS, _SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 def terms_of(text: Column) -> Column:
     """Runs of ASCII letters and non-ASCII characters, with only A-Z lower-cased."""
-    return F.regexp_extract_all(F.translate(text, _CAPITALS, _SMALL), F.lit(r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"), F.lit(0))
+    # For text of ASCII only, `lower` does the same in a fraction of the time.
+    small = F.when(F.length(text) == F.octet_length(text), F.lower(text)).otherwise(F.translate(text, _CAPITALS, _SMALL))
+    return F.array_remove(F.split(small, r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"), "")
+
+
+def _folder(spark: SparkSession, name: str) -> str:
+    """A new folder in the shared folder; it goes when the application ends."""
+    return until_exit(spark, run_dir(spark, f"source_divergence/{name}"))
 
 
 def _stored(df: DataFrame, name: str) -> DataFrame:
-    path = run_dir(df.sparkSession, f"source_divergence/{name}")
+    path = _folder(df.sparkSession, name)
     df.write.parquet(path)
-    until_exit(df.sparkSession, path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def term_counts(docs: DataFrame, least_docs: int = LEAST_DOCS) -> tuple[DataFrame, DataFrame]:
-    """Occurrences of each kept term per group of ``docs`` (lang, source, text): (lang, source, term, n); and terms (term, item).
+def term_counts(tokens: DataFrame, least_docs: int = LEAST_DOCS, terms_at_once: int = TERMS_AT_ONCE) -> tuple[DataFrame, DataFrame]:
+    """Occurrences of each kept term per group of ``tokens`` (lang, source, terms): (lang, source, term, n); and terms (term, item).
 
-    Terms carry their language into the vectorizer, so one pass keeps a
-    vocabulary for every language.
+    Each language has a vectorizer of its own.  A vectorizer's vocabulary
+    passes through the driver, so a language with more than
+    ``terms_at_once`` different terms has several, each for the terms of
+    some hash values.
     """
-    spark = docs.sparkSession
-    marked = docs.select("lang", "source", F.transform(terms_of(F.col("text")), lambda t: F.concat("lang", F.lit("\n"), t)).alias("terms"))
-    # A vocabulary must not be empty: these rows keep one term of no language in it.
+    spark = tokens.sparkSession
+    langs = tokens.select("lang", F.explode("terms").alias("t")).groupBy("lang").agg(F.approx_count_distinct("t").alias("terms"))
+    counts, names, first = _folder(spark, "counts"), _folder(spark, "terms"), 0
+    empty = spark.createDataFrame([], "lang string, source string, term long, n long"), spark.createDataFrame([], "term long, item string")
+    for df, path in zip(empty, (counts, names), strict=True):
+        df.write.parquet(path)
+    # A vocabulary must not be empty: these rows keep the empty term in it, which no document has.
     filler = spark.range(least_docs).select(F.array(F.lit("")).alias("terms"))
-    model = CountVectorizer(inputCol="terms", outputCol="vector", minDF=float(least_docs), vocabSize=MOST_TERMS).fit(
-        marked.select("terms").union(filler)
-    )
-    vector = F.unwrap_udt("vector")
-    entries = model.transform(marked).select("lang", "source", F.explode(F.arrays_zip(vector["indices"], vector["values"])).alias("entry"))
-    counts = entries.groupBy("lang", "source", F.col("entry.indices").alias("term")).agg(F.sum("entry.values").cast("long").alias("n"))
-    names = pa.table({"term": np.arange(len(model.vocabulary), dtype=np.int32), "item": [t.rpartition("\n")[2] for t in model.vocabulary]})
-    return counts, spark.createDataFrame(names)
+    for lang, terms in langs.orderBy("lang").collect():
+        parts = 1 + terms // terms_at_once
+        for part in range(parts):
+            own = tokens.filter(F.col("lang") == lang)
+            if parts > 1:
+                own = own.withColumn("terms", F.filter("terms", lambda t: F.pmod(F.xxhash64(t), F.lit(parts)) == part))
+            model = CountVectorizer(inputCol="terms", outputCol="vector", minDF=float(least_docs), vocabSize=MOST_TERMS).fit(
+                own.select("terms").union(filler)
+            )
+            vector = F.unwrap_udt("vector")
+            entries = model.transform(own).select("lang", "source", F.explode(F.arrays_zip(vector["indices"], vector["values"])).alias("entry"))
+            sums = entries.groupBy("lang", "source", "entry.indices").agg(F.sum("entry.values").cast("long").alias("n"))
+            sums.select("lang", "source", (F.col("indices") + F.lit(first).cast("long")).alias("term"), "n").write.mode("append").parquet(counts)
+            items = pa.array(model.vocabulary)
+            spark.createDataFrame(pa.table({"term": np.arange(first, first + len(items)), "item": items})).write.mode("append").parquet(names)
+            first += len(items)
+    return spark.read.schema(empty[0].schema).parquet(counts), spark.read.schema(empty[1].schema).parquet(names)
+
+
+def _div(a: Column, b: Column) -> Column:
+    return F.call_function("div", a, b)
 
 
 def _frequency(n: Column) -> Column:
     """Smoothed parts of ``WHOLE`` of a term with ``n`` occurrences among ``total`` of ``terms`` terms."""
-    parts = F.lit(WHOLE).cast("decimal(10,0)") * (n + 1).cast("decimal(19,0)")
-    return F.call_function("div", parts, (F.col("total") + F.col("terms")).cast("decimal(19,0)")) + 1
+    # Long division in two steps: a single product would not fit 64 bits from 9 billion occurrences on.
+    whole, first = F.col("total") + F.col("terms"), (n + 1) * FIRST_STEP
+    return _div(first, whole) * (WHOLE // FIRST_STEP) + _div(first % whole * (WHOLE // FIRST_STEP), whole) + 1
 
 
 def _distance(p: Column, q: Column) -> Column:
-    return F.call_function("div", (p - q) * (p - q), q)
+    return _div((p - q) * (p - q), q)
 
 
 def _of_common_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -92,6 +122,7 @@ def _of_common_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     for batch in batches:
         size = batch.column("group").value_lengths().to_numpy(zero_copy_only=False).astype(np.int64)
         group, p, p0 = (batch.column(c).flatten().to_numpy() for c in ("group", "p", "p0"))
+        groups, number = np.unique(group, return_inverse=True)
         start, beside = np.repeat(np.cumsum(size) - size, size), np.repeat(size, size)
         part = (np.cumsum(beside) - 1) // PAIRS_AT_ONCE
         for own in np.split(np.arange(len(group)), np.flatnonzero(np.diff(part)) + 1):
@@ -102,13 +133,15 @@ def _of_common_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
             b = start[a] + np.arange(len(a)) - np.repeat(np.cumsum(n) - n, n)
             square = lambda x, y: (x - y) ** 2 // y
             value = square(p[a], p[b]) - square(p[a], p0[b]) - square(p0[a], p[b]) + square(p0[a], p0[b])
-            order = np.lexsort((group[b], group[a]))
-            a, b, value = group[a][order], group[b][order], value[order]
-            first = np.flatnonzero(np.append(True, (a[1:] != a[:-1]) | (b[1:] != b[:-1])))
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (a[first], b[first], np.add.reduceat(value, first))], ["a", "b", "value"])
+            pair, place = np.unique(number[a] * len(groups) + number[b], return_inverse=True)
+            total = np.zeros(len(pair), np.int64)
+            np.add.at(total, place, value)
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (groups[pair // len(groups)], groups[pair % len(groups)], total)], ["a", "b", "value"])
 
 
-def source_divergence(docs: DataFrame, least_docs: int = LEAST_DOCS, best_terms: int = BEST_TERMS) -> DataFrame:
+def source_divergence(
+    docs: DataFrame, least_docs: int = LEAST_DOCS, best_terms: int = BEST_TERMS, terms_at_once: int = TERMS_AT_ONCE
+) -> DataFrame:
     """Distances between the sources of each language of ``docs`` (lang, source, text), and the terms that set each apart.
 
     A row of the part ``pair`` gives the distance of ``source`` from another
@@ -122,16 +155,19 @@ def source_divergence(docs: DataFrame, least_docs: int = LEAST_DOCS, best_terms:
     without terms all distances are 0.  Repeated rows count each.  Other
     columns are not looked at.
     """
-    docs = docs.select(*[F.coalesce(F.col(c), F.lit("")).alias(c) for c in ("lang", "source", "text")])
-    counts, names = term_counts(docs, least_docs)
-    counts = _stored(counts, "counts")
+    spark = docs.sparkSession
+    path = _folder(spark, "tokens")
+    docs.select("lang", F.coalesce("source", F.lit("")).alias("source"), terms_of(F.coalesce("text", F.lit(""))).alias("terms")).sortWithinPartitions("lang", "source").write.partitionBy("lang").parquet(path)
+    # Rows without a language, and those with an empty one, are in the partition that reads as null.
+    tokens = spark.read.schema("source string, terms array<string>, lang string").parquet(path).withColumn("lang", F.coalesce("lang", F.lit("")))
+    counts, names = term_counts(tokens, least_docs, terms_at_once)
 
     of_lang = counts.groupBy("lang", "term").agg(F.sum("n").alias("n"))
     langs = of_lang.groupBy("lang").agg(F.sum("n").alias("lang_total"), F.count("*").alias("terms"))
-    groups = docs.select("lang", "source").distinct().join(counts.groupBy("lang", "source").agg(F.sum("n").alias("total")), ["lang", "source"], "left")
+    groups = tokens.select("lang", "source").distinct().join(counts.groupBy("lang", "source").agg(F.sum("n").alias("total")), ["lang", "source"], "left")
     groups = groups.join(langs, "lang", "left").na.fill(0, ["total", "terms", "lang_total"])
     # Without terms there is nothing to divide by, and nothing that would be valued.
-    p0 = F.when(F.col("terms") > 0, _frequency(F.lit(0))).otherwise(1)
+    p0 = F.when(F.col("terms") > 0, _frequency(F.lit(0).cast("long"))).otherwise(1)
     groups = _stored(groups.select("*", p0.alias("p0"), F.monotonically_increasing_id().alias("group")), "groups")
     used = _stored(counts.join(groups, ["lang", "source"]).select("lang", "group", "term", "n", "p0", _frequency(F.col("n")).alias("p")), "frequencies")
 
