@@ -12,8 +12,9 @@ one of its documents only, and confirmed links are joined into components;
 then only documents that share a bucket but not a component are compared.  A
 bucket full of copies of one text thus costs one comparison for each of them,
 not one for each pair.  Shingles that no other document has cannot be common
-to two, so documents with many of them are passed over where that proves that
-they have no link; no other pair of a bucket is left out.
+to two, and neither can those whose bit of a small bitmap only one of the two
+has set, so pairs are passed over where that proves that they have no link; no
+other pair of a bucket is left out.
 """
 
 from __future__ import annotations
@@ -45,6 +46,9 @@ TRAIT_BINS = 256
 TRAIT_BITS = 4
 MOST_DIFFERENT_BINS = 83
 
+#: A set's elements each mark one of so many bits; what is marked for one of two sets only cannot be common to both.
+MARKED_BITS = 1024
+
 #: Up to this many document ids (8 MB) are broadcast to pick texts; beyond it the texts are joined by shuffle.
 BROADCAST_IDS = 1_000_000
 
@@ -137,10 +141,17 @@ def _sketches_of(of_words: int) -> Callable[[str], Column]:
     return sketched
 
 
+def _marked(elements: np.ndarray) -> np.ndarray:
+    bits = np.zeros(MARKED_BITS, np.uint8)
+    bits[(elements % np.uint64(MARKED_BITS)).astype(np.int64)] = 1
+    return np.packbits(bits).view(np.int64)
+
+
 def _shingle_sets(of_words: int) -> Callable[[str], Column]:
-    @F.pandas_udf(T.ArrayType(T.LongType()))
-    def shingle_set(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: shingles(t, of_words).view(np.int64))
+    @F.pandas_udf("own array<long>, marked array<long>")
+    def shingle_set(texts: pd.Series) -> pd.DataFrame:
+        sets = [shingles(t, of_words) for t in texts]
+        return pd.DataFrame({"own": [own.view(np.int64) for own in sets], "marked": [_marked(own) for own in sets]})
 
     return shingle_set
 
@@ -168,19 +179,26 @@ def _alike(a: str, b: str) -> Column:
 
 
 def _sets_of(ids: DataFrame, docs: DataFrame, of_words: int) -> DataFrame:
-    """The full shingle sets (``own``) of the documents with these distinct ids."""
+    """The full shingle sets (``own``) of the documents with these distinct ids, and their bits (``marked``)."""
     if ids.count() <= BROADCAST_IDS:
         ids = F.broadcast(ids)
-    return _stored(docs.join(ids, "doc_id", "left_semi").select("doc_id", _shingle_sets(of_words)("text").alias("own")), "sets")
+    sets = docs.join(ids, "doc_id", "left_semi").select("doc_id", _shingle_sets(of_words)("text").alias("set"))
+    return _stored(sets.select("doc_id", "set.*"), "sets")
 
 
-def _unshared(ids: DataFrame, docs: DataFrame, of_words: int) -> DataFrame:
-    """How many shingles of each of these documents none of the others has (``unshared``, only where there are any)."""
-    each = _sets_of(ids, docs, of_words).select("doc_id", F.explode("own").alias("shingle"))
+def _unshared(sets: DataFrame) -> DataFrame:
+    """How many shingles of each of these sets none of the others has (``unshared``, only where there are any)."""
+    each = sets.select("doc_id", F.explode("own").alias("shingle"))
     owners = each.groupBy("shingle").agg(F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("last"))
     return owners.filter("doc_id = last").groupBy("doc_id").agg(F.count("*").alias("unshared"))
 
 
+def _only_in(a: str, b: str) -> Column:
+    """So many elements of ``a`` at least are not in ``b``: a bit that only ``a`` marks stands for one or more of them."""
+    bits = F.zip_with(f"{a}.marked", f"{b}.marked", lambda own, other: F.bit_count(own.bitwiseAND(F.bitwise_not(other))))
+    return F.aggregate(bits, F.lit(0), lambda total, n: total + n)
+
+
 def _compared(pairs: DataFrame, docs: DataFrame, of_words: int) -> DataFrame:
     """The pairs (a, b) with how many shingles they have in ``common``, and whether that makes them ``linked``."""
     # A repeated row has the same text under the same id: any one will do.
@@ -270,11 +288,12 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> Data
     )
     split = placed.groupBy("bucket").agg(F.min("component_id").alias("low"), F.max("component_id").alias("high"))
     apart = _stored(placed.join(split.filter("low <> high"), "bucket", "left_semi").join(traits, "doc_id"), "apart")
-    unshared = _unshared(apart.select("doc_id").distinct(), docs, shingle_words)
+    sets_apart = _sets_of(apart.select("doc_id").distinct(), docs, shingle_words)
+    unshared = _unshared(sets_apart)
     shared = F.col("n_shingles") - F.coalesce("unshared", F.lit(0))
     with_centre = compared.select(F.col("a").alias("doc_id"), F.col("b").alias("centre"), "common").distinct()
     apart = (
-        apart.join(unshared, "doc_id", "left").withColumn("shared", shared).drop("unshared")
+        apart.join(sets_apart.select("doc_id", "marked").dropDuplicates(["doc_id"]), "doc_id").join(unshared, "doc_id", "left").withColumn("shared", shared).drop("unshared")
         .join(with_centre, ["doc_id", "centre"], "left")
         .withColumn("common", F.when(F.col("doc_id") == F.col("centre"), F.col("n_shingles")).otherwise(F.col("common")))
     )
@@ -290,12 +309,13 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> Data
                F.least("x.common", "y.common") + F.least(beside("x"), beside("y"))),
         F.least("x.shared", "y.shared"),
     )
-    enough = (100 + LINKED_PERCENT) * most >= LINKED_PERCENT * (F.col("x.n_shingles") + F.col("y.n_shingles"))
+    enough = lambda common: (100 + LINKED_PERCENT) * common >= LINKED_PERCENT * (F.col("x.n_shingles") + F.col("y.n_shingles"))
+    marked = F.least(F.col("x.n_shingles") - _only_in("x", "y"), F.col("y.n_shingles") - _only_in("y", "x"))
     rest = x.join(
         y,
         (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.doc_id") < F.col("y.doc_id"))
-        & (F.col("x.component_id") != F.col("y.component_id")) & enough & _alike("x", "y")
-        & ~F.arrays_overlap("x.earlier", "y.earlier"),
+        & (F.col("x.component_id") != F.col("y.component_id")) & enough(most) & _alike("x", "y")
+        & ~F.arrays_overlap("x.earlier", "y.earlier") & enough(marked),
     ).select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b"))
     tried = stars.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     rest = _stored(rest.join(tried, ["a", "b"], "left_anti"), "rest")
