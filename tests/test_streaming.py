@@ -51,17 +51,18 @@ def test_stream_resumes_replays_nothing_and_quarantines(spark):
     assert [r.ticket_id for r in jan] == [1]
 
 
-def test_a_newer_version_without_customer_retires_the_ticket(spark):
+def test_a_newer_version_without_customer_is_quarantined_and_changes_nothing(spark):
     base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     _land(spark, f"{base}/landing/a", [_row(5, "2025-01-03 09:00:00", "30.00")])
     _run(spark, base)
-    _land(spark, f"{base}/landing/b", [_row(5, "2025-01-06 09:00:00", "30.00", customer=None)])
+    _land(spark, f"{base}/landing/b", [_row(5, "2025-01-06 09:00:00", "12.00", customer=None)])
     _run(spark, base)
-    assert current_fact(spark, f"{base}/fact").count() == 0
-    # Replaying the older version later does not bring the ticket back.
-    _land(spark, f"{base}/landing/c", [_row(5, "2025-01-03 09:00:00", "30.00", name="late_copy.csv")])
+    assert [r.price_paid for r in current_fact(spark, f"{base}/fact").collect()] == [Decimal("30.00")]
+    assert [r.price_paid for r in spark.read.parquet(f"{base}/quarantine").collect()] == [Decimal("12.00")]
+    # A still newer one with a customer takes its place.
+    _land(spark, f"{base}/landing/c", [_row(5, "2025-01-08 09:00:00", "9.00")])
     _run(spark, base)
-    assert current_fact(spark, f"{base}/fact").count() == 0
+    assert [r.price_paid for r in current_fact(spark, f"{base}/fact").collect()] == [Decimal("9.00")]
 
 
 def test_dimension_files_stream_into_an_upserted_dimension(spark):

@@ -8,7 +8,7 @@ storage holds.
 from __future__ import annotations
 
 import uuid
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -213,9 +213,19 @@ def load_ticket_batch(spark: SparkSession, fact_path: str, staged: DataFrame, no
 
 LOAD_LOG = (
     "pipeline string, status string, rows_loaded bigint, rows_rejected bigint, "
-    "started_at timestamp_ntz, ended_at timestamp_ntz, location string"
+    "started_at timestamp_ntz, ended_at timestamp_ntz, location string, rows_before bigint, inserted bigint, matched bigint"
 )
 
+STAR_TABLES = (
+    "dim_game", "dim_seat", "dim_customer", "dim_channel", "dim_plan", "dim_territory",
+    "security_user_map", "fact_ticket_sales", "fact_renewals", "fact_attendance",
+)
+
+
+def _clock() -> datetime:
+    """The time in UTC, which never goes back an hour."""
+    return datetime.now(UTC).replace(tzinfo=None)
+
 
 def star_table(spark: SparkSession, warehouse: str, table: str) -> DataFrame | None:
     """A table of the star as the last finished load left it; None before the first load."""
@@ -232,37 +242,49 @@ def star_load(spark: SparkSession, t, warehouse: str, now: str) -> DataFrame:
     the access map, then the ticket, renewal and attendance facts.
 
     Each feed is checked against its declared schema, exact repeats are
-    dropped (renewal repeats all go in), rows missing a required column
+    dropped (those of renewals and grants all go in), rows missing a required column
     are quarantined with a reason, and two different rows for one key stop
     the load.  Tickets arrive as one batch per extract; replaying them in
     extract order leaves each ticket's latest accepted version, which is
     computed here in one pass.
 
     The first load fills an empty warehouse.  Later ones upsert dimensions,
-    tickets and attendance, replace the access map and insert renewals that
-    are not there yet.  Of the ticket fact, stored by sale month, only the
+    tickets and attendance, replace the access map and insert renewals whose
+    customer, season and date are not there yet; one without a season or a
+    date equals no other and goes in each time.  Of the ticket fact, stored by sale month, only the
     months that the feed touches are rewritten; every other table is written
     anew beside its old version, and ``star_table`` reads the one that the
     load log names.  The log is written last, so a stopped load leaves these
     tables as they were; repeat it with the same ``now`` to finish the
-    ticket fact too.  Loaded fact rows are stamped ``now``.  Returns rows
-    after the load and rejects, per target.
+    ticket fact too.  Loaded fact rows are stamped ``now``.
+
+    Returns the load's log, a row per target, with the rows before and after
+    the load, those rejected, and of the staged keys those ``inserted`` and
+    those ``matched`` with stored ones.  The access map has no keys and
+    renewals are never matched: for them, ``inserted`` counts rows.
     """
     base = f"{warehouse}/loads/{uuid.uuid4().hex[:12]}"
     stamp = F.lit(now).cast("timestamp_ntz")
     done = []
+    found = {table: star_table(spark, warehouse, table) for table in STAR_TABLES}
+    before = {table: 0 if old is None else old.count() for table, old in found.items()}
 
-    def finish(table: str, new: DataFrame | None, rejected: DataFrame, started: datetime, location: str | None = None) -> None:
+    def finish(
+        table: str, new: DataFrame | None, rejected: DataFrame, started: datetime, location: str | None = None, staged: DataFrame | None = None
+    ) -> None:
         write_table(rejected, f"{base}/quarantine/{table}")
         if new is not None:
             location = f"{base}/{table}"
             write_table(new, location)
         n_rejected = spark.read.parquet(f"{base}/quarantine/{table}").count()
-        done.append((table, "Succeeded", spark.read.parquet(location).count(), n_rejected, started, datetime.now(), location))
+        rows = spark.read.parquet(location).count()
+        inserted = rows if table == "security_user_map" else rows - before[table]
+        # Stored rows stay, so staged keys that added no row were there before.
+        matched = staged.count() - inserted if staged is not None and before[table] else 0
+        done.append((table, "Succeeded", rows, n_rejected, started, _clock(), location, before[table], inserted, matched))
 
     def stored(table: str, like: DataFrame) -> DataFrame:
-        found = star_table(spark, warehouse, table)
-        return empty_like(spark, like) if found is None else found
+        return empty_like(spark, like) if found[table] is None else found[table]
 
     dims = [
         ("games", "dim_game"),
@@ -273,19 +295,18 @@ def star_load(spark: SparkSession, t, warehouse: str, now: str) -> DataFrame:
         ("territories", "dim_territory"),
     ]
     for feed, table in dims:
-        started = datetime.now()
+        started = _clock()
         staged = distinct_rows(check_schema(t[feed], feed))
         split = split_rejects(staged, feed)
         target = stored(table, staged)
         new = loads.load_dim_game(target, split.accepted) if feed == "games" else loads.load_dimension(target, split.accepted, feed)
-        finish(table, new, split.rejected, started)
+        finish(table, new, split.rejected, started, staged=split.accepted)
 
-    started = datetime.now()
-    grants = distinct_rows(check_schema(t.security_user_map, "security_user_map"))
-    new, rejected = loads.load_security_map(grants)
+    started = _clock()
+    new, rejected = loads.load_security_map(check_schema(t.security_user_map, "security_user_map"))
     finish("security_user_map", new, rejected, started)
 
-    started = datetime.now()
+    started = _clock()
     feed = distinct_rows(check_schema(t.tickets, "tickets"))
     split = split_rejects(feed, "tickets")
     # Replays collapsed map-side above; one shuffle on ticket_id then serves
@@ -294,33 +315,36 @@ def star_load(spark: SparkSession, t, warehouse: str, now: str) -> DataFrame:
     per_extract = loads.unique_on(by_ticket, ["ticket_id", "extracted_at"], "ticket extract", drop_repeats=False)
     latest = latest_versions(per_extract)
     fact_path = f"{warehouse}/fact_ticket_sales"
-    if star_table(spark, warehouse, "fact_ticket_sales") is None:
+    if found["fact_ticket_sales"] is None:
         write_ticket_fact(loads.stage_tickets(latest, now), fact_path)
+        finish("fact_ticket_sales", None, split.rejected, started, fact_path)
     else:
         write_table(latest, f"{base}/staged_tickets")
+        staged = spark.read.parquet(f"{base}/staged_tickets")
         batch = "".join(c for c in now if c.isdigit())
-        load_ticket_batch(spark, fact_path, spark.read.parquet(f"{base}/staged_tickets"), now, f"{warehouse}/ticket_batches/{batch}")
+        load_ticket_batch(spark, fact_path, staged, now, f"{warehouse}/ticket_batches/{batch}")
+        finish("fact_ticket_sales", None, split.rejected, started, fact_path, staged)
         remove_own_folder(spark, f"{base}/staged_tickets")
-    finish("fact_ticket_sales", None, split.rejected, started, fact_path)
 
-    started = datetime.now()
+    started = _clock()
     split = split_rejects(check_schema(t.renewals, "renewals"), "renewals")
     target = stored("fact_renewals", split.accepted.select(F.lit(0).cast("bigint").alias("renewal_id"), "*", stamp.alias("modified_at")))
-    finish("fact_renewals", loads.load_fact_renewals(target, split.accepted, null_safe=True, now=now), split.rejected, started)
+    finish("fact_renewals", loads.load_fact_renewals(target, split.accepted, now=now), split.rejected, started)
 
-    started = datetime.now()
+    started = _clock()
     split = split_rejects(distinct_rows(check_schema(t.attendance, "attendance")), "attendance")
     target = stored("fact_attendance", split.accepted.select(F.lit(0).cast("bigint").alias("attendance_id"), "*", stamp.alias("modified_at")))
-    finish("fact_attendance", loads.load_fact_attendance(target, split.accepted, now), split.rejected, started)
+    finish("fact_attendance", loads.load_fact_attendance(target, split.accepted, now), split.rejected, started, staged=split.accepted)
 
     log = spark.createDataFrame(done, LOAD_LOG)
     log.coalesce(1).write.mode("append").parquet(f"{warehouse}/load_audit")
-    return log.select(F.col("pipeline").alias("target"), F.col("rows_loaded").alias("row_count"), F.col("rows_rejected").alias("rejected"))
+    return log.withColumnsRenamed({"pipeline": "target", "rows_loaded": "row_count", "rows_rejected": "rejected"})
 
 
 def star_load_daily(spark: SparkSession, tables_dir: str, now: str = RUN_AT) -> DataFrame:
     """Load the ten feeds into an empty star schema and report rows and rejects per target."""
-    return star_load(spark, tables(spark, tables_dir), run_dir(spark, "star_load_daily"), now)
+    done = star_load(spark, tables(spark, tables_dir), run_dir(spark, "star_load_daily"), now)
+    return done.select("target", "row_count", "rejected")
 
 
 STAR_LOAD_DAILY_SQL = """
@@ -332,8 +356,8 @@ UNION ALL SELECT 'dim_channel', (SELECT count(DISTINCT sales_channel_id) FROM ch
 UNION ALL SELECT 'dim_plan', (SELECT count(DISTINCT plan_id) FROM plans), (SELECT count(*) FROM (SELECT DISTINCT * FROM plans) WHERE plan_id IS NULL)
 UNION ALL SELECT 'dim_territory', (SELECT count(DISTINCT territory_id) FROM territories), (SELECT count(*) FROM (SELECT DISTINCT * FROM territories) WHERE territory_id IS NULL)
 UNION ALL SELECT 'security_user_map',
-       (SELECT count(*) FROM (SELECT DISTINCT * FROM security_user_map) WHERE upn IS NOT NULL AND territory_id IS NOT NULL),
-       (SELECT count(*) FROM (SELECT DISTINCT * FROM security_user_map) WHERE upn IS NULL OR territory_id IS NULL)
+       (SELECT count(*) FROM security_user_map WHERE upn IS NOT NULL AND territory_id IS NOT NULL),
+       (SELECT count(*) FROM security_user_map WHERE upn IS NULL OR territory_id IS NULL)
 UNION ALL SELECT 'fact_ticket_sales',
        (SELECT count(DISTINCT ticket_id) FROM tickets WHERE ticket_id IS NOT NULL AND seat_id IS NOT NULL AND game_id IS NOT NULL AND customer_id IS NOT NULL),
        (SELECT count(*) FROM (SELECT DISTINCT * FROM tickets) WHERE ticket_id IS NULL OR seat_id IS NULL OR game_id IS NULL OR customer_id IS NULL)

@@ -6,10 +6,7 @@ micro-batch is merged into the fact with ``foreachBatch``:
 
 * exact repeated rows are dropped and rows without a customer are
   quarantined (one folder per batch id, overwritten if the batch is
-  replayed after a failure);
-* a latest version without a customer retires its ticket: it is kept in
-  storage as a marker, so that an older replay cannot bring the ticket
-  back, and ``current_fact`` leaves it out;
+  replayed after a failure); the ticket stays as its other rows give it;
 * per ticket, the latest extracted version of the batch is kept;
 * a stored ticket is replaced only by a version extracted at the same time
   or later, so a replayed or late old file never rolls a ticket back;
@@ -43,11 +40,11 @@ def _fact_rows(latest: DataFrame) -> DataFrame:
 
 def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, fact_path: str, quarantine_path: str, scratch_root: str) -> None:
     """Merge one micro-batch of ticket feed rows into the fact at ``fact_path``."""
-    rows = distinct_rows(batch.select(*[f.name for f in FEEDS["tickets"].fields]))
+    rows = distinct_rows(batch.select(*[f.name for f in FEEDS["tickets"].fields])).persist()
     rows.filter(F.col("customer_id").isNull()).withColumn("reason", F.lit("customer_id is null")).write.mode(
         "overwrite"
     ).parquet(f"{quarantine_path}/batch={batch_id}")
-    latest = _fact_rows(latest_versions(rows, ["ticket_id", *TICKET_VALUE_COLUMNS, "extracted_at"]))
+    latest = _fact_rows(latest_versions(rows.filter(F.col("customer_id").isNotNull()), ["ticket_id", *TICKET_VALUE_COLUMNS, "extracted_at"]))
 
     def merged_months() -> tuple[DataFrame, list[str | None]]:
         exists = path_exists(spark, fact_path)
@@ -55,6 +52,7 @@ def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, fact_path:
         return _merged(stored, latest)
 
     replace_partitions(spark, merged_months, fact_path, "sale_month", f"{scratch_root}/batch={batch_id}", ("game_id", "sale_date"))
+    rows.unpersist()
 
 
 def _merged(stored: DataFrame, latest: DataFrame) -> tuple[DataFrame, list[str | None]]:
@@ -102,9 +100,8 @@ def ingest_ticket_files(
 
 
 def current_fact(spark: SparkSession, fact_path: str) -> DataFrame:
-    """The streamed ticket fact: current tickets with a customer, without lineage columns."""
-    stored = spark.read.parquet(fact_path)
-    return stored.filter(F.col("customer_id").isNotNull()).select("ticket_id", *TICKET_VALUE_COLUMNS, "revenue")
+    """The streamed ticket fact, without lineage columns."""
+    return spark.read.parquet(fact_path).select("ticket_id", *TICKET_VALUE_COLUMNS, "revenue")
 
 
 def merge_dimension_batch(spark: SparkSession, batch: DataFrame, batch_id: int, feed: str, table_path: str, scratch_root: str) -> None:
