@@ -133,7 +133,9 @@ def _join_series(left: DataFrame, right: DataFrame, keys: Sequence[str], how: st
     return left.join(renamed, same, how).drop(*[f"_of_{k}" for k in keys])
 
 
-def forecast_trend_weekly(series: DataFrame, keys: Sequence[str] = (), days: int = HORIZON_DAYS, min_points: int = TREND_MIN_POINTS) -> DataFrame:
+def forecast_trend_weekly(
+    series: DataFrame, keys: Sequence[str] = (), days: int = HORIZON_DAYS, min_points: int = TREND_MIN_POINTS, anchor: Column | None = None
+) -> DataFrame:
     """Linear trend plus one intercept per weekday, fitted by least squares per series.
 
     ``y = a[weekday] + b·x`` with ``x`` the days since the series' first
@@ -141,8 +143,8 @@ def forecast_trend_weekly(series: DataFrame, keys: Sequence[str] = (), days: int
     within-weekday slope ``b = Σ_w n·covar_w(x, y) / Σ_w n·var_w(x)`` and
     ``a[w] = avg_w(y) − b·avg_w(x)``; a weekday never seen takes
     ``avg(y) − b·avg(x)``.  Only series with at least ``min_points`` points
-    are fitted; forecasts cover the ``days`` days after the last point and
-    are not clipped at 0.
+    are fitted; forecasts cover the ``days`` days after the last point, or
+    after ``anchor``, a column of the keys, and are not clipped at 0.
 
     The per-weekday moments come from exact sums (``n·Σxy − Σx·Σy`` and
     ``n·Σx² − (Σx)²``), and the seven weekday terms are added in weekday
@@ -191,7 +193,7 @@ def forecast_trend_weekly(series: DataFrame, keys: Sequence[str] = (), days: int
         (F.sum("_x").cast("double") / F.count(F.lit(1))).alias("mean_x"),
     )
     model = _join_series(overall, fit, [*keys, "metric"])
-    days_out = model.select(*keys, "metric", "first_date", "b", "mean_y", "mean_x", horizon(F.col("last_date"), days).alias("forecast_date"))
+    days_out = model.select(*keys, "metric", "first_date", "b", "mean_y", "mean_x", horizon(F.col("last_date") if anchor is None else anchor, days).alias("forecast_date"))
     days_out = days_out.withColumn("_wd", F.weekday("forecast_date"))
     intercepts = _join_series(terms, fit, [*keys, "metric"]).select(
         *keys, "metric", "_wd", (F.col("_my") - F.col("b") * F.col("_mx")).alias("_a")

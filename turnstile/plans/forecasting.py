@@ -4,6 +4,7 @@ and the whole forecast run that replaces future rows of the forecast table."""
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -184,8 +185,9 @@ UNION ALL SELECT * FROM ma WHERE metric = 'Attendance' AND (SELECT count(*) FROM
 """
 
 
-def _future_games(t, as_of) -> DataFrame:
-    g = games_dim(t.games).filter(F.col("game_date") >= F.lit(as_of))
+def _future_games(t, as_of: dt.date | None) -> DataFrame:
+    """Games on or after ``as_of``, or all that have a date."""
+    g = games_dim(t.games).filter(F.col("game_date").isNotNull() if as_of is None else F.col("game_date") >= F.lit(as_of))
     return g.select("game_id", "game_date", "is_weekend", F.col("promo_flag").alias("promo"))
 
 
@@ -279,6 +281,102 @@ FROM s, (SELECT max(game_date) AS m FROM games) a, range(1, 57) r(h)
 """
 
 
+def backtest(history: DataFrame, games: DataFrame, as_of: dt.date) -> DataFrame:
+    """Forecast from the first day of every past month as if it were today, and score against what happened.
+
+    ``history`` has a row per game date (game_date, attendance, revenue) and
+    ``games`` a row per game as ``forecast_per_game`` takes them.  The
+    starting day is one more key of the series: each gets the history before
+    it, so all are fitted at once.  Both tables are bounded by the calendar.
+    Forecast dates from ``as_of`` on, and those whose actual value is missing
+    or 0, are not scored.
+    """
+    span = games.agg(F.add_months(F.trunc(F.min("game_date"), "month"), 1).alias("first"), F.trunc(F.lit(as_of), "month").alias("last"))
+    # Without a whole month after the first game there is no starting day.
+    origins = span.filter("first <= last").select(F.explode(F.sequence("first", "last", F.expr("interval 1 month"))).alias("origin"))
+    known = reuse(origins.join(history, F.col("game_date") < F.col("origin")))
+    keys, day_before = ["origin"], F.date_sub("origin", 1)
+    series = fc.history_long(known, keys)
+    ahead = games.join(origins, (F.col("game_date") >= F.col("origin")) & (F.col("game_date") < F.date_add("origin", fc.HORIZON_DAYS)))
+    columns = ["origin", "model", "metric", "forecast_date", "forecast_value"]
+    made = [
+        fc.forecast_ma28(fc.series_stats(series, keys), day_before, keys),
+        fc.forecast_trend_weekly(series.filter(F.col("metric") == "Attendance"), keys, anchor=day_before),
+        fc.forecast_per_game(ahead, fc.per_game_stats(known, keys), keys),
+    ]
+    daily = reduce(DataFrame.unionByName, [m.select(*columns) for m in made]).groupBy(*columns[:4]).agg(F.sum("forecast_value").alias("forecast"))
+    actual = fc.history_long(history).filter((F.col("value") != 0) & (F.col("date") < F.lit(as_of)))
+    actual = actual.select("metric", F.col("date").alias("forecast_date"), F.col("value").cast("double").alias("actual"))
+    miss = F.col("forecast") - F.col("actual")
+    return daily.join(actual, ["metric", "forecast_date"]).groupBy("origin", "model", "metric").agg(
+        F.count(F.lit(1)).alias("dates"), F.avg(F.abs(miss / F.col("actual"))).alias("mape"), F.avg(miss).alias("bias")
+    )
+
+
+def forecast_backtest(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Error and bias of every forecast model from each past month on."""
+    t = tables(spark, tables_dir)
+    return backtest(_history(t), _future_games(t, None), as_of)
+
+
+FORECAST_BACKTEST_SQL = TICKET_FACT_CTE + """,
+g AS (SELECT DISTINCT game_id, game_date, isodow(game_date) >= 6 AS wkd, coalesce(promo_flag, false) AS promo FROM games WHERE game_date IS NOT NULL),
+hist AS (
+  SELECT game_date AS date, sum(scanned_count)::DOUBLE AS attendance, sum(revenue)::DOUBLE AS revenue
+  FROM g LEFT JOIN datt USING (game_id) LEFT JOIN (SELECT game_id, sum(revenue) AS revenue FROM fact GROUP BY 1) USING (game_id) GROUP BY 1
+),
+origins AS (
+  SELECT CAST(unnest(generate_series(date_trunc('month', min(game_date)) + INTERVAL 1 MONTH, TIMESTAMP '2026-01-01', INTERVAL 1 MONTH)) AS DATE) AS origin
+  FROM g
+),
+known AS (SELECT * FROM origins JOIN hist ON date < origin),
+days AS (SELECT origin, CAST(origin + h * INTERVAL 1 DAY AS DATE) AS d FROM origins, range(0, 56) r(h)),
+long AS (
+  SELECT origin, 'Attendance' AS metric, date, attendance AS value, revenue IS NOT NULL AS whole FROM known WHERE attendance IS NOT NULL
+  UNION ALL SELECT origin, 'Revenue', date, revenue, attendance IS NOT NULL FROM known WHERE revenue IS NOT NULL
+),
+ma AS (
+  SELECT origin, metric, avg(value) FILTER (WHERE rn <= 28) AS base, avg(value) FILTER (WHERE isodow(date) >= 6) AS wk,
+         avg(value) FILTER (WHERE isodow(date) < 6) AS wd
+  FROM (SELECT *, row_number() OVER (PARTITION BY origin, metric ORDER BY date DESC) AS rn FROM long) GROUP BY 1, 2
+),
+game AS (
+  SELECT origin, metric, avg(value) AS mean, avg(value) FILTER (WHERE rn <= 28) AS trail, count(*) AS n,
+         avg(value) FILTER (WHERE isodow(date) >= 6) AS wk, avg(value) FILTER (WHERE isodow(date) < 6) AS wd
+  FROM (SELECT *, row_number() OVER (PARTITION BY origin, metric ORDER BY date DESC) AS rn FROM long WHERE whole) GROUP BY 1, 2
+),
+pts AS (
+  SELECT *, datediff('day', min(date) OVER (PARTITION BY origin), date) AS x, isodow(date) AS dow, count(*) OVER (PARTITION BY origin) AS n,
+         min(date) OVER (PARTITION BY origin) AS first_date
+  FROM long WHERE metric = 'Attendance'
+),
+dev AS (SELECT *, x - avg(x) OVER (PARTITION BY origin, dow) AS dx, value - avg(value) OVER (PARTITION BY origin, dow) AS dy FROM pts WHERE n >= 10),
+slope AS (SELECT origin, any_value(first_date) AS first_date, coalesce(sum(dx * dy) / nullif(sum(dx * dx), 0), 0) AS b, avg(value) AS my, avg(x) AS mx FROM dev GROUP BY 1),
+level AS (SELECT origin, dow, avg(value) AS my, avg(x) AS mx FROM dev GROUP BY 1, 2),
+forecast AS (
+  SELECT origin, 'RuleBased-MA28' AS model, metric, d,
+         base * CASE WHEN isodow(d) >= 6 THEN CASE WHEN base = 0 OR wk IS NULL THEN 1.05 ELSE wk / base END
+                     ELSE CASE WHEN base = 0 OR wd IS NULL THEN 0.95 ELSE wd / base END END AS f
+  FROM ma JOIN days USING (origin)
+  UNION ALL
+  SELECT origin, 'TrendWeekly', 'Attendance', d, coalesce(l.my - b * l.mx, s.my - b * s.mx) + b * datediff('day', first_date, d)
+  FROM slope s JOIN days USING (origin) LEFT JOIN level l ON l.origin = s.origin AND l.dow = isodow(d)
+  UNION ALL
+  SELECT origin, 'RuleBased', metric, game_date,
+         sum(CASE WHEN n >= 7 THEN trail WHEN mean <> 0 THEN mean WHEN metric = 'Attendance' THEN 10000.0 ELSE 300000.0 END
+             * CASE WHEN wkd THEN CASE WHEN mean = 0 OR wk IS NULL THEN 1.05 ELSE wk / mean END
+                    ELSE CASE WHEN mean = 0 OR wd IS NULL THEN 0.95 ELSE wd / mean END END
+             * CASE WHEN NOT promo THEN 1.0 WHEN metric = 'Attendance' THEN 1.10 ELSE 1.08 END)
+  FROM game JOIN g ON game_date >= origin AND game_date < origin + INTERVAL 56 DAY GROUP BY 1, 2, 3, 4
+),
+actual AS (
+  SELECT date AS d, 'Attendance' AS metric, attendance AS a FROM hist UNION ALL SELECT date, 'Revenue', revenue FROM hist
+)
+SELECT origin, model, metric, count(*) AS dates, avg(abs((f - a) / a)) AS mape, avg(f - a) AS bias
+FROM forecast JOIN actual USING (d, metric) WHERE a <> 0 AND d < DATE '2026-01-15' GROUP BY 1, 2, 3
+"""
+
+
 def to_stored_rows(new: DataFrame, start_after, created_at: str) -> DataFrame:
     """Shape new forecast rows for the forecast table.
 
