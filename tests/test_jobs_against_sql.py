@@ -7,9 +7,9 @@ import inspect
 import pytest
 
 from tests.compare import rows_equal
-from turnstile.plans import forecasting, governance, kpis, loading, reports, timeseries
+from turnstile.plans import forecasting, governance, kpis, loading, planning, reports, timeseries
 
-MODULES = (kpis, timeseries, reports, forecasting, loading, governance)
+MODULES = (kpis, timeseries, reports, forecasting, loading, governance, planning)
 
 
 def _jobs_with_sql():

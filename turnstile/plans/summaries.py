@@ -65,7 +65,7 @@ def refresh_summaries(spark: SparkSession, fact_path: str, staged: DataFrame, no
         end = F.date_sub(F.add_months("period_start", 1), 1) if grain == "month" else F.date_add("period_start", 6)
         months = [r[0] for r in periods.select(F.explode(F.array(month_key("period_start"), month_key(end)))).distinct().collect()]
         fact = spark.read.parquet(fact_path).filter(in_partitions("sale_month", months))
-        fact = fact.withColumn("period_start", period_start(grain)).join(F.broadcast(periods), "period_start", "left_semi")
+        fact = fact.withColumn("period_start", period_start(grain)).join(periods, "period_start", "left_semi")
         summary = spark.read.parquet(f"{old}/{grain}")
         kept = summary.join(periods, "period_start", "left_anti").withColumn("changed", F.lit(False))
         was = summary.select(F.struct("period_start", F.coalesce("sales_channel_id", F.lit(-1)), F.col("sales_channel_id").isNull()).alias("key"), F.struct(*MEASURES).alias("was"))
