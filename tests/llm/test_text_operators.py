@@ -6,6 +6,7 @@ import base64
 import os
 import random
 import re
+import time
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -207,6 +208,28 @@ def test_urls_are_judged_by_rule_then_by_host(spark):
     assert reputation.host_reputation(outcomes.filter("false")).count() == 0
 
 
+def test_pages_take_the_outcome_of_the_document_they_begin_like(spark):
+    begin = "A first line that is longer than sixty characters, so that its end tells it from another"
+    docs = spark.createDataFrame([(1, f"{begin} one & more.\nx"), (2, f"{begin} two.\ny"), (3, None), (4, "")], "doc_id long, text string")
+    labels = spark.createDataFrame([(1, 0, 0), (2, 1, 0), (3, 0, 1), (4, 0, 1)], "doc_id long, quality int, toxic int")
+    html = "<h1>A first line</h1><p><b>{}</b><br>x</p>"
+    rows = [("http://a.org/1", html.format(f"{begin}  one &amp; more.")), ("http://a.org/1", html.format(f"{begin} one &amp; more.")),
+            ("http://a.org/2", html.format(f"{begin} two.")), ("http://b.org/", html.format("")), ("http://b.org/", None), (None, html.format(f"{begin} two."))]
+    found = queries.page_outcomes(spark.createDataFrame(rows, "url string, html string"), docs, labels)
+    assert sorted(map(tuple, found.collect())) == [("", 0, 1), ("a.org", 0, 1), ("a.org", 1, 2)]
+    record = {r.host: r.pages for r in reputation.host_reputation(found).collect()}
+    assert record == {"": 1, "a.org": 3}
+
+
+def test_every_language_is_learnt_from_its_own_documents(spark):
+    # 70 made-up languages, each with letters of its own; one is a thousand times as frequent as the others.
+    say = lambda k: " ".join(chr(0x4E00 + 40 * k + i) * 3 for i in range(30))
+    rows = [(k, say(k), f"l{k:02}") for k in range(70)] + [(100 + i, say(0), "l00") for i in range(1000)]
+    model = language.fit_text_model(spark.createDataFrame(rows, "doc_id long, text string, lang string"), sample_rows=50)
+    assert len(model.languages) == 70
+    assert all(model.languages[model.posterior(say(k)).argmax()] == f"l{k:02}" for k in range(70))
+
+
 def test_main_text_leaves_out_what_surrounds_the_article():
     page = """<title>t</title><div id=nav><a href=x>menu</a></div><div><div class=post><h1>A &amp; B</h1>
       <p>First <b>bold</b>  paragraph of some length, with words.<p>Second&nbsp;one, longer than the first by a few words.
@@ -228,6 +251,25 @@ def test_main_text_survives_a_wrapper_named_like_a_side_part(wrapper, tag):
     assert main_text(page) == f"{words}\n{words}"
 
 
+def test_main_text_tells_the_article_from_its_comments():
+    own, said = "A short article.", "A reader comments at much greater length than the article has, and goes on."
+    for comment in (f"<div id=comments><article class=comment><p>{said}</article></div>", f"<section class=comments><article>{said}</article></section>"):
+        assert main_text(f"<body><article><p>{own}</article>{comment}") == own
+        assert main_text(f"<main><article><p>{own}</p>{comment}</article></main>") == own
+
+
+def test_main_text_keeps_parts_of_the_article_with_telling_names():
+    page = """<article><h1 id=search>Search</h1><p class=related-work>Others did it.</p><h2 id="search-algorithms">Algorithms</h2>
+      <section id="side-effects"><p>There are <a href=x>some</a>.</section><p class=ad>Buy!</p><div class=related-posts><a href=y>More</a></div></article>"""
+    assert main_text(page) == "Search\nOthers did it.\nAlgorithms\nThere are some."
+
+
+def test_main_text_of_deep_pages_takes_time_by_their_length():
+    start = time.process_time()
+    text = main_text("<p>open<table><tr><td>" + "<div>" * 20_000 + "<p>one<div>two</div>" * 5_000)
+    assert text.count("\n") == 9_999 and time.process_time() - start < 5
+
+
 def test_languages_join_text_markup_and_host(spark):
     said = {"en": "the weather is fine and we walk through the town", "de": "das wetter ist schön und wir gehen durch die stadt"}
     learnt = spark.createDataFrame([(i, said[k], k) for i, k in enumerate(["en", "de"] * 10)], "doc_id long, text string, lang string")

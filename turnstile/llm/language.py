@@ -26,9 +26,8 @@ from turnstile.sources.sinks import run_dir
 #: Runs of three characters are hashed into this many buckets.
 BUCKETS = 1 << 16
 
-#: The text model is fitted on at most about this many documents, and knows at most so many languages.
-SAMPLE_ROWS = 20_000
-MOST_LANGUAGES = 64
+#: The text model is fitted on about this many documents of each language at most.
+SAMPLE_ROWS = 5_000
 
 #: Neighbouring trigrams tell much the same; a text counts as so many independent ones at most.
 MOST_EVIDENCE = 40
@@ -65,12 +64,17 @@ class TextModel:
 
 
 def fit_text_model(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> TextModel:
-    """Trigram frequencies per language of ``docs`` (doc_id, text, lang); rows without text or language do not count."""
+    """Trigram frequencies of every language of ``docs`` (doc_id, text, lang); rows without text or language do not count.
+
+    Each language has a sample of its own, so a rare one is learnt from all
+    of its documents.  Repeated rows are in the sample together or not at all.
+    """
     known = docs.filter("text is not null and lang is not null").select("doc_id", "text", "lang")
-    counts = {r.lang: r["count"] for r in known.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MOST_LANGUAGES).collect()}
+    counts = {r.lang: r["count"] for r in known.groupBy("lang").count().collect()}
     languages = sorted(counts)
-    share = min(1.0, sample_rows / max(1, sum(counts.values())))
-    sample = known.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(1_000_000 * share))
+    # One row for each language.
+    shares = docs.sparkSession.createDataFrame([(lang, min(1.0, sample_rows / n)) for lang, n in counts.items()], "lang string, share double")
+    sample = known.join(F.broadcast(shares), "lang").filter(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000_000)) < 1_000_000_000 * F.col("share"))
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         totals: dict[str, np.ndarray] = {}
@@ -84,7 +88,7 @@ def fit_text_model(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> TextModel
     sums = sample.select("lang", "text").mapInPandas(count, "lang string, bucket int, n long").groupBy("lang", "bucket").agg(F.sum("n").alias("n"))
     table = np.full((len(languages), BUCKETS), 0.5)
     place = {lang: i for i, lang in enumerate(languages)}
-    found = sums.filter(F.col("lang").isin(languages)).toPandas()
+    found = sums.toPandas()
     table[found["lang"].map(place).to_numpy(int), found["bucket"].to_numpy(int)] += found["n"].to_numpy(float)
     return TextModel(languages, np.log(table / table.sum(1, keepdims=True)))
 
@@ -97,7 +101,9 @@ def page_languages(pages: DataFrame, model: TextModel) -> DataFrame:
     """Language of each row of ``pages`` (page_id, url, html): ``lang``, its ``probability``, and what each source says.
 
     Pages without text, address or declared language are judged by the
-    evidence they have.  ``declared`` is the primary tag of the markup's
+    evidence they have.  Of languages that are equally likely, the last by
+    name is given.  Repeated rows count each and get the same result; other
+    columns are not looked at.  ``declared`` is the primary tag of the markup's
     language if the model knows it, else ``other``, or ``none``.  A model
     fitted on no text gives no language.
     """

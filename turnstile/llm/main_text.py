@@ -9,12 +9,14 @@ of the page at least as dense as the thinnest element between it and the body.
 Parts that are never an article's own words (navigation, headers and footers
 of the page, forms, adverts, notices, reader comments, scripts) are cut out
 before densities are taken, by element and by the names in ``class`` and ``id``.
-What such a name or element wraps around the article itself stays.
+What such a name or element wraps around the article itself stays.  The time
+taken grows with the length of a page, however deep its elements are nested.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable
 from html.parser import HTMLParser
 from math import e, log
 
@@ -31,14 +33,21 @@ LEFT_OUT = frozenset(
 #: Those of them that a page may wrap around its article all the same.
 WRAPPERS = frozenset("aside dialog fieldset footer form menu nav".split())
 
-#: Names in ``class``, ``id`` or ``role`` of parts that are not the article's own.
+#: Names in ``class``, ``id`` or ``role`` of parts that are not the article's own, also as a part of a longer name.
 LEFT_OUT_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|breadcrumbs?|comments?|replies|respond|disqus|cookies?|consent|gdpr|notices?"
-    r"|popup|modal|newsletter|subscribe|signup|login|sidebar|side|widget\w*|menu|nav\w*|toolbar|footer|masthead|share|sharing|social|related"
-    r"|recommended|pagination|pager|search|contentinfo|complementary|navigation|skip)(?:$|[\s_-])",
+    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|breadcrumbs?|comments?|replies|respond|disqus|cookies?|consent|gdpr|popup|modal"
+    r"|newsletter|subscribe|signup|login|sidebar|masthead|pagination|pager|contentinfo|complementary|navigation|skip)(?:$|[\s_-])",
     re.IGNORECASE,
 )
 
+#: Words that name such a part alone, but the article's own parts with others (side-effects, related-work).
+DOUBTFUL_NAMES = re.compile(
+    r"(?:^|[\s_-])(?:banner|notices?|side|widget\w*|menu|nav\w*|toolbar|footer|share|sharing|social|related|recommended|search)(?:$|[\s_-])", re.IGNORECASE
+)
+
+#: Pages give headings and paragraphs ids made of their words, so only a whole class tells about them.
+NAMED_BY_WORDS = frozenset("h1 h2 h3 h4 h5 h6 p".split())
+
 #: Elements that begin and end a block of text.
 BLOCKS = frozenset(
     "address article blockquote body center dd details div dl dt figcaption figure h1 h2 h3 h4 h5 h6 header hr html legend li main ol p pre"
@@ -61,10 +70,10 @@ ENDED_BY_SAME = {
 
 
 class Element:
-    __slots__ = ("tag", "parts", "parent", "out", "chars", "tags", "link_chars", "link_tags", "density", "score")
+    __slots__ = ("tag", "parts", "parent", "out", "doubtful", "chars", "tags", "link_chars", "link_tags", "density", "score")
 
     def __init__(self, tag: str, parent: Element | None, out: bool = False):
-        self.tag, self.parent, self.out = tag, parent, out
+        self.tag, self.parent, self.out, self.doubtful = tag, parent, out, False
         self.parts: list[Element | str] = []
         self.density = self.score = 0.0
 
@@ -74,63 +83,85 @@ class TreeBuilder(HTMLParser):
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.root = self.at = Element("html", None)
+        self.root = Element("html", None)
+        #: The open elements, outermost first, and where those of each tag stand among them.
+        self.path = [self.root]
+        self.open: dict[str, list[int]] = {"html": [0]}
+
+    def _innermost(self, tags: Iterable[str]) -> int:
+        return max((self.open[tag][-1] for tag in tags if self.open.get(tag)), default=-1)
 
     def _end(self, tags: set[str], border: set[str]) -> None:
-        node = self.at
-        while node.parent and node.tag not in border:
-            if node.tag in tags:
-                self.at = node.parent
-                return
-            node = node.parent
+        place = self._innermost(tags)
+        if place < 1 or place < self._innermost(border):
+            return
+        for node in reversed(self.path[place:]):
+            self.open[node.tag].pop()
+        del self.path[place:]
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag in ("html", "body") and self.at.tag in ("html", "body", "head"):
+        if tag in ("html", "body") and self.path[-1].tag in ("html", "body", "head"):
             self._end({"head"}, set())
         if tag in BLOCKS:
             self._end({"p"}, {"td", "th", "button", "object", "table"})
         if tag in ENDED_BY_SAME:
             self._end(*ENDED_BY_SAME[tag])
-        names = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role"))
-        in_article = tag in ("html", "body", "article", "main")
-        header = tag == "header" and not self._inside("article", "main")
-        out = tag in LEFT_OUT or header or bool(names and not in_article and LEFT_OUT_NAMES.search(names))
-        node = Element(tag, self.at, out)
-        self.at.parts.append(node)
+        header = tag == "header" and self._innermost(("article", "main")) < 0
+        node = Element(tag, self.path[-1], tag in LEFT_OUT or header)
+        if tag not in ("html", "body", "main"):
+            self._judge_names(node, {name: value or "" for name, value in attrs})
+        node.parent.parts.append(node)
         if tag not in VOID:
-            self.at = node
+            self.open.setdefault(tag, []).append(len(self.path))
+            self.path.append(node)
 
-    def _inside(self, *tags: str) -> bool:
-        node = self.at
-        while node and node.tag not in tags:
-            node = node.parent
-        return node is not None
+    @staticmethod
+    def _judge_names(node: Element, named: dict[str, str]) -> None:
+        if node.tag in NAMED_BY_WORDS:
+            whole, names = named.get("class", ""), ""
+        else:
+            whole = names = " ".join(named.get(name, "") for name in ("class", "id", "role"))
+        alone = [word for word in whole.split() if not re.search("[_-]", word)]
+        if LEFT_OUT_NAMES.search(names) or any(LEFT_OUT_NAMES.search(word) or DOUBTFUL_NAMES.search(word) for word in alone):
+            node.out = True
+        elif DOUBTFUL_NAMES.search(names):
+            node.doubtful = True
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in VOID:
             self._end({tag}, set())
 
     def handle_data(self, data: str) -> None:
-        self.at.parts.append(data)
+        self.path[-1].parts.append(data)
 
 
-def _keep_wrappers(root: Element) -> None:
-    """Keep elements around the page's main part and its longest article, or, if it marks neither, around most of its text."""
-    found, waiting = [], [root]
+def _settle(root: Element) -> None:
+    """Decide on elements with doubtful names, and keep what wraps the article.
+
+    A doubtful name counts if links are half of the text or more.  Elements
+    around the page's main part and its article stay, or, if it marks
+    neither, those around most of its text.  Of several articles, the page's
+    own is inside the fewest parts to leave out; of those, the longest.
+    """
+    found, waiting = [], [(root, 0)]
     while waiting:
-        node = waiting.pop()
-        found.append(node)
-        waiting += [p for p in node.parts if not isinstance(p, str) and (p.tag in WRAPPERS or p.tag not in LEFT_OUT)]
-    for node in reversed(found):
-        node.chars = sum(len(" ".join(p.split())) if isinstance(p, str) else getattr(p, "chars", 0) for p in node.parts)
-    articles = [n for n in found if n.tag == "article" and n.chars]
-    inner = [n for n in found if n.tag == "main" and n.chars] + sorted(articles, key=lambda n: -n.chars)[:1]
+        node, around = waiting.pop()
+        around += node.out
+        found.append((node, around))
+        waiting += [(p, around) for p in node.parts if not isinstance(p, str) and (p.tag in WRAPPERS or p.tag not in LEFT_OUT)]
+    for node, _ in reversed(found):
+        inner = [p for p in node.parts if not isinstance(p, str) and hasattr(p, "chars")]
+        node.chars = sum(len(" ".join(p.split())) for p in node.parts if isinstance(p, str)) + sum(p.chars for p in inner)
+        node.link_chars = node.chars if node.tag == "a" else sum(p.link_chars for p in inner)
+        node.out = node.out or (node.doubtful and 2 * node.link_chars >= node.chars)
+    articles = [(around, -node.chars, k) for k, (node, around) in enumerate(found) if node.tag == "article" and node.chars]
+    inner = [node for node, _ in found if node.tag == "main" and node.chars] + [found[k][0] for *_, k in sorted(articles)[:1]]
     for node in inner:
         while node:
             node.out = False
             node = node.parent
     if not inner:
-        for node in found:
+        for node, _ in found:
             # Navigation, footers and the like are no article, however long.
             if 2 * node.chars > root.chars and (node.tag in ("form", "fieldset") or node.tag not in WRAPPERS | {"header"}):
                 node.out = False
@@ -207,7 +238,7 @@ def main_text(html: str | None) -> str:
     builder = TreeBuilder()
     builder.feed(html)
     builder.close()
-    _keep_wrappers(builder.root)
+    _settle(builder.root)
     elements = _elements(builder.root)
     _measure(elements)
     best = max(elements, key=lambda n: n.score)

@@ -101,13 +101,23 @@ def most_similar_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def page_outcomes(pages: DataFrame, docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Outcome of the pages whose headline opens a labelled document: ``host`` and ``bad`` (low quality or toxic)."""
-    opening = lambda text: F.xxhash64(F.substring(F.btrim(text), 1, 60))
+    """Outcomes of the pages whose first paragraph is the first line of a labelled document: ``host``, ``bad`` and ``pages``.
+
+    ``bad`` is 1 for low quality or toxic text; where several documents begin
+    alike, most of them decide.  Pages without a paragraph have no outcome;
+    repeated pages count each.
+    """
+    plain = lambda text: F.btrim(F.regexp_replace(text, r"[\s\u00A0]+", " "))
+    paragraph = F.regexp_replace(F.regexp_extract("html", r"(?is)</h1>.*?<p\b[^>]*>(.*?)(?:<br\b|</?p\b|</article|$)", 1), "<[^>]*>", "")
+    for reference, character in (("&nbsp;", " "), ("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&#39;", "'"), ("&amp;", "&")):
+        paragraph = F.replace(paragraph, F.lit(reference), F.lit(character))
     marked = labels.groupBy("doc_id").agg(F.max(((F.col("quality") == 0) | (F.col("toxic") == 1)).cast("int")).alias("bad"))
-    known = docs.select("doc_id", opening(F.substring_index("text", "\n", 1)).alias("opening")).join(marked, "doc_id")
-    known = known.groupBy("opening").agg((F.avg("bad") > 0.5).cast("int").alias("bad"))
-    headline = F.replace(F.regexp_extract("html", r"(?s)<h1[^>]*>(.*?)</h1>", 1), F.lit("&amp;"), F.lit("&"))
-    return pages.select(reputation.url_parts(F.col("url"))[0].alias("host"), opening(headline).alias("opening")).join(known, "opening").select("host", "bad")
+    known = docs.select("doc_id", plain(F.substring_index("text", "\n", 1)).alias("opening")).filter("opening <> ''").join(marked, "doc_id")
+    known = known.groupBy(F.xxhash64("opening").alias("opening")).agg((F.avg("bad") > 0.5).cast("int").alias("bad"))
+    # A host's pages that begin alike are counted first, so a frequent beginning is one row for each host.
+    counted = pages.select(reputation.url_parts(F.col("url"))[0].alias("host"), plain(paragraph).alias("opening")).filter("opening <> ''")
+    counted = counted.groupBy("host", F.xxhash64("opening").alias("opening")).agg(F.count("*").alias("pages"))
+    return counted.join(known, "opening").select("host", "bad", "pages")
 
 
 def judged_urls(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -60,11 +60,13 @@ def _moments(counts: DataFrame) -> tuple[float, float]:
 def host_reputation(outcomes: DataFrame) -> DataFrame:
     """Estimated rate of bad pages per host of ``outcomes`` (host, bad 0 or 1): ``host``, ``pages``, ``rate``, ``lower``.
 
+    A row of ``outcomes`` is a page, or so many as its column ``pages`` says.
     The registered domain is a host's last two labels, the suffix its last.
     Rows without host or outcome do not count; without any row there is no host.
     """
     known = outcomes.filter("host is not null and bad is not null")
-    hosts = known.groupBy("host").agg(F.count("*").alias("pages"), F.sum(F.col("bad").cast("int")).alias("bad"))
+    pages = F.col("pages") if "pages" in outcomes.columns else F.lit(1)
+    hosts = known.groupBy("host").agg(F.sum(pages).alias("pages"), F.sum(pages * F.col("bad").cast("int")).alias("bad"))
     hosts = hosts.withColumns({"domain": F.substring_index("host", ".", -2), "suffix": F.substring_index("host", ".", -1)})
     rate, worth = _moments(hosts)
 
