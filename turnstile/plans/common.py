@@ -6,14 +6,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 from turnstile.operators.facts import ticket_fact
 from turnstile.sources.tables import Tables
+from turnstile.sources.warehouse import StarTables
 
 
-def tables(spark: SparkSession, tables_dir: str) -> Tables:
-    return Tables(spark, tables_dir)
+def tables(spark: SparkSession, source: str | Tables) -> Tables:
+    """The tables of a folder of feeds, or ``source`` itself if it is a loaded star."""
+    return source if isinstance(source, Tables) else Tables(spark, source)
 
 
 def fact(t: Tables, *columns: str) -> DataFrame:
-    """The ticket fact with the given columns (revenue added when priced)."""
+    """The ticket fact with the given columns (revenue added when priced).
+
+    The feed's versions are reduced to the latest of each ticket; a loaded
+    star has them already.
+    """
+    if isinstance(t, StarTables):
+        priced = ["revenue"] if {"price_paid", "discount"} <= set(columns) else []
+        return t.tickets.select(*dict.fromkeys(["ticket_id", "customer_id", *columns, *priced]))
     return ticket_fact(t.tickets, columns)
 
 

@@ -21,7 +21,6 @@ from turnstile.operators.ids import assign_ids
 from turnstile.plans.common import tables
 from turnstile.sources.sinks import (
     in_partitions,
-    path_exists,
     remove_own_folder,
     replace_partitions,
     run_dir,
@@ -29,6 +28,7 @@ from turnstile.sources.sinks import (
     write_ticket_fact,
 )
 from turnstile.sources.tables import check_schema, split_rejects
+from turnstile.sources.warehouse import LOAD_LOG, STAR_TABLES, star_table
 
 RUN_AT = "2026-01-15 09:30:00"
 
@@ -211,32 +211,11 @@ def load_ticket_batch(spark: SparkSession, fact_path: str, staged: DataFrame, no
     return spark.read.parquet(fact_path)
 
 
-LOAD_LOG = (
-    "pipeline string, status string, rows_loaded bigint, rows_rejected bigint, "
-    "started_at timestamp_ntz, ended_at timestamp_ntz, location string, rows_before bigint, inserted bigint, matched bigint"
-)
-
-STAR_TABLES = (
-    "dim_game", "dim_seat", "dim_customer", "dim_channel", "dim_plan", "dim_territory",
-    "security_user_map", "fact_ticket_sales", "fact_renewals", "fact_attendance",
-)
-
-
 def _clock() -> datetime:
     """The time in UTC, which never goes back an hour."""
     return datetime.now(UTC).replace(tzinfo=None)
 
 
-def star_table(spark: SparkSession, warehouse: str, table: str) -> DataFrame | None:
-    """A table of the star as the last finished load left it; None before the first load."""
-    log = f"{warehouse}/load_audit"
-    if not path_exists(spark, log):
-        return None
-    newest = spark.read.schema(LOAD_LOG).parquet(log).filter(F.col("pipeline") == table)
-    location = newest.agg(F.max_by("location", "ended_at")).first()[0]
-    return spark.read.parquet(location) if location else None
-
-
 def star_load(spark: SparkSession, t, warehouse: str, now: str) -> DataFrame:
     """Load all ten feeds into the star at ``warehouse``, in order: six dimensions,
     the access map, then the ticket, renewal and attendance facts.
@@ -266,7 +245,7 @@ def star_load(spark: SparkSession, t, warehouse: str, now: str) -> DataFrame:
     base = f"{warehouse}/loads/{uuid.uuid4().hex[:12]}"
     stamp = F.lit(now).cast("timestamp_ntz")
     done = []
-    found = {table: star_table(spark, warehouse, table) for table in STAR_TABLES}
+    found = {table: star_table(spark, warehouse, table) for table in STAR_TABLES.values()}
     before = {table: 0 if old is None else old.count() for table, old in found.items()}
 
     def finish(
@@ -286,15 +265,8 @@ def star_load(spark: SparkSession, t, warehouse: str, now: str) -> DataFrame:
     def stored(table: str, like: DataFrame) -> DataFrame:
         return empty_like(spark, like) if found[table] is None else found[table]
 
-    dims = [
-        ("games", "dim_game"),
-        ("seats", "dim_seat"),
-        ("customers", "dim_customer"),
-        ("channels", "dim_channel"),
-        ("plans", "dim_plan"),
-        ("territories", "dim_territory"),
-    ]
-    for feed, table in dims:
+    for feed in ("games", "seats", "customers", "channels", "plans", "territories"):
+        table = STAR_TABLES[feed]
         started = _clock()
         staged = distinct_rows(check_schema(t[feed], feed))
         split = split_rejects(staged, feed)
