@@ -109,13 +109,43 @@ def test_every_stretch_of_the_mix_follows_the_weights(spark):
     assert sorted(r.doc.slot for r in mixed) == list(range(1000))
     lane_of = {r.slot: r.lane for r in mixed}
     assert len({(r.slot, r.place) for r in mixed}) == 1000 and sorted(lane_of) == list(range(250))
-    share = mixing.shares_of_cycle({0: 3.0, 1: 2.0, 2: 5.0 / 980 * 20})
+    share = {0: 3.0, 1: 2.0, 2: 5.0 / 980 * 20}
     done = Counter()
     for slot in range(200):
         done[lane_of[slot]] += 1
         if done[1] == 70:
             break
-        assert all(abs(done[lane] - (slot + 1) * share[lane] / mixing.CYCLE) < 1 for lane in share)
+        assert all(abs(done[lane] - (slot + 1) * share[lane] / sum(share.values())) < 1 for lane in share)
+
+
+def test_equal_sources_stay_within_a_block_of_their_share():
+    for n in (3, 7, 999):
+        share = mixing.shares_of_cycle(dict.fromkeys(range(n), 1.0))
+        assert len(set(share.values())) == 1
+    rows = mixing.schedule(dict.fromkeys(range(3), 7000), dict.fromkeys(range(3), 0.2))
+    lane_of = {}
+    for lane, first, end, first_slot, cycle, share, slots in rows:
+        for block in range(first, end):
+            cycles, rest = divmod(block - first, share)
+            lane_of[first_slot + cycles * cycle + slots[rest]] = lane
+    done = Counter()
+    for slot in range(20_000):
+        done[lane_of[slot]] += 1
+        assert all(abs(done[lane] - (slot + 1) / 3) < 1 for lane in range(3))
+
+
+@pytest.mark.parametrize("weighted", [False, True])
+def test_many_small_sources_are_mixed_too(spark, weighted):
+    # 1,200 sources of 8 documents each; with weights, the second half shall come up three times as often.
+    docs = spark.range(9600).select(F.col("id").alias("doc_id"), F.concat(F.lit("s"), F.col("id") % 1200).alias("source"))
+    weights = {f"s{k}": 1.0 if k < 600 else 3.0 for k in range(1200)} if weighted else None
+    mixed = sorted(mixing.mix(docs, weights=weights, block_docs=1).collect(), key=lambda r: (r.slot, r.place))
+    assert sorted(r.doc.doc_id for r in mixed) == list(range(9600))
+    start = Counter(r.doc.source for r in mixed[:2400])
+    if weighted:
+        assert all(abs(start[f"s{k}"] - (1 if k < 600 else 3)) <= 1 for k in range(1200))
+    else:
+        assert set(start.values()) == {2} and len(start) == 1200
 
 
 def test_toxicity_finds_insults_in_documents_not_fitted_on(spark):
