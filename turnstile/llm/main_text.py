@@ -108,7 +108,7 @@ class TreeBuilder(HTMLParser):
             self._end(*ENDED_BY_SAME[tag])
         header = tag == "header" and self._innermost(("article", "main")) < 0
         node = Element(tag, self.path[-1], tag in LEFT_OUT or header)
-        if tag not in ("html", "body", "main"):
+        if attrs and tag not in ("html", "body", "main"):
             self._judge_names(node, {name: value or "" for name, value in attrs})
         node.parent.parts.append(node)
         if tag not in VOID:
