@@ -9,7 +9,7 @@ from tests.conftest import duck_for
 from turnstile.plans import kpis, reports, timeseries
 from turnstile.plans.common import fact
 from turnstile.plans.loading import star_load
-from turnstile.plans.report_tables import REPORTS, refresh_report_tables
+from turnstile.plans.report_tables import REPORT_PAGES_BY_USER_SQL, REPORTS, refresh_report_tables, write_user_pages
 from turnstile.sources.sinks import run_dir
 from turnstile.sources.tables import Tables
 from turnstile.sources.warehouse import StarTables
@@ -46,3 +46,13 @@ def test_report_tables_match_sql_over_what_was_loaded(spark, odd_dir, star):
         assert ok, f"{name}: {why}"
         values = [row[table.columns.index(column)] for row in want]
         assert totals[name][0] == len(want) and float(totals[name][1]) == pytest.approx(float(sum(v for v in values if v is not None)), abs=0.01)
+
+
+def test_each_user_has_a_page_of_their_own(spark, odd_dir, star):
+    folder = run_dir(spark, "test_report_tables/pages")
+    pages = write_user_pages(spark, star, folder)
+    ok, why = rows_equal(pages.collect(), duck_for(odd_dir).execute(REPORT_PAGES_BY_USER_SQL).fetchall())
+    assert ok, why
+    stored = spark.read.parquet(folder)
+    assert stored.filter("page_of <> upn").isEmpty()
+    assert stored.select("page_of").distinct().count() == pages.select("upn").distinct().count() > 1

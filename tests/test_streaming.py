@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 import tempfile
 from decimal import Decimal
 
@@ -10,7 +11,9 @@ import pytest
 
 from turnstile.sources import sinks
 from turnstile.sources.schemas import FEEDS
+from turnstile.streaming.changes import watch_ticket_files
 from turnstile.streaming.ingest import current_fact, ingest_ticket_files, merge_batch
+from turnstile.streaming.staging import rejected, stage_feed_files, staged, staging_profile
 
 
 def _row(tid, extracted, price, customer=7, sale="2025-01-02 10:00:00", name=None):
@@ -106,3 +109,49 @@ def test_a_batch_stopped_between_writes_is_finished_by_its_replay(spark, monkeyp
     merge(moved, 1)
     got = sorted((r.ticket_id, r.price_paid, r.sale_date.month) for r in current_fact(spark, f"{base}/fact").collect())
     assert got == [(1, Decimal("40.00"), 2), (2, Decimal("7.00"), 2)]
+
+
+def test_changes_to_sold_tickets_are_reported_once(spark):
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+
+    def watch():
+        watch_ticket_files(spark, f"{base}/landing", f"{base}/changes", f"{base}/ck").awaitTermination()
+        rows = spark.read.parquet(f"{base}/changes").orderBy("ticket_id", "extracted_at").collect()
+        return [(r.ticket_id, r.extracted_at.day, r.previous_extracted_at.day, r.changed_columns, r.revenue_change, r.refunded) for r in rows]
+
+    sold = _row(1, "2025-01-03 09:00:00", "50.00")
+    _land(spark, f"{base}/landing/a", [sold, sold, _row(1, "2025-01-04 09:00:00", "45.00"), _row(2, "2025-01-03 09:00:00", "20.00")])
+    repriced = (1, 4, 3, ["price_paid"], Decimal("-5.00"), False)
+    assert watch() == [repriced]
+    # A replay, a version without any change, a refund, and a ticket that loses its customer.
+    _land(spark, f"{base}/landing/b", [sold, _row(1, "2025-01-05 09:00:00", "45.00"), _row(1, "2025-01-06 09:00:00", "0.00")])
+    _land(spark, f"{base}/landing/c", [_row(2, "2025-01-07 09:00:00", "20.00", customer=None)])
+    expected = [repriced, (1, 6, 5, ["price_paid"], Decimal("-45.00"), True), (2, 7, 3, ["customer_id"], Decimal("0.00"), False)]
+    assert watch() == expected
+    assert watch() == expected
+
+
+def _write(folder, name, text):
+    os.makedirs(folder, exist_ok=True)
+    with open(f"{folder}/{name}", "w", encoding="utf-8", newline="") as file:
+        file.write(text)
+
+
+def test_csv_files_are_staged_unchanged_and_unreadable_rows_quarantined(spark):
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+
+    def stage():
+        stage_feed_files(spark, f"{base}/landing", "territories", f"{base}/staging", f"{base}/ck").awaitTermination()
+        return sorted((tuple(r) for r in staged(spark, f"{base}/staging", "territories").collect()), key=repr)
+
+    # The files are made up for the test, their damage included.
+    _write(f"{base}/landing", "a.csv", 'territory_id,territory_name,rep_id,region\n1," North, ""É""\nside ",7,""\n1," North, ""É""\nside ",7,""\n2,West\nx,South,8,\n')
+    north = (1, ' North, "É"\nside ', 7, "")
+    assert stage() == [north, north]
+    bad = {r.reason: r.text for r in rejected(spark, f"{base}/staging", "territories").collect()}
+    assert bad == {"wrong number of fields": "2,West", "territory_id is not a int": "x,South,8,"}
+    _write(f"{base}/landing", "b.csv", "region,rep_id,territory_name,territory_id\n,,East,3\n")
+    _write(f"{base}/landing", "c.csv", "a,b,c,d\n4,Else,1,z\n")
+    assert stage() == [north, north, (3, "East", None, None)] == stage()
+    profile = {r.column_name: tuple(r)[2:] for r in staging_profile(spark, f"{base}/staging", ["territories"]).collect()}
+    assert profile == {"territory_id": (3, 0, 2, 4), "territory_name": (3, 0, 2, 4), "rep_id": (3, 1, 1, 4), "region": (3, 1, 1, 4)}

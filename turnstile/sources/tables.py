@@ -99,7 +99,8 @@ def split_rejects(df: DataFrame, feed: str, required: tuple[str, ...] | None = N
     )
 
 
-def _typed(raw: Column, dt: T.DataType) -> Column:
+def typed_value(raw: Column, dt: T.DataType) -> Column:
+    """A feed's text as a value of its column's type; NULL if it is none."""
     if isinstance(dt, T.BooleanType):
         s = F.lower(F.trim(raw))
         return (
@@ -145,7 +146,7 @@ def read_feed(spark: SparkSession, path: str, feed: str, with_file_name: bool =
             cols.append(F.col("_metadata.file_name").alias(f.name))
             continue
         src = F.col(f"`{header[f.name]}`")
-        typed = _typed(src, f.dataType)
+        typed = typed_value(src, f.dataType)
         cols.append(typed.alias(f.name))
         checks.append(F.when(src.isNotNull() & typed.isNull(), F.lit(f"{f.name} is not a {f.dataType.simpleString()}")))
     if with_file_name and "source_file" not in [f.name for f in declared.fields]:
