@@ -13,10 +13,10 @@ import argparse
 import inspect
 import sys
 
-from turnstile.plans import forecasting, governance, kpis, loading, reports, timeseries
+from turnstile.plans import forecasting, governance, kpis, loading, planning, report_tables, reports, scoring, timeseries
 from turnstile.session import build_session
 
-MODULES = (kpis, timeseries, reports, forecasting, loading, governance)
+MODULES = (kpis, timeseries, reports, forecasting, planning, loading, report_tables, scoring, governance)
 
 
 def jobs() -> dict:
