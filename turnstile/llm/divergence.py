@@ -30,7 +30,7 @@ LEAST_DOCS = 3
 MOST_TERMS = 2**31 - 1
 
 #: Different terms of a language, rare ones too, whose vocabulary the driver takes at once.
-TERMS_AT_ONCE = 2_000_000
+TERMS_AT_ONCE = 1_000_000
 
 #: Terms reported for a source.
 BEST_TERMS = 200
