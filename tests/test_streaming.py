@@ -11,7 +11,7 @@ import pytest
 
 from turnstile.sources import sinks
 from turnstile.sources.schemas import FEEDS
-from turnstile.streaming.changes import watch_ticket_files
+from turnstile.streaming.changes import new_versions, report_batch, watch_ticket_files
 from turnstile.streaming.ingest import current_fact, ingest_ticket_files, merge_batch
 from turnstile.streaming.staging import rejected, stage_feed_files, staged, staging_profile
 
@@ -131,6 +131,26 @@ def test_changes_to_sold_tickets_are_reported_once(spark):
     assert watch() == expected
 
 
+def test_a_repeated_batch_reports_its_changes_once(spark):
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+
+    def report(rows, number):
+        report_batch(spark, spark.createDataFrame(rows, FEEDS["tickets"]), number, f"{base}/changes", f"{base}/versions")
+
+    report([_row(1, "2025-01-03 09:00:00", "50.00")], 0)
+    for _ in range(2):
+        report([_row(1, "2025-01-05 09:00:00", "40.00"), _row(1, "2025-01-05 09:00:00", "40.00")], 1)
+    report([_row(1, "2025-01-03 09:00:00", "50.00"), _row(1, "2025-01-06 09:00:00", "30.00")], 2)
+    got = sorted((r.old_price_paid, r.new_price_paid) for r in spark.read.parquet(f"{base}/changes").collect())
+    assert got == [(Decimal("40.00"), Decimal("30.00")), (Decimal("50.00"), Decimal("40.00"))]
+
+
+def test_versions_are_paired_without_a_call_per_ticket(spark):
+    tickets = spark.createDataFrame([_row(1, "2025-01-03 09:00:00", "50.00")], FEEDS["tickets"])
+    plan = new_versions(tickets, new_versions(tickets))._jdf.queryExecution().executedPlan().toString()
+    assert "Window" in plan and "Python" not in plan and "Pandas" not in plan
+
+
 def _write(folder, name, text):
     os.makedirs(folder, exist_ok=True)
     with open(f"{folder}/{name}", "w", encoding="utf-8", newline="") as file:

@@ -1,90 +1,89 @@
 """Report each change to a ticket already sold, as its extracts arrive.
 
-The stream remembers the last version of every ticket and pairs each new
-version with it.  Memory and output share one checkpoint: a stream that was
-stopped goes on where it ended and the file sink lists every change once.
-For large histories, keep the memory on local disks instead of the heap by
-setting ``spark.sql.streaming.stateStore.providerClass`` to Spark's RocksDB
-provider.
+Every micro-batch stores the last version of each ticket it brings, and pairs
+each new version with the one before it, from the batch itself or from what
+earlier batches stored.  The batch's folders are named by its number: a batch
+that is repeated after a failure reads only what came before it and replaces
+its own folders, so every change is listed once.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from turnstile.functions.columns import revenue
 from turnstile.sources.schemas import FEEDS, TICKET_VALUE_COLUMNS
 
-#: A version travels as text, which holds every id, amount and time exactly, NULL included.
 VERSION = ["extracted_at", *TICKET_VALUE_COLUMNS]
-_TEXT = ", ".join(f"{c} string" for c in VERSION)
-_PAIR = ["ticket_id", *[f"old_{c}" for c in VERSION], *[f"new_{c}" for c in VERSION]]
-
-
-def _with_previous(key: tuple, batches: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """The new versions of one ticket, each beside the one before it; versions seen before give nothing."""
-    last = tuple(state.get) if state.exists else None
-    versions = {row[1]: row[1:] for batch in batches for row in batch.itertuples(index=False, name=None)}
-    pairs = []
-    for extracted_at in sorted(versions):
-        if last is None or extracted_at > last[0]:
-            if last is not None:
-                pairs.append((*key, *last, *versions[extracted_at]))
-            last = versions[extracted_at]
-    state.update(last)
-    if pairs:
-        yield pd.DataFrame(pairs, columns=_PAIR)
 
 
-def ticket_changes(tickets: DataFrame) -> DataFrame:
-    """One row per version that differs from the ticket's previous one, of a stream of ticket rows.
+def new_versions(tickets: DataFrame, known: DataFrame | None = None) -> DataFrame:
+    """The versions that ``tickets`` adds to the ``known`` ones, each with the one before it as ``old``.
 
-    Rows must arrive in the order of ``extracted_at`` from batch to batch, in
-    any order within one.  A row no later than the ticket's last known version
-    is a replay and is passed over.
+    Only those are given that a ticket ends with (``is_last``) or that have a
+    previous version.  A row no later than the ticket's last known version is
+    a replay and is passed over.
     """
-    pairs = (
-        tickets.select("ticket_id", *[F.col(c).cast("string").alias(c) for c in VERSION])
-        .groupBy("ticket_id")
-        .applyInPandasWithState(
-            _with_previous,
-            "ticket_id bigint, " + ", ".join(f"{c} string" for c in _PAIR[1:]),
-            _TEXT,
-            "append",
-            GroupStateTimeout.NoTimeout,
-        )
+    rows = tickets.select("ticket_id", *VERSION, F.lit(False).alias("is_known"))
+    if known is not None:
+        of_batch = known.join(tickets.select("ticket_id"), "ticket_id", "left_semi")
+        rows = rows.unionByName(of_batch.select("ticket_id", *VERSION, F.lit(True).alias("is_known")))
+    in_order = Window.partitionBy("ticket_id").orderBy("extracted_at")
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    last_known = F.max(F.when(F.col("is_known"), F.col("extracted_at"))).over(whole)
+    is_next = F.col("last_known").isNull() | (F.col("extracted_at") > F.col("last_known"))
+    is_start = F.col("is_known") & (F.col("extracted_at") == F.col("last_known"))
+    return (
+        rows.withColumn("last_known", last_known)
+        .filter(is_next | is_start)
+        .withColumn("old", F.lag(F.struct(*VERSION)).over(in_order))
+        .withColumn("next_at", F.lead("extracted_at").over(in_order))
+        # Copies of a version stand side by side; only the first has an older version before it.
+        .filter(~F.col("is_known") & ((F.col("old.extracted_at") < F.col("extracted_at")) | F.col("next_at").isNull()))
+        .select("ticket_id", *VERSION, "old", F.col("next_at").isNull().alias("is_last"))
     )
-    types = {f.name: f.dataType for f in FEEDS["tickets"].fields}
-    old, new = ({c: F.col(f"{side}_{c}").cast(types[c]) for c in VERSION} for side in ("old", "new"))
-    differing = [F.when(~F.col(f"old_{c}").eqNullSafe(F.col(f"new_{c}")), F.lit(c)) for c in TICKET_VALUE_COLUMNS]
-    change = revenue(new["price_paid"], new["discount"]) - revenue(old["price_paid"], old["discount"])
-    return pairs.select(
+
+
+def ticket_changes(versions: DataFrame) -> DataFrame:
+    """One row per version that differs from the ``old`` one before it."""
+    differing = [F.when(~F.col(c).eqNullSafe(F.col(f"old.{c}")), F.lit(c)) for c in TICKET_VALUE_COLUMNS]
+    change = revenue() - revenue(F.col("old.price_paid"), F.col("old.discount"))
+    return versions.filter(F.col("old.extracted_at") < F.col("extracted_at")).select(
         "ticket_id",
-        new["extracted_at"].alias("extracted_at"),
-        old["extracted_at"].alias("previous_extracted_at"),
+        "extracted_at",
+        F.col("old.extracted_at").alias("previous_extracted_at"),
         F.array_compact(F.array(*differing)).alias("changed_columns"),
-        old["seat_id"].alias("old_seat_id"),
-        new["seat_id"].alias("new_seat_id"),
-        old["price_paid"].alias("old_price_paid"),
-        new["price_paid"].alias("new_price_paid"),
+        F.col("old.seat_id").alias("old_seat_id"),
+        F.col("seat_id").alias("new_seat_id"),
+        F.col("old.price_paid").alias("old_price_paid"),
+        F.col("price_paid").alias("new_price_paid"),
         change.cast("decimal(20,2)").alias("revenue_change"),
-        F.coalesce((old["price_paid"] > 0) & (new["price_paid"] == 0), F.lit(False)).alias("refunded"),
+        F.coalesce((F.col("old.price_paid") > 0) & (F.col("price_paid") == 0), F.lit(False)).alias("refunded"),
     ).filter(F.size("changed_columns") > 0)
 
 
+def report_batch(spark: SparkSession, batch: DataFrame, batch_id: int, changes_path: str, versions_path: str) -> None:
+    """Store the new versions of one micro-batch, then list its changes."""
+    known = spark.read.parquet(versions_path).filter((F.col("batch") < batch_id) & F.col("is_last")) if batch_id else None
+    own = f"{versions_path}/batch={batch_id}"
+    new_versions(batch, known).write.mode("overwrite").parquet(own)
+    ticket_changes(spark.read.parquet(own)).write.mode("overwrite").parquet(f"{changes_path}/batch={batch_id}")
+
+
 def watch_ticket_files(spark: SparkSession, landing_dir: str, changes_path: str, checkpoint_dir: str) -> StreamingQuery:
-    """Start a stream that appends the changes in the landed extracts to ``changes_path``, then stops; run it again for new files."""
+    """Start a stream that adds the changes in the landed extracts to ``changes_path``, then stops; run it again for new files.
+
+    Extracts must arrive in the order of ``extracted_at`` from batch to batch,
+    in any order within one.  The last versions are kept in the checkpoint's
+    folder; each checkpoint needs a ``changes_path`` of its own.
+    """
     tickets = spark.readStream.schema(FEEDS["tickets"]).option("recursiveFileLookup", "true").parquet(landing_dir)
     return (
-        ticket_changes(tickets)
-        .writeStream.format("parquet")
-        .option("path", changes_path)
+        tickets.writeStream.foreachBatch(
+            lambda batch, batch_id: report_batch(spark, batch, batch_id, changes_path, f"{checkpoint_dir}/versions")
+        )
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
         .start()
