@@ -151,6 +151,15 @@ def test_versions_are_paired_without_a_call_per_ticket(spark):
     assert "Window" in plan and "Python" not in plan and "Pandas" not in plan
 
 
+def test_the_staging_profile_does_not_copy_rows_for_every_column(spark):
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    # The file is made up for the test.
+    _write(f"{base}/landing", "a.csv", "sales_channel_id,channel_name\n1,Web\n")
+    stage_feed_files(spark, f"{base}/landing", "channels", f"{base}/staging", f"{base}/ck").awaitTermination()
+    plan = staging_profile(spark, f"{base}/staging", ["channels"])._jdf.queryExecution().executedPlan().toString()
+    assert "Expand" not in plan
+
+
 def _write(folder, name, text):
     os.makedirs(folder, exist_ok=True)
     with open(f"{folder}/{name}", "w", encoding="utf-8", newline="") as file:

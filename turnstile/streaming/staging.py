@@ -33,25 +33,32 @@ def type_rows(raw: DataFrame, feed: str) -> DataFrame:
 
     ``raw`` has the fields of each line as the array ``fields``, its ``file``
     and, where the number of fields is wrong, its ``text``.  Adds ``reason``,
-    which is NULL for a good row.  One header row per file is joined to the
+    which is NULL for a good row, as is its ``text`` then.  One header row per file is joined to the
     file's lines; how many there are is bounded by the files of a batch.
     """
     columns = FEEDS[feed].fields
-    is_header = F.coalesce(F.array_sort("fields") == F.array(*[F.lit(c) for c in sorted(f.name for f in columns)]), F.lit(False))
-    headers = raw.filter(is_header).groupBy("file").agg(F.first("fields").alias("header"))
+    names = sorted(f.name for f in columns)
+    # Few other rows begin with a column's name, so few have their fields sorted.
+    is_header = F.coalesce(F.get("fields", F.lit(0)).isin(names) & (F.array_sort("fields") == F.array(*[F.lit(c) for c in names])), F.lit(False))
+    places = F.array(*[(F.array_position("fields", f.name) - 1).cast("int") for f in columns])
+    headers = raw.filter(is_header).groupBy("file").agg(F.first(places).alias("places"))
     rows = raw.filter(~is_header).join(F.broadcast(headers), "file", "left")
-    values = {f.name: F.get("fields", (F.array_position("header", f.name) - 1).cast("int")) for f in columns}
+    values = {f.name: F.get("fields", F.get("places", F.lit(i))) for i, f in enumerate(columns)}
     typed = {name: typed_value(value, FEEDS[feed][name].dataType) for name, value in values.items()}
     misfits = [
         F.when(values[f.name].isNotNull() & typed[f.name].isNull(), F.lit(f"{f.name} is not a {f.dataType.simpleString()}")) for f in columns
     ]
+    # A lambda keeps these many expressions out of one generated method, which would be too long for the JVM to compile.
+    found = F.filter(F.array(*misfits), lambda misfit: misfit.isNotNull())
     reason = (
-        F.when(F.col("header").isNull(), "the file does not name the feed's columns")
+        F.when(F.col("places").isNull(), "the file does not name the feed's columns")
         .when(F.col("text").isNotNull(), "wrong number of fields")
-        .otherwise(F.nullif(F.concat_ws("; ", *misfits), F.lit("")))
+        .otherwise(F.nullif(F.array_join(found, "; "), F.lit("")))
     )
     line = F.to_csv(F.struct(*[F.get("fields", F.lit(i)).alias(f"f{i}") for i in range(len(columns))]), CSV_OPTIONS)
-    return rows.select(*[typed[f.name].alias(f.name) for f in columns], "file", F.coalesce("text", line).alias("text"), reason.alias("reason"))
+    checked = rows.select(*[typed[f.name].alias(f.name) for f in columns], "file", F.col("text").alias("_text"), "fields", reason.alias("reason"))
+    text = F.when(F.col("reason").isNotNull(), F.coalesce("_text", line))
+    return checked.select(*[f.name for f in columns], "file", text.alias("text"), "reason")
 
 
 def _stage_batch(raw: DataFrame, batch_id: int, feed: str, staging_dir: str) -> None:
@@ -97,16 +104,17 @@ def rejected(spark: SparkSession, staging_dir: str, feed: str) -> DataFrame:
 def staging_profile(spark: SparkSession, staging_dir: str, feeds: list[str]) -> DataFrame:
     """Per feed and column: rows staged, NULLs, distinct values, and how many rows of the feed were rejected."""
 
-    def profile(feed: str) -> DataFrame:
-        names = FEEDS[feed].fieldNames()
-        figures = [
-            F.struct(
-                F.lit(feed).alias("feed"), F.lit(c).alias("column_name"), F.count(F.lit(1)).alias("rows"),
-                F.count_if(F.col(c).isNull()).alias("nulls"), F.count_distinct(c).alias("distinct_values"),
-            )
-            for c in names
-        ]
-        refused = rejected(spark, staging_dir, feed).agg(F.count(F.lit(1))).scalar()
-        return staged(spark, staging_dir, feed).agg(F.array(*figures).alias("f")).select(F.inline("f")).withColumn("rejected", refused)
-
-    return reduce(DataFrame.unionByName, [profile(feed) for feed in feeds])
+    def profile(feed: str, column: str, refused: int) -> DataFrame:
+        # One narrow aggregate a column: counting all columns' values at once would copy each row for every column.
+        values = staged(spark, staging_dir, feed).groupBy(F.col(column).alias("value")).agg(F.count(F.lit(1)).alias("n"))
+        return values.agg(
+            F.coalesce(F.sum("n"), F.lit(0)).alias("rows"),
+            F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).alias("nulls"),
+            F.count("value").alias("distinct_values"),
+        ).select(F.lit(feed).alias("feed"), F.lit(column).alias("column_name"), "rows", "nulls", "distinct_values", F.lit(refused).cast("bigint").alias("rejected"))
+
+    profiles = []
+    for feed in feeds:
+        refused = rejected(spark, staging_dir, feed).count()
+        profiles += [profile(feed, column, refused) for column in FEEDS[feed].fieldNames()]
+    return reduce(DataFrame.unionByName, profiles)
