@@ -10,7 +10,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from turnstile.operators.loads import stage_tickets
+from turnstile.operators.loads import latest_of_extracts, stage_tickets
 from turnstile.plans.governance import refresh_partitioned_copy
 from turnstile.plans.loading import load_ticket_batch, star_load, star_table
 from turnstile.sources.schemas import FEEDS
@@ -110,3 +110,14 @@ def test_star_loads_again_into_the_same_warehouse(spark, sf001):
     assert dict(loaded.collect()) == {"2026-01-15 09:30:00": first["fact_renewals"].row_count, "2026-01-16 09:30:00": undated}
     log = spark.read.parquet(f"{base}/load_audit")
     assert log.count() == 20 and log.filter("ended_at <= started_at").count() == 0
+
+
+def test_tickets_of_many_extracts_are_picked_with_one_shuffle(spark):
+    old, new = _feed_row(1, "2025-01-05 10:00:00"), (*_feed_row(1, "2025-01-05 10:00:00", "8.00")[:-1], dt.datetime(2026, 1, 11))
+    latest = latest_of_extracts(spark.createDataFrame([old, new, old, new, _feed_row(2, "2025-01-05 10:00:00")], FEEDS["tickets"]))
+    assert latest._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert sorted((r.ticket_id, r.price_paid) for r in latest.collect()) == [(1, Decimal("8.00")), (2, Decimal("10.00"))]
+    # An older extract that holds two different rows of a ticket stops the load too.
+    other = _feed_row(1, "2025-01-05 10:00:00", "9.00")
+    with pytest.raises(Exception, match="two different staged rows for one key of ticket extract"):
+        latest_of_extracts(spark.createDataFrame([old, other, new], FEEDS["tickets"])).collect()

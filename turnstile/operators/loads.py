@@ -32,12 +32,15 @@ def unique_on(staged: DataFrame, key: Sequence[str], table: str = "batch", drop_
     key = list(key)
     d = distinct_rows(staged) if drop_repeats else staged
     n = F.count(F.lit(1)).over(Window.partitionBy(*key))
-    message = F.concat(
+    check = F.when(F.col("_n") > 1, F.raise_error(_two_rows(key, table))).otherwise(F.lit(True))
+    return d.withColumn("_n", n).filter(check).drop("_n")
+
+
+def _two_rows(key: Sequence[str], table: str) -> Column:
+    return F.concat(
         F.lit(f"two different staged rows for one key of {table}: "),
         F.to_json(F.struct(*[F.col(k) for k in key])),
     )
-    check = F.when(F.col("_n") > 1, F.raise_error(message)).otherwise(F.lit(True))
-    return d.withColumn("_n", n).filter(check).drop("_n")
 
 
 def upsert(target: DataFrame, staged: DataFrame, key: Sequence[str], table: str = "table") -> DataFrame:
@@ -104,6 +107,20 @@ def stage_tickets(staged: DataFrame, now: str) -> DataFrame:
     )
 
 
+def latest_of_extracts(feed: DataFrame) -> DataFrame:
+    """Each ticket's latest version; two different rows for one ticket in one extract stop the load.
+
+    One sort by ticket and extract brings copies of a row side by side, so
+    each row is compared with the next one only.
+    """
+    columns = [f.name for f in FEEDS["tickets"].fields]
+    in_order = Window.partitionBy("ticket_id").orderBy("extracted_at")
+    rows = feed.select("*", F.lead(F.struct(*columns)).over(in_order).alias("_next"))
+    differs = (F.col("_next.extracted_at") == F.col("extracted_at")) & ~F.col("_next").eqNullSafe(F.struct(*columns))
+    message = _two_rows(["ticket_id", "extracted_at"], "ticket extract")
+    return rows.filter(F.when(differs, F.raise_error(message)).otherwise(F.col("_next").isNull())).select("ticket_id", *TICKET_VALUE_COLUMNS)
+
+
 def load_fact_ticket_sales(target: DataFrame, staged: DataFrame, now: str, only_changed: bool = False) -> DataFrame:
     """Upsert a staged ticket batch on ticket id; revenue recomputed; staged rows stamped.
 

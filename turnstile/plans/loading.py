@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from turnstile.functions.columns import month_key
 from turnstile.operators import loads
-from turnstile.operators.facts import distinct_rows, latest_versions, ticket_fact
+from turnstile.operators.facts import distinct_rows, ticket_fact
 from turnstile.operators.ids import assign_ids
 from turnstile.plans.common import tables
 from turnstile.sources.sinks import (
@@ -281,11 +281,7 @@ def star_load(spark: SparkSession, t, warehouse: str, now: str) -> DataFrame:
     started = _clock()
     feed = distinct_rows(check_schema(t.tickets, "tickets"))
     split = split_rejects(feed, "tickets")
-    # Replays collapsed map-side above; one shuffle on ticket_id then serves
-    # the per-extract key check and the latest-version aggregate.
-    by_ticket = split.accepted.repartition("ticket_id")
-    per_extract = loads.unique_on(by_ticket, ["ticket_id", "extracted_at"], "ticket extract", drop_repeats=False)
-    latest = latest_versions(per_extract)
+    latest = loads.latest_of_extracts(split_rejects(check_schema(t.tickets, "tickets"), "tickets").accepted)
     fact_path = f"{warehouse}/fact_ticket_sales"
     if found["fact_ticket_sales"] is None:
         write_ticket_fact(loads.stage_tickets(latest, now), fact_path)
