@@ -129,3 +129,16 @@ def test_forecast_rows_append_over_jdbc(spark):
     assert len(rows) == 3
     assert rows[21].forecast_id > 41 and rows[22].forecast_id > 41 and rows[21].forecast_id != rows[22].forecast_id
     assert rows[21].model == "" and rows[21].forecast_value == Decimal("10.01")
+
+
+def test_the_ticket_fact_is_written_with_its_rows_computed_once(spark, tmp_path):
+    computed = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    rows = spark.range(100).selectExpr("id AS ticket_id", "1 AS game_id", "timestamp_ntz'2025-01-05 10:00:00' AS sale_date")
+    write_ticket_fact(rows.mapInArrow(count, rows.schema), f"{tmp_path}/fact")
+    assert spark.read.parquet(f"{tmp_path}/fact").filter("sale_month = '2025-01'").count() == 100 == computed.value
