@@ -10,6 +10,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from turnstile.operators.facts import latest_versions
 from turnstile.operators.loads import latest_of_extracts, stage_tickets
 from turnstile.plans.governance import refresh_partitioned_copy
 from turnstile.plans.loading import load_ticket_batch, star_load, star_table
@@ -121,3 +122,12 @@ def test_tickets_of_many_extracts_are_picked_with_one_shuffle(spark):
     other = _feed_row(1, "2025-01-05 10:00:00", "9.00")
     with pytest.raises(Exception, match="two different staged rows for one key of ticket extract"):
         latest_of_extracts(spark.createDataFrame([old, other, new], FEEDS["tickets"])).collect()
+
+
+def test_wide_tickets_are_picked_without_their_extract_time_in_every_column(spark):
+    old, new = _feed_row(1, "2025-01-05 10:00:00"), (*_feed_row(1, "2025-01-05 10:00:00", "8.00")[:-1], dt.datetime(2026, 1, 11))
+    feed = spark.createDataFrame([old, new, new], FEEDS["tickets"])
+    latest = latest_versions(feed, ["customer_id", "game_id", "seat_id", "sales_channel_id", "price_paid", "discount"])
+    plan = latest._jdf.queryExecution().executedPlan().toString()
+    assert "max_by" not in plan and "WindowGroupLimit" in plan
+    assert [(r.ticket_id, r.price_paid) for r in latest.collect()] == [(1, Decimal("8.00"))]
