@@ -9,10 +9,11 @@ from decimal import Decimal
 
 import pytest
 
+from turnstile.functions.columns import month_key
 from turnstile.sources import sinks
 from turnstile.sources.schemas import FEEDS
 from turnstile.streaming.changes import new_versions, report_batch, watch_ticket_files
-from turnstile.streaming.ingest import current_fact, ingest_ticket_files, merge_batch
+from turnstile.streaming.ingest import current_fact, ingest_ticket_files, merge_batch, merged
 from turnstile.streaming.staging import rejected, stage_feed_files, staged, staging_profile
 
 
@@ -184,3 +185,12 @@ def test_csv_files_are_staged_unchanged_and_unreadable_rows_quarantined(spark):
     assert stage() == [north, north, (3, "East", None, None)] == stage()
     profile = {r.column_name: tuple(r)[2:] for r in staging_profile(spark, f"{base}/staging", ["territories"]).collect()}
     assert profile == {"territory_id": (3, 0, 2, 4), "territory_name": (3, 0, 2, 4), "rep_id": (3, 1, 1, 4), "region": (3, 1, 1, 4)}
+
+
+def test_a_batch_is_merged_with_one_shuffle(spark):
+    rows = [_row(1, "2025-01-03 09:00:00", "50.00"), _row(1, "2025-01-05 09:00:00", "40.00"), _row(2, "2025-01-03 09:00:00", "7.00")]
+    stored, accepted = (spark.createDataFrame(part, FEEDS["tickets"]).withColumn("sale_month", month_key("sale_date")) for part in (rows[:1], rows[1:]))
+    new, months = merged(stored, accepted)
+    assert new._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert months == ["2025-01"]
+    assert sorted((r.ticket_id, r.price_paid) for r in new.collect()) == [(1, Decimal("40.00")), (2, Decimal("7.00"))]

@@ -7,9 +7,8 @@ micro-batch is merged into the fact with ``foreachBatch``:
 * exact repeated rows are dropped and rows without a customer are
   quarantined (one folder per batch id, overwritten if the batch is
   replayed after a failure); the ticket stays as its other rows give it;
-* per ticket, the latest extracted version of the batch is kept;
-* a stored ticket is replaced only by a version extracted at the same time
-  or later, so a replayed or late old file never rolls a ticket back;
+* per ticket, the latest extracted version of the batch and the fact is kept,
+  so a replayed or late old file never rolls a ticket back;
 * only the sale months the batch touches are rewritten, from a complete copy
   of their new rows, so a batch stopped half-way is published whole when it is
   replayed.
@@ -29,44 +28,36 @@ from turnstile.operators.facts import distinct_rows, latest_versions
 from turnstile.sources.schemas import FEEDS, TICKET_VALUE_COLUMNS
 from turnstile.sources.sinks import in_partitions, path_exists, remove_own_folder, replace_partitions
 
-FACT_COLUMNS = ["ticket_id", *TICKET_VALUE_COLUMNS, "revenue", "extracted_at"]
-
-
-def _fact_rows(latest: DataFrame) -> DataFrame:
-    return latest.select("ticket_id", *TICKET_VALUE_COLUMNS, revenue().alias("revenue"), "extracted_at").withColumn(
-        "sale_month", month_key("sale_date")
-    )
+VERSION_COLUMNS = ["ticket_id", *TICKET_VALUE_COLUMNS, "extracted_at"]
 
 
 def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, fact_path: str, quarantine_path: str, scratch_root: str) -> None:
     """Merge one micro-batch of ticket feed rows into the fact at ``fact_path``."""
-    rows = distinct_rows(batch.select(*[f.name for f in FEEDS["tickets"].fields])).persist()
-    rows.filter(F.col("customer_id").isNull()).withColumn("reason", F.lit("customer_id is null")).write.mode(
+    rows = batch.select(*[f.name for f in FEEDS["tickets"].fields])
+    distinct_rows(rows.filter(F.col("customer_id").isNull())).withColumn("reason", F.lit("customer_id is null")).write.mode(
         "overwrite"
     ).parquet(f"{quarantine_path}/batch={batch_id}")
-    latest = _fact_rows(latest_versions(rows.filter(F.col("customer_id").isNotNull()), ["ticket_id", *TICKET_VALUE_COLUMNS, "extracted_at"]))
+    accepted = rows.filter(F.col("customer_id").isNotNull()).select(*VERSION_COLUMNS, month_key("sale_date").alias("sale_month"))
 
     def merged_months() -> tuple[DataFrame, list[str | None]]:
         exists = path_exists(spark, fact_path)
-        stored = spark.read.schema(latest.schema).parquet(fact_path) if exists else spark.createDataFrame([], latest.schema)
-        return _merged(stored, latest)
+        stored = spark.read.schema(accepted.schema).parquet(fact_path) if exists else spark.createDataFrame([], accepted.schema)
+        return merged(stored, accepted)
 
     replace_partitions(spark, merged_months, fact_path, "sale_month", f"{scratch_root}/batch={batch_id}", ("game_id", "sale_date"))
-    rows.unpersist()
-
-
-def _merged(stored: DataFrame, latest: DataFrame) -> tuple[DataFrame, list[str | None]]:
-    """The new rows of every sale month that these ticket versions touch, and those months."""
-    moved = stored.join(latest.select("ticket_id"), "ticket_id", "left_semi").select("sale_month")
-    months = [r[0] for r in latest.select("sale_month").unionByName(moved).distinct().collect()]
-    touched = stored.filter(in_partitions("sale_month", months))
-    old = touched.select(*[F.col(c).alias(f"_o_{c}") for c in touched.columns])
-    j = old.join(latest, old["_o_ticket_id"] == latest["ticket_id"], "full")
-    take_new = F.col("ticket_id").isNotNull() & (
-        F.col("_o_ticket_id").isNull() | (F.col("extracted_at") >= F.col("_o_extracted_at"))
-    )
-    cols = [*FACT_COLUMNS, "sale_month"]
-    return j.select(*[F.when(take_new, F.col(c)).otherwise(F.col(f"_o_{c}")).alias(c) for c in cols]), months
+
+
+def merged(stored: DataFrame, accepted: DataFrame) -> tuple[DataFrame, list[str | None]]:
+    """The new rows of every sale month that these ticket versions touch, and those months.
+
+    Stored and new versions are reduced together to the latest of each
+    ticket, so repeats drop and every row is shuffled once.
+    """
+    moved = stored.join(accepted.select("ticket_id"), "ticket_id", "left_semi").select("sale_month")
+    months = [r[0] for r in accepted.select("sale_month").unionByName(moved).distinct().collect()]
+    versions = stored.filter(in_partitions("sale_month", months)).select(*VERSION_COLUMNS).unionByName(accepted.select(*VERSION_COLUMNS))
+    latest = latest_versions(versions, VERSION_COLUMNS)
+    return latest.select("ticket_id", *TICKET_VALUE_COLUMNS, revenue().alias("revenue"), "extracted_at", month_key("sale_date").alias("sale_month")), months
 
 
 def ingest_ticket_files(
