@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from turnstile.operators.loads import stage_tickets
 from turnstile.plans import planning
 from turnstile.plans.forecasting import backtest
-from turnstile.plans.summaries import build_summaries, refresh_summaries
+from turnstile.plans.summaries import build_summaries, refresh_summaries, summarize
 from turnstile.sources.schemas import FEEDS
 from turnstile.sources.sinks import write_ticket_fact
 
@@ -121,6 +121,17 @@ def test_summaries_follow_moved_refunded_and_withdrawn_tickets(spark):
         assert again == kept
 
 
+def test_sums_are_not_shuffled_for_every_buyer(spark):
+    sold = [ticket(n, "2025-01-06", "2025-02-01", customer=n % 3, channel=None if n % 2 else 1) for n in range(12)]
+    summary = summarize(stage_tickets(spark.createDataFrame(sold, FEEDS["tickets"]), "2025-05-01"), "week")
+    assert sorted((r.sales_channel_id or 0, r.tickets, r.buyers) for r in summary.collect()) == [(0, 6, 3), (1, 6, 3)]
+    plan = summary._jdf.queryExecution().executedPlan().toString()
+    by_buyer = [line for line in plan.splitlines() if "hashpartitioning" in line and "customer_id" in line]
+    assert by_buyer
+    # What is shuffled by buyer comes from an aggregate of the three keys alone.
+    assert not [line for line in plan.splitlines() if "HashAggregate(keys=" in line and "customer_id" in line and "functions=[]" not in line]
+
+
 def test_backtest_knows_only_what_came_before(spark):
     # Mondays with 100 scans, then one with 200; revenue is never known.
     dates = [DAY("2025-01-06") + dt.timedelta(days=7 * k) for k in range(8)]

@@ -137,7 +137,7 @@ def load_fact_ticket_sales(target: DataFrame, staged: DataFrame, now: str, only_
         src = src.join(old, "ticket_id", "left").withColumn(
             "modified_at", F.when(F.col("_old_mod").isNotNull() & same, F.col("_old_mod")).otherwise(F.col("modified_at"))
         ).select(*target.columns)
-    kept = target.join(src.select("ticket_id"), "ticket_id", "left_anti")
+    kept = target.join(staged.select("ticket_id"), "ticket_id", "left_anti")
     return kept.unionByName(src.select(*target.columns))
 
 

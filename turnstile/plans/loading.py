@@ -284,7 +284,7 @@ def star_load(spark: SparkSession, t, warehouse: str, now: str) -> DataFrame:
     latest = loads.latest_of_extracts(split_rejects(check_schema(t.tickets, "tickets"), "tickets").accepted)
     fact_path = f"{warehouse}/fact_ticket_sales"
     if found["fact_ticket_sales"] is None:
-        write_ticket_fact(loads.stage_tickets(latest, now), fact_path)
+        write_ticket_fact(latest, fact_path, lambda rows: loads.stage_tickets(rows, now))
         finish("fact_ticket_sales", None, split.rejected, started, fact_path)
     else:
         write_table(latest, f"{base}/staged_tickets")

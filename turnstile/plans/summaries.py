@@ -26,14 +26,22 @@ def period_start(grain: str) -> Column:
 
 
 def summarize(fact: DataFrame, grain: str) -> DataFrame:
-    """Sales per period and channel; tickets without a customer are left out, and NULL is a channel of its own."""
-    return fact.filter("customer_id is not null").groupBy(period_start(grain).alias("period_start"), "sales_channel_id").agg(
+    """Sales per period and channel; tickets without a customer are left out, and NULL is a channel of its own.
+
+    Buyers are counted apart from the sums: together, the sums of every
+    single buyer would be shuffled.
+    """
+    group = ["period_start", "sales_channel_id"]
+    sold = fact.filter("customer_id is not null").withColumn("period_start", period_start(grain))
+    sums = sold.groupBy(*group).agg(
         F.sum("revenue").cast("decimal(38,2)").alias("revenue"),
         F.count(F.lit(1)).alias("tickets"),
         F.sum("fees").cast("decimal(38,2)").alias("fees"),
         F.sum("discount").cast("decimal(38,2)").alias("discounts"),
-        F.count_distinct("customer_id").alias("buyers"),
     )
+    buyers = sold.select(*group, "customer_id").distinct().groupBy(*group).agg(F.count(F.lit(1)).alias("buyers"))
+    # A group has one row of either kind; a union, unlike a join, also pairs those of the NULL channel.
+    return sums.unionByName(buyers, allowMissingColumns=True).groupBy(*group).agg(*[F.max(m).alias(m) for m in MEASURES])
 
 
 def build_summaries(spark: SparkSession, fact_path: str, folder: str) -> None:
