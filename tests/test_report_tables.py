@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import threading
+
 import pytest
 
 from tests.compare import rows_equal
 from tests.conftest import duck_for
-from turnstile.plans import kpis, reports, timeseries
+from turnstile.plans import kpis, report_tables, reports, timeseries
 from turnstile.plans.common import fact
 from turnstile.plans.loading import star_load
 from turnstile.plans.report_tables import REPORT_PAGES_BY_USER_SQL, REPORTS, refresh_report_tables, write_user_pages
@@ -29,6 +31,18 @@ def test_the_star_gives_tickets_without_a_shuffle(star):
     assert "Exchange" not in plan and "revenue" in plan and "fees" not in plan
 
 
+def test_reports_are_made_several_at_a_time(spark, star, monkeypatch):
+    together = threading.Barrier(2, timeout=60)
+
+    def job(spark, star):
+        together.wait()
+        return spark.range(3).selectExpr("id AS value")
+
+    monkeypatch.setattr(report_tables, "REPORTS", {"one": (job, "value"), "other": (job, "value")})
+    done = refresh_report_tables(spark, star, run_dir(spark, "test_report_tables/together"))
+    assert sorted(map(tuple, done.collect())) == [("one", 3, 3), ("other", 3, 3)]
+
+
 def test_report_tables_match_sql_over_what_was_loaded(spark, odd_dir, star):
     folder = run_dir(spark, "test_report_tables/reports")
     totals = {r.report: (r.rows, r.total) for r in refresh_report_tables(spark, star, folder).collect()}
