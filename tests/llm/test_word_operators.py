@@ -9,6 +9,7 @@ from collections import Counter, defaultdict
 
 import pyarrow as pa
 import pytest
+from pyspark.ml.feature import CountVectorizer
 
 from turnstile.llm import divergence, lexical_search, licenses, queries
 
@@ -131,6 +132,25 @@ def test_divergence_matches_comparing_all_terms(docs, terms_at_once):
     assert sorted(map(tuple, got)) == sorted(apart_plainly(made_up_rows(), 3, 9))
 
 
+def test_rare_terms_cost_no_further_vectorizers(spark, monkeypatch):
+    fits = []
+    monkeypatch.setattr(divergence, "CountVectorizer", lambda **kw: fits.append(kw) or CountVectorizer(**kw))
+    # Made-up texts: two terms that all have, and forty that one text has each.
+    rare = ["".join(chr(97 + int(d)) for d in f"{i:03}") for i in range(40)]
+    lines = "".join(f"both words {' '.join(rare[i::4])}\n" for i in range(4))
+    counts, names = divergence.term_counts(spark.createDataFrame([("en", "web", lines)], "lang string, source string, lines string"), terms_at_once=10)
+    found = counts.join(names, ["lang", "term"]).select("lang", "source", "item", "n").collect()
+    assert sorted(map(tuple, found)) == [("en", "web", "both", 4), ("en", "web", "words", 4)]
+    assert len(fits) == 1
+
+
+def test_neighbouring_texts_of_a_source_share_a_row():
+    texts = [("en", "a", "One, two\n"), ("en", "a", "\n"), ("en", "b", "É3x\n"), ("fr", "b", "Z\n")]
+    batch = pa.RecordBatch.from_pylist([dict(zip(("lang", "source", "text"), t, strict=True)) for t in [("de", "a", "cut off\n"), *texts]])
+    got = [tuple(row.values()) for part in divergence._terms_in_lines(iter([batch[:0], batch[1:]])) for row in part.to_pylist()]
+    assert got == [("en", "a", "one  two\n\n"), ("en", "b", "É x\n"), ("fr", "b", "z\n")]
+
+
 def test_pairs_of_common_terms_add_up_in_parts_of_any_size(monkeypatch):
     rnd = random.Random(3)
     terms = [[{"group": g, "p": rnd.randrange(50, 99), "p0": 9 + g} for g in rnd.sample(range(8), size)] for size in (2, 8, 1, 5, 7)]
